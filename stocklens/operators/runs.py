@@ -40,7 +40,7 @@ def run_summary(runs: DataFrame, captures: DataFrame) -> DataFrame:
     """
     rows = distinct_captures(captures, ["capture_id", "run_id", "kind", "key", "status", "fetched_at"])
     per_key = rows.groupBy("run_id", "kind", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.bool_or(F.col("status") == 200).alias("any_ok"),
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.bool_or(F.col("status") == 200), F.lit(False)).alias("any_ok"),
         F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     detail = F.col("kind") == "detail"
     per_run = per_key.groupBy("run_id").agg(
