@@ -23,6 +23,10 @@ from stocklens.operators import runs
 from stocklens.operators import stock
 from stocklens.operators.html import Field, extract_fields
 from stocklens.plans.inputs import Inputs
+from stocklens.streaming.hourly import read_hourly_table, refresh_hourly_health
+from stocklens.streaming.latest import read_latest_table, refresh_latest_captures
+from stocklens.streaming.refresh import read_report, refresh_report
+from stocklens.streaming.source import capture_stream
 
 DEFAULT_TTL = timedelta(days=7)
 DEFAULT_MARGIN = timedelta(days=1)
@@ -390,3 +394,32 @@ def run_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The outbox of notices for every report run."""
     i = Inputs(spark, folder)
     return runs.run_notices(i.report_runs, i.recipients)
+
+
+# --- streams --------------------------------------------------------------------------------
+# Each streaming job reads the capture files of ``folder`` as a stream, applies what has
+# arrived to its table (kept below ``state_dir`` or the session's checkpoint folder), and
+# returns the table's current contents. Calling it again resumes from its checkpoint.
+
+def _captures_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return capture_stream(spark, folder, file_glob="captures*.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
+def latest_captures_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """The newest capture per page kind and key, kept current over the capture stream."""
+    table = refresh_latest_captures(spark, _captures_stream(spark, folder), state_dir, source=folder)
+    return read_latest_table(spark, table)
+
+
+def hourly_fetch_health_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Attempts, successes and failures per fetch hour and kind, kept current over the stream."""
+    table = refresh_hourly_health(spark, _captures_stream(spark, folder), state_dir, source=folder)
+    return read_hourly_table(spark, table)
+
+
+def report_refresh_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """The product report, kept current as captures arrive."""
+    i = Inputs(spark, folder)
+    table = refresh_report(spark, _captures_stream(spark, folder), i.code_sheet, state_dir, i.profile,
+                           source=folder)
+    return read_report(spark, table).select(*REPORT_COLUMNS)

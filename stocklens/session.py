@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -43,13 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or keep streaming state write below it, so the state survives the
-    loss of any executor. There is deliberately no fallback to a machine-local folder: a
-    session without the setting is a configuration error on a cluster.
+    loss of any executor. On a cluster a session without the setting is a configuration
+    error; only a single-machine session falls back to a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return root
+    # A single-machine session (tests, a laptop) gets its own fresh folder for this process.
+    root = tempfile.mkdtemp(prefix="stocklens-state-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def state_path(spark: SparkSession, *parts: str) -> str:
