@@ -23,6 +23,9 @@ from stocklens.operators import runs
 from stocklens.operators import stock
 from stocklens.operators.html import Field, extract_fields
 from stocklens.plans.inputs import Inputs
+from stocklens.session import state_path
+from stocklens.sources.sinks import export_report, write_code_sheet
+from stocklens.sources.workbook import read_code_workbooks
 from stocklens.streaming.hourly import read_hourly_table, refresh_hourly_health
 from stocklens.streaming.latest import read_latest_table, refresh_latest_captures
 from stocklens.streaming.refresh import read_report, refresh_report
@@ -423,3 +426,40 @@ def report_refresh_stream(spark: SparkSession, folder: str, state_dir: str | Non
     table = refresh_report(spark, _captures_stream(spark, folder), i.code_sheet, state_dir, i.profile,
                            source=folder)
     return read_report(spark, table).select(*REPORT_COLUMNS)
+
+
+# --- files ----------------------------------------------------------------------------------
+
+def _out_dir(spark: SparkSession, job: str, folder: str, out_dir: str | None) -> str:
+    import hashlib
+    return out_dir or state_path(spark, "exports", f"{job}-{hashlib.sha1(folder.encode()).hexdigest()[:12]}")
+
+
+def report_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every run's compatible report as a dated file set and return what was written.
+
+    Files go to ``out_dir`` (by default below the session's checkpoint folder); a date that is
+    exported again replaces only its own files.
+    """
+    i = Inputs(spark, folder)
+    parquet = export_report(rep.product_report_compat(_report(i)), i.report_runs,
+                            _out_dir(spark, "report_export", folder, out_dir))
+    return spark.read.parquet(parquet)
+
+
+def catalog_export_sheet(spark: SparkSession, folder: str, out_dir: str,
+                         brand_id: int | None = None) -> bool:
+    """Export one brand's SKUs as the code workbook ``stock_codes_<brand>.xlsx`` in ``out_dir``.
+
+    Nothing is written when the catalog lists no SKU, so the previous sheet stays.
+    """
+    pages = Inputs(spark, folder).catalog_pages
+    if brand_id is None:
+        per_brand = pages.filter(F.col("status") == 200).groupBy("brand_id").agg(F.count(F.lit(1)).alias("n"))
+        brand_id = per_brand.orderBy(F.desc("n"), "brand_id").first().brand_id
+    return write_code_sheet(cat.catalog_export(pages, brand_id), out_dir, f"stock_codes_{brand_id}")
+
+
+def code_sheet_from_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """The input codes of a run read straight from its code workbooks, in input order."""
+    return codes.code_sheet_intake(read_code_workbooks(spark, path))
