@@ -33,7 +33,7 @@ def detail_prices(details: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
         F.coalesce(F.size(spans), F.lit(0)).cast("int").alias("n_spans"))
 
 
-def stock_row_array(details: DataFrame) -> Column:
+def stock_row_array() -> Column:
     """The kept stock rows of a page as ``array<struct<qty_text, flag_text, qty>>``.
 
     A candidate row is kept only when it has both a quantity cell and an availability flag.
@@ -52,7 +52,7 @@ def stock_rows(details: DataFrame) -> DataFrame:
     Columns: capture_id, sku, pos, qty_text, flag_text, qty.
     """
     exploded = details.select("capture_id", F.col("key").alias("sku"),
-                              F.posexplode(stock_row_array(details)).alias("pos", "r"))
+                              F.posexplode(stock_row_array()).alias("pos", "r"))
     return exploded.select("capture_id", "sku", F.col("pos").cast("int").alias("pos"),
                            "r.qty_text", "r.flag_text", "r.qty")
 

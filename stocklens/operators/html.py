@@ -286,8 +286,21 @@ def extract_values(markup: str | None, fields: tuple[Field, ...]) -> dict:
     return _evaluate(parse_html(markup), _compile_fields(fields))
 
 
+_EXTRACTORS: dict = {}
+
+
 def extractor(fields: tuple[Field, ...]):
-    """A vectorised UDF ``body -> struct`` that extracts ``fields`` from each page."""
+    """A vectorised UDF ``body -> struct`` that extracts ``fields`` from each page.
+
+    One UDF object is kept per field set, so equal extractions build equal plans and Spark's
+    cache can recognise pages that were already parsed in the session.
+    """
+    if fields not in _EXTRACTORS:
+        _EXTRACTORS[fields] = _build_extractor(fields)
+    return _EXTRACTORS[fields]
+
+
+def _build_extractor(fields: tuple[Field, ...]):
     schema = fields_schema(fields)
     names = [f.name for f in fields]
     compiled = _compile_fields(fields)

@@ -49,6 +49,19 @@ def component_fields(profile: SiteProfile = DEFAULT_PROFILE) -> tuple[Field, ...
 _FIELDS = {"detail": detail_fields, "search": search_fields, "component": component_fields}
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Give the Python parse at least one task per core.
+
+    Parsing is CPU-bound, so a scan with fewer splits than cores (a small table stored as
+    one file) is spread round-robin first. A large table already has far more splits than
+    cores, and then nothing is shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def parsed_pages(captures: DataFrame, kind: str, profile: SiteProfile = DEFAULT_PROFILE,
                  successful_only: bool = True) -> DataFrame:
     """Captures of one kind with their page fields in a struct column ``page``.
@@ -63,5 +76,5 @@ def parsed_pages(captures: DataFrame, kind: str, profile: SiteProfile = DEFAULT_
     rows = rows.select(
         "capture_id", "run_id", "key", "status", "fetched_at",
         F.when(F.col("status") == 200, F.col("body")).alias("body"))
-    parsed = extract_fields(rows, _FIELDS[kind](profile), out_col="page")
+    parsed = extract_fields(spread_for_parsing(rows), _FIELDS[kind](profile), out_col="page")
     return parsed.dropDuplicates(["capture_id"])

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions import normalize_sku, parse_price, parse_signed_int, price_text
+from stocklens.functions import clean_text, normalize_sku, parse_price, parse_signed_int, price_text
 from stocklens.operators.captures import chosen_attempts
 from stocklens.operators.extract import search_existence, search_min_qty
-from stocklens.operators.stock import bundle_stock, resolved_stock
+from stocklens.operators.stock import bundle_stock, stock_columns
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
 
 OUTCOMES = ("ok", "fetch_failed", "search_failed", "not_found", "bad_price", "bad_min_qty")
@@ -42,8 +42,7 @@ def detail_facts(details: DataFrame, components: DataFrame,
     """
     spans = F.col("page.prices")
     tok = profile.currency_token
-    resolved = resolved_stock(details, profile, with_bundle_flag=True)
-    priced = details.select(
+    facts = details.select(
         "capture_id",
         price_text(F.get(spans, 0), tok).alias("net_text"),
         price_text(F.get(spans, 1), tok).alias("sale_text"),
@@ -51,9 +50,9 @@ def detail_facts(details: DataFrame, components: DataFrame,
         parse_price(F.get(spans, 0), tok).alias("net_price"),
         parse_price(F.get(spans, 1), tok).alias("sale_price"),
         parse_price(F.get(spans, 2), tok).alias("retail_price"),
-        parse_price(F.get(spans, 1), tok, as_double=True).alias("sale_double"))
-    facts = priced.join(resolved.select("capture_id", "is_bundle", "stock_status", "stock_amount"),
-                        "capture_id")
+        parse_price(F.get(spans, 1), tok, as_double=True).alias("sale_double"),
+        F.coalesce(F.col("page.is_bundle"), F.lit(False)).alias("is_bundle"),
+        *stock_columns(profile))
     bundles = bundle_stock(details, components, profile, buckets).select(
         "capture_id", F.col("stock").alias("bundle_stock"), "n_unknown")
     facts = facts.join(bundles, "capture_id", "left")
@@ -72,9 +71,11 @@ def search_facts(searches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
 
     Columns: capture_id, min_qty_text, min_qty, exists.
     """
-    qty = search_min_qty(searches).select("capture_id", "min_qty_text", "min_qty")
-    exists = search_existence(searches, profile).select("capture_id", "exists")
-    return qty.join(exists, "capture_id")
+    qty_text = clean_text(F.col("page.min_qty"))
+    phrase = F.concat(F.col("key"), F.lit(profile.not_found_suffix))
+    missing = F.coalesce(F.col("page.headline").contains(phrase), F.lit(False))
+    return searches.select("capture_id", qty_text.alias("min_qty_text"), parse_signed_int(qty_text).alias("min_qty"),
+                           (~missing).alias("exists"))
 
 
 def _chosen(captures: DataFrame, kind: str, prefix: str, max_attempts: int,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions import clean_text
@@ -12,9 +12,8 @@ from stocklens.operators.joins import spread_lookup_join
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
 
 
-def resolved_stock(details: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
-                   with_bundle_flag: bool = False) -> DataFrame:
-    """Choose one stock status and amount per product page from its stock rows.
+def stock_columns(profile: SiteProfile = DEFAULT_PROFILE) -> tuple[Column, Column]:
+    """(stock_status, stock_amount) of a parsed product page, as expressions.
 
     The first rule that applies wins, over the kept rows in document order:
     1. the first row whose lower-cased flag contains the in-stock phrase (negations included):
@@ -22,12 +21,9 @@ def resolved_stock(details: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
     2. the first row with a quantity: its lower-cased flag and quantity;
     3. any rows: the last row's lower-cased flag, no amount;
     4. no rows: the page banner text (case kept), else the no-information status.
-    Quantities are never summed. Evaluated as array expressions, so nothing is shuffled.
-
-    Columns: capture_id, run_id, sku, fetched_at, stock_status, stock_amount, and is_bundle
-    when ``with_bundle_flag`` is set.
+    Quantities are never summed. These are array expressions, so nothing is shuffled.
     """
-    rows = stock_row_array(details)
+    rows = stock_row_array()
     phrase = profile.in_stock_phrase
     first_in = F.get(F.filter(rows, lambda r: F.lower(r.getField("flag_text")).contains(phrase)), 0)
     first_qty = F.get(F.filter(rows, lambda r: r.getField("qty").isNotNull()), 0)
@@ -39,10 +35,19 @@ def resolved_stock(details: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
               .otherwise(banner))
     amount = (F.when(first_in.isNotNull(), first_in.getField("qty"))
               .when(first_qty.isNotNull(), first_qty.getField("qty")))
+    return status.alias("stock_status"), amount.cast("bigint").alias("stock_amount")
+
+
+def resolved_stock(details: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
+                   with_bundle_flag: bool = False) -> DataFrame:
+    """One stock status and amount per product page, by the rules of :func:`stock_columns`.
+
+    Columns: capture_id, run_id, sku, fetched_at, stock_status, stock_amount, and is_bundle
+    when ``with_bundle_flag`` is set.
+    """
     extra = [F.coalesce(F.col("page.is_bundle"), F.lit(False)).alias("is_bundle")] if with_bundle_flag else []
     return details.select("capture_id", "run_id", F.col("key").alias("sku"), "fetched_at",
-                          status.alias("stock_status"), amount.cast("bigint").alias("stock_amount"),
-                          *extra)
+                          *stock_columns(profile), *extra)
 
 
 def latest_component_stock(components: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

@@ -1,14 +1,17 @@
 """The inputs of one job: stored tables and the parsed pages derived from them.
 
-Within a job each derived frame is built once and reused, so a plan that needs product
-pages for prices, stock and bundle edges parses them in one place, and Spark can reuse that
-exchange instead of parsing again.
+Parsed pages feed several branches of one plan (prices, stock rows, bundle edges), and each
+branch keeps different fields, so without help Spark would parse every page once per
+branch. The parsed frames are therefore persisted (memory, spilling to disk): the pages are
+parsed once, the branches scan the cached rows, and a lost executor's blocks are recomputed
+from lineage. Jobs that run in the same session over the same tables share the cache.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,17 +53,18 @@ class Inputs:
     @cached_property
     def details(self) -> DataFrame:
         """Successful product pages, parsed once, copies removed."""
-        return parsed_pages(self.captures, "detail", self.profile)
+        return parsed_pages(self.captures, "detail", self.profile).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def searches(self) -> DataFrame:
         """Successful search pages, parsed once, copies removed."""
-        return parsed_pages(self.captures, "search", self.profile)
+        return parsed_pages(self.captures, "search", self.profile).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def components(self) -> DataFrame:
         """All component captures, failures included; successful bodies parsed once."""
-        return parsed_pages(self.captures, "component", self.profile, successful_only=False)
+        return parsed_pages(self.captures, "component", self.profile, successful_only=False).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def intake(self) -> DataFrame:
