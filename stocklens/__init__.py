@@ -6,4 +6,12 @@ reports. Every operator is a plain function from DataFrames to a DataFrame, so j
 with ``DataFrame.transform`` and Catalyst plans them as a whole.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Parts of the library run inside Python tasks (page parsing, workbooks, fetching). Pickling
+# the package's code with the plan lets executors run it without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

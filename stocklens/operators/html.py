@@ -15,19 +15,14 @@ expressions.
 from __future__ import annotations
 
 import re
-import sys
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The reader runs inside Python tasks. Pickling this module's code with the plan lets
-# executors run it without the package being installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CELL = frozenset(("td", "th"))

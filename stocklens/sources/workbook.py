@@ -13,20 +13,17 @@ from __future__ import annotations
 import io
 import os
 import re
-import sys
 import zipfile
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import pandas as pd
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-# Workbook parsing and writing run inside tasks; ship this module's code with the plan.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SHEET_ROWS = 1_048_576
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
