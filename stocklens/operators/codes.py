@@ -107,17 +107,26 @@ def sheet_duplicates(code_sheet: DataFrame) -> DataFrame:
     return grouped.filter(F.col("n_rows") >= 2)
 
 
-def code_format_audit(code_sheet: DataFrame) -> DataFrame:
-    """Sheet rows whose code is missing, blank or not a dotted 3.2.3 digit code.
+def checked_codes(code_sheet: DataFrame) -> DataFrame:
+    """Every sheet row with the first format rule its code breaks, null when it is well formed.
 
-    Columns: row_id, source_file, row_no, stock_code, reason.
+    Reasons in order: ``null`` (no code), ``blank`` (only white space), ``bad_format`` (not
+    three digits, dot, two digits, dot, three digits after trimming). A row-wise projection,
+    so nothing is shuffled. Columns: row_id, source_file, row_no, stock_code, reason.
     """
     t = clean_text("stock_code")
     reason = (F.when(F.col("stock_code").isNull(), F.lit("null"))
               .when(t == "", F.lit("blank"))
               .when(~t.rlike(_DOTTED_CODE), F.lit("bad_format")))
-    audited = code_sheet.select("row_id", "source_file", "row_no", "stock_code", reason.alias("reason"))
-    return audited.filter(F.col("reason").isNotNull())
+    return code_sheet.select("row_id", "source_file", "row_no", "stock_code", reason.alias("reason"))
+
+
+def code_format_audit(code_sheet: DataFrame) -> DataFrame:
+    """Sheet rows whose code is missing, blank or not a dotted 3.2.3 digit code.
+
+    Columns: row_id, source_file, row_no, stock_code, reason.
+    """
+    return checked_codes(code_sheet).filter(F.col("reason").isNotNull())
 
 
 def sheet_catalog_reconciliation(code_sheet: DataFrame, catalog_codes: DataFrame) -> DataFrame:

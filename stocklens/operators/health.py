@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.functions import normalize_sku
@@ -109,25 +109,37 @@ def approx_price_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFr
     return grouped.select("run_id", "n", F.get("q", 0).alias("p50"), F.get("q", 1).alias("p90"))
 
 
-def capture_problems(captures: DataFrame) -> DataFrame:
-    """Distinct captures with the first schema rule each breaks, null when valid.
+def capture_rule() -> Column:
+    """The first capture schema rule a row breaks, null when it breaks none.
 
     Rules in order: kind not a known page kind (``bad_kind``); attempt missing or below 1
     (``bad_attempt``); status and error both missing or both present (``bad_status``); a 200
     without a body (``empty_body``); arrival before fetch (``bad_time``).
     """
-    rows = captures.dropDuplicates(["capture_id"])
-    reason = (F.when(F.col("kind").isNull() | ~F.col("kind").isin(*KINDS), F.lit("bad_kind"))
-              .when(F.col("attempt").isNull() | (F.col("attempt") < 1), F.lit("bad_attempt"))
-              .when(F.col("status").isNull() == F.col("error").isNull(), F.lit("bad_status"))
-              .when((F.col("status") == 200) & F.col("body").isNull(), F.lit("empty_body"))
-              .when(F.col("ingested_at") < F.col("fetched_at"), F.lit("bad_time")))
-    return rows.withColumn("reason", reason)
+    return (F.when(F.col("kind").isNull() | ~F.col("kind").isin(*KINDS), F.lit("bad_kind"))
+            .when(F.col("attempt").isNull() | (F.col("attempt") < 1), F.lit("bad_attempt"))
+            .when(F.col("status").isNull() == F.col("error").isNull(), F.lit("bad_status"))
+            .when((F.col("status") == 200) & F.col("body").isNull(), F.lit("empty_body"))
+            .when(F.col("ingested_at") < F.col("fetched_at"), F.lit("bad_time")))
+
+
+def capture_problems(captures: DataFrame) -> DataFrame:
+    """Distinct captures, every column kept, with ``reason``: the first rule broken or null.
+
+    Repeated deliveries are identical rows, so one shuffle by capture_id removes them; this
+    is the table that a clean copy of the captures is written from.
+    """
+    return captures.dropDuplicates(["capture_id"]).withColumn("reason", capture_rule())
 
 
 def capture_validation(captures: DataFrame) -> DataFrame:
-    """Captures that break a schema rule, with the reason. Columns: capture_id, run_id, reason."""
-    return capture_problems(captures).filter(F.col("reason").isNotNull()).select("capture_id", "run_id", "reason")
+    """Captures that break a schema rule, with the reason. Columns: capture_id, run_id, reason.
+
+    The rule is evaluated on each delivered row and only failing rows' ids are de-duplicated,
+    so page bodies never enter a shuffle.
+    """
+    failing = captures.select("capture_id", "run_id", capture_rule().alias("reason"))
+    return failing.filter(F.col("reason").isNotNull()).dropDuplicates(["capture_id"])
 
 
 def component_usage(edges: DataFrame) -> DataFrame:

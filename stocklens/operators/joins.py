@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
+# Largest side, in rows, that a join broadcasts to every task once its size is checked.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stops early on a large side. A side
+    over the bound is joined as usual (a shuffle join, or whatever adaptive execution picks
+    from its measured size), so a configuration table that grows never floods the executors.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
 
 def spread_lookup_join(left: DataFrame, right: DataFrame, left_keys: list[str],
                        right_keys: list[str], spread_by: list[str], buckets: int = 8,

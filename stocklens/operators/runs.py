@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stocklens.functions import clean_text
 from stocklens.operators.captures import distinct_captures
+from stocklens.operators.joins import broadcast_if_small
 
 # Wording of the notices, and the attachment name; {n} is the product count.
 SUBJECT = "Supplier stock report"
@@ -73,11 +74,12 @@ def run_notices(runs: DataFrame, recipients: DataFrame) -> DataFrame:
 
     Addresses are trimmed and lower-cased, and one listed twice for an event gets one
     message. The report mail names an attachment stamped with the run date as YYYY_MM_DD.
-    The recipient list is configuration, a handful of rows, so the join broadcasts it.
+    The recipient list is configuration, a handful of rows, so the join broadcasts it once
+    its size is checked.
     Columns: run_id, event, recipient, subject, body, attachment.
     """
     people = recipients.select("event", F.lower(clean_text("recipient")).alias("recipient")).distinct()
-    joined = run_events(runs).join(F.broadcast(people), "event")
+    joined = run_events(runs).join(broadcast_if_small(people), "event")
     n = F.col("n_products").cast("string")
 
     def fill(template: str) -> F.Column:

@@ -7,6 +7,7 @@ by Spark, as scalar subqueries, so the jobs run unchanged on any copy of the tab
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ from stocklens.operators import stock
 from stocklens.operators.html import Field, extract_fields
 from stocklens.plans.inputs import Inputs
 from stocklens.session import state_path
-from stocklens.sources.sinks import export_report, write_code_sheet
+from stocklens.schemas import CHECKED_CAPTURES, CHECKED_CODES
+from stocklens.sources.sinks import QUARANTINE, export_report, read_checked, write_checked, write_code_sheet
 from stocklens.sources.workbook import read_code_workbooks
 from stocklens.streaming.hourly import read_hourly_table, refresh_hourly_health
 from stocklens.streaming.latest import read_latest_table, refresh_latest_captures
@@ -180,9 +182,18 @@ def sheet_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return codes.sheet_duplicates(Inputs(spark, folder).code_sheet)
 
 
-def code_format_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Code sheet rows whose code is missing or malformed, with the reason."""
-    return codes.code_format_audit(Inputs(spark, folder).code_sheet)
+def code_format_audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Code sheet rows whose code is missing or malformed, with the reason.
+
+    Every sheet row is written once to the checked table ``<out_dir>/code_sheet_checked``
+    (by default below the session's checkpoint folder): well-formed rows to its clean
+    partition, rejected rows with their reason to its quarantine partition, one batch per
+    call. The rejected rows of this batch are returned.
+    """
+    checked = codes.checked_codes(Inputs(spark, folder).code_sheet)
+    table = os.path.join(_out_dir(spark, "quality", folder, out_dir), "code_sheet_checked")
+    batch = write_checked(checked, table)
+    return read_checked(spark, table, CHECKED_CODES, batch, QUARANTINE)
 
 
 def sheet_catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,9 +346,20 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     return health.approx_distinct_keys(Inputs(spark, folder).captures)
 
 
-def capture_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Capture rows that break the capture rules, with the reason."""
-    return health.capture_validation(Inputs(spark, folder).captures)
+def capture_validation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Capture rows that break the capture rules, with the reason.
+
+    The distinct captures are written once to the checked table
+    ``<out_dir>/captures_checked`` (by default below the session's checkpoint folder): valid
+    captures to its clean partition, which later jobs can read instead of the raw table, and
+    the others with their reason to its quarantine partition, one batch per call. The
+    quarantined rows of this batch are returned as (capture_id, run_id, reason).
+    """
+    checked = health.capture_problems(Inputs(spark, folder).captures)
+    table = os.path.join(_out_dir(spark, "quality", folder, out_dir), "captures_checked")
+    batch = write_checked(checked, table)
+    quarantined = read_checked(spark, table, CHECKED_CAPTURES, batch, QUARANTINE)
+    return quarantined.select("capture_id", "run_id", "reason")
 
 
 def component_fetch_waste(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,17 +394,21 @@ def catalog_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return cat.catalog_count_mismatch(Inputs(spark, folder).catalog_pages)
 
 
+def _export_brand(pages: DataFrame) -> Column:
+    """The brand with the most successful catalog responses (ties: the smallest id)."""
+    per_brand = pages.filter(F.col("status") == 200).groupBy("brand_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_brand.select(F.max_by("brand_id", F.struct("n", -F.col("brand_id")))).scalar()
+
+
 def catalog_export(spark: SparkSession, folder: str, brand_id: int | Column | None = None) -> DataFrame:
     """The SKU list of one brand in page order.
 
     ``brand_id`` defaults to the brand with the most successful catalog responses (ties: the
-    smallest id), the brand whose scan the export is usually run for.
+    smallest id), the brand whose scan the export is usually run for. The result is what
+    :func:`catalog_export_sheet` writes as the brand's code workbook.
     """
     pages = Inputs(spark, folder).catalog_pages
-    if brand_id is None:
-        per_brand = pages.filter(F.col("status") == 200).groupBy("brand_id").agg(F.count(F.lit(1)).alias("n"))
-        brand_id = per_brand.select(F.max_by("brand_id", F.struct("n", -F.col("brand_id")))).scalar()
-    return cat.catalog_export(pages, brand_id)
+    return cat.catalog_export(pages, brand_id if brand_id is not None else _export_brand(pages))
 
 
 # --- runs -----------------------------------------------------------------------------------
@@ -447,17 +473,21 @@ def report_export(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.parquet(parquet)
 
 
-def catalog_export_sheet(spark: SparkSession, folder: str, out_dir: str,
-                         brand_id: int | None = None) -> bool:
+def catalog_export_sheet(spark: SparkSession, folder: str, out_dir: str | None = None,
+                         brand_id: int | None = None) -> DataFrame:
     """Export one brand's SKUs as the code workbook ``stock_codes_<brand>.xlsx`` in ``out_dir``.
 
-    Nothing is written when the catalog lists no SKU, so the previous sheet stays.
+    The sheet has one ``stockCode`` column in page order. Nothing is written when the catalog
+    lists no SKU, so the previous sheet stays. ``out_dir`` defaults to a folder below the
+    session's checkpoint folder. Returns the exported rows (page, position, sku).
     """
     pages = Inputs(spark, folder).catalog_pages
     if brand_id is None:
-        per_brand = pages.filter(F.col("status") == 200).groupBy("brand_id").agg(F.count(F.lit(1)).alias("n"))
-        brand_id = per_brand.orderBy(F.desc("n"), "brand_id").first().brand_id
-    return write_code_sheet(cat.catalog_export(pages, brand_id), out_dir, f"stock_codes_{brand_id}")
+        brand_id = _export_brand(pages).alias("b")
+        brand_id = pages.sparkSession.range(1).select(brand_id).first()[0]
+    exported = cat.catalog_export(pages, brand_id)
+    write_code_sheet(exported, _out_dir(spark, "catalog_export", folder, out_dir), f"stock_codes_{brand_id}")
+    return exported
 
 
 def code_sheet_from_workbooks(spark: SparkSession, path: str) -> DataFrame:

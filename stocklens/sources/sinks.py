@@ -1,11 +1,15 @@
-"""Writing results: the code sheet for the next run, and the dated report files."""
+"""Writing results: the code sheet for the next run, the dated report files, and checked
+tables split into clean and quarantined rows."""
 
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stocklens.operators.report import COMPAT_COLUMNS
 from stocklens.sources.workbook import write_workbooks
@@ -42,3 +46,37 @@ def export_report(compat: DataFrame, runs: DataFrame, folder: str) -> str:
     write_workbooks(stamped, os.path.join(folder, "workbooks"), "_file", ["run_id", "input_pos"],
                     list(COMPAT_COLUMNS))
     return parquet
+
+
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
+
+def new_batch_id() -> str:
+    """A unique, time-ordered id for one write of a checked table."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def write_checked(checked: DataFrame, table: str, reason_col: str = "reason",
+                  batch_id: str | None = None) -> str:
+    """Append ``checked`` to the table at ``table``, split into clean and quarantined rows.
+
+    Rows whose ``reason_col`` is null go to partition ``verdict=clean``, the others to
+    ``verdict=quarantine``, below ``batch=<batch_id>``; one pass writes both, each task
+    writing at most one file per verdict, and earlier batches are never touched. Returns the
+    batch id.
+    """
+    batch = batch_id or new_batch_id()
+    verdict = F.when(F.col(reason_col).isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    (checked.withColumn("batch", F.lit(batch)).withColumn("verdict", verdict)
+     .write.mode("append").partitionBy("batch", "verdict").parquet(table))
+    return batch
+
+
+def read_checked(spark: SparkSession, table: str, schema: T.StructType, batch_id: str,
+                 verdict: str = QUARANTINE) -> DataFrame:
+    """The rows of one batch and verdict of a checked table (partitions pruned at the scan)."""
+    full = T.StructType([*schema.fields, T.StructField("batch", T.StringType()),
+                         T.StructField("verdict", T.StringType())])
+    rows = spark.read.schema(full).parquet(table)
+    return rows.filter((F.col("batch") == batch_id) & (F.col("verdict") == verdict)).drop("batch", "verdict")

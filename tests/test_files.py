@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from stocklens.operators import codes
 from stocklens.operators.codes import code_sheet_intake
 from stocklens.sources.sinks import export_report, write_code_sheet
 from stocklens.sources.tables import read_table
@@ -63,10 +64,11 @@ def test_code_workbooks_round_trip(spark, data_dir, tmp_path):
 def test_code_sheet_export_keeps_old_sheet_when_empty(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.01")
     out = str(tmp_path / "export")
-    assert jobs.catalog_export_sheet(spark, folder, out)
+    exported = jobs.catalog_export_sheet(spark, folder, out)
     [name] = os.listdir(out)
     rows = sheet_rows(open(os.path.join(out, name), "rb").read())
     want = [r.sku for r in jobs.catalog_export(spark, folder).orderBy("page", "position").collect()]
+    assert want and [r.sku for r in exported.orderBy("page", "position").collect()] == want
     assert rows[0] == (1, ["stockCode"]) and [c[0] if c else None for _, c in rows[1:]] == want
     empty = jobs.catalog_export(spark, folder).limit(0)
     assert write_code_sheet(empty, out, name[:-5]) is False
@@ -91,3 +93,28 @@ def test_report_export_replaces_only_its_dates(spark, data_dir, tmp_path):
     per_date = {r.run_date: r.n for r in back.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert set(per_date) == {dates[0], dates[1], date(2030, 1, 1)}
     assert per_date[date(2030, 1, 1)] == compat.count()
+
+
+def test_checked_tables_split_clean_and_quarantine(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "quality")
+    first = jobs.code_format_audit(spark, folder, out)
+    second = jobs.code_format_audit(spark, folder, out)
+    rejected = sorted(tuple(r) for r in codes.code_format_audit(read_table(spark, folder, "code_sheet")).collect())
+    assert sorted(tuple(r) for r in first.collect()) == rejected
+    assert sorted(tuple(r) for r in second.collect()) == rejected
+    # Two calls are two batches; each holds every sheet row exactly once, split by verdict.
+    table = spark.read.parquet(os.path.join(out, "code_sheet_checked"))
+    per_batch = table.groupBy("batch").agg(F.count(F.lit(1)).alias("n"),
+                                           F.count_distinct("row_id").alias("ids")).collect()
+    n_rows = read_table(spark, folder, "code_sheet").count()
+    assert len(per_batch) == 2 and all(r.n == r.ids == n_rows for r in per_batch)
+    assert table.filter("verdict = 'clean'").filter(F.col("reason").isNotNull()).isEmpty()
+
+    quarantined = jobs.capture_validation(spark, folder, out)
+    captures = spark.read.parquet(os.path.join(out, "captures_checked"))
+    clean = captures.filter("verdict = 'clean'")
+    n_distinct = read_table(spark, folder, "captures").select("capture_id").distinct().count()
+    assert clean.count() + quarantined.count() == n_distinct
+    assert clean.select("capture_id").distinct().count() == clean.count()
+    assert clean.filter(F.col("body").isNull() & (F.col("status") == 200)).isEmpty()
