@@ -37,19 +37,39 @@ def price_changes(history: DataFrame) -> DataFrame:
                           F.col("sale_price").alias("new_sale_price"))
 
 
-def stockouts(resolved: DataFrame) -> DataFrame:
-    """SKUs whose stock fell from a positive amount to zero between consecutive runs.
+def stock_steps(resolved: DataFrame) -> DataFrame:
+    """Each SKU's stock amount per run beside the amount of its previous run.
 
-    ``resolved`` is the output of :func:`stocklens.operators.stock.resolved_stock`.
-    Columns: sku, run_id, fetched_at, previous_amount.
+    ``resolved`` is the output of :func:`stocklens.operators.stock.resolved_stock`. A run that
+    captured a SKU more than once counts its newest capture; runs are ordered by fetch time,
+    then run id. The window holds one SKU's runs, so its size is bounded by the run count.
+    Columns: sku, run_id, fetched_at, stock_amount, previous_amount.
     """
     per_run = newest_per(resolved, ["sku", "run_id"], ["fetched_at", "capture_id"], ["stock_amount"])
     w = Window.partitionBy("sku").orderBy("fetched_at", "run_id")
-    with_prev = per_run.withColumn("previous_amount", F.lag("stock_amount").over(w))
-    fell = with_prev.filter((F.col("stock_amount") == 0) & (F.col("previous_amount") > 0))
+    return per_run.withColumn("previous_amount", F.lag("stock_amount").over(w))
+
+
+def stockouts(resolved: DataFrame) -> DataFrame:
+    """SKUs whose stock fell from a positive amount to zero between consecutive runs.
+
+    Unknown amounts match neither side. Columns: sku, run_id, fetched_at, previous_amount.
+    """
+    fell = stock_steps(resolved).filter((F.col("stock_amount") == 0) & (F.col("previous_amount") > 0))
     return fell.select("sku", "run_id", "fetched_at", "previous_amount")
 
 
+def restocks(resolved: DataFrame) -> DataFrame:
+    """SKUs whose stock came back from zero to a positive amount between consecutive runs.
+
+    The counterpart of :func:`stockouts`: the run where an out-of-stock product can be
+    ordered again. Unknown amounts match neither side.
+    Columns: sku, run_id, fetched_at, stock_amount.
+    """
+    back = stock_steps(resolved).filter((F.col("previous_amount") == 0) & (F.col("stock_amount") > 0))
+    return back.select("sku", "run_id", "fetched_at", "stock_amount")
+
+
 def price_order_anomalies(prices: DataFrame) -> DataFrame:
     """Product pages whose prices break the usual order net <= sale <= retail.
 

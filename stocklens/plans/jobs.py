@@ -292,6 +292,11 @@ def stockouts(spark: SparkSession, folder: str) -> DataFrame:
     return history.stockouts(stock.resolved_stock(Inputs(spark, folder).details))
 
 
+def restocks(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs whose stock came back from zero to positive between consecutive runs."""
+    return history.restocks(stock.resolved_stock(Inputs(spark, folder).details))
+
+
 def price_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Product pages whose prices are out of the usual order."""
     return history.price_order_anomalies(ex.detail_prices(Inputs(spark, folder).details))

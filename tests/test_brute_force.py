@@ -159,3 +159,44 @@ def test_page_extraction_matches_loop(spark, data_dir):
         want[rec["capture_id"]] = resolve(d)
     got = {r.capture_id: (r.stock_status, r.stock_amount) for r in jobs.resolved_stock(spark, folder).collect()}
     assert got == want
+
+
+def _steps(per_capture):
+    """Per sku, the newest capture of each run, in (fetched_at, run_id) order, as consecutive pairs."""
+    newest = {}
+    for (sku, run, fetched, cid), value in per_capture.items():
+        key = (sku, run)
+        if key not in newest or (fetched, cid) > newest[key][0]:
+            newest[key] = ((fetched, cid), value)
+    by_sku = defaultdict(list)
+    for (sku, run), ((fetched, _), value) in newest.items():
+        by_sku[sku].append((fetched, run, value))
+    for sku, seq in by_sku.items():
+        seq.sort(key=lambda t: (t[0], t[1]))
+        for prev, cur in zip(seq, seq[1:]):
+            yield sku, prev, cur
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_history_jobs_match_loop(spark, data_dir, copy):
+    folder = os.path.join(data_dir, copy)
+    caps = pd.read_parquet(os.path.join(folder, "captures.parquet")).drop_duplicates("capture_id")
+    details = caps[(caps["kind"] == "detail") & (caps["status"] == 200)]
+    amounts, sales = {}, {}
+    for rec in details.to_dict("records"):
+        d = extract_values(rec["body"] or "", detail_fields())
+        key = (rec["key"], rec["run_id"], pd.Timestamp(rec["fetched_at"]).to_pydatetime(), rec["capture_id"])
+        amounts[key] = resolve(d)[1]
+        sale = price(d["prices"][1]) if len(d["prices"]) > 1 else None
+        if sale is not None:
+            sales[key] = sale
+    outs = {(sku, cur[1]): prev[2] for sku, prev, cur in _steps(amounts)
+            if cur[2] == 0 and prev[2] is not None and prev[2] > 0}
+    backs = {(sku, cur[1]): cur[2] for sku, prev, cur in _steps(amounts)
+             if prev[2] == 0 and cur[2] is not None and cur[2] > 0}
+    changes = {(sku, cur[1]): (prev[2], cur[2]) for sku, prev, cur in _steps(sales) if prev[2] != cur[2]}
+
+    assert {(r.sku, r.run_id): r.previous_amount for r in jobs.stockouts(spark, folder).collect()} == outs
+    assert {(r.sku, r.run_id): r.stock_amount for r in jobs.restocks(spark, folder).collect()} == backs
+    got = {(r.sku, r.run_id): (r.old_sale_price, r.new_sale_price) for r in jobs.price_changes(spark, folder).collect()}
+    assert got == changes
