@@ -312,6 +312,35 @@ def _build_extractor(fields: tuple[Field, ...]):
     return F.pandas_udf(run, schema)
 
 
+def kind_extractor(field_sets: tuple[tuple[str, tuple[Field, ...]], ...]):
+    """A vectorised UDF ``(kind, body) -> struct`` that parses each page by its kind.
+
+    ``field_sets`` pairs each page kind with its fields. The result has one struct field per
+    kind; a row fills only its own kind's struct, and a null body or an unknown kind fills
+    none. One pass thus serves a table that mixes page kinds, so the bodies are read once.
+    """
+    if field_sets not in _EXTRACTORS:
+        _EXTRACTORS[field_sets] = _build_kind_extractor(field_sets)
+    return _EXTRACTORS[field_sets]
+
+
+def _build_kind_extractor(field_sets):
+    schema = T.StructType([T.StructField(kind, fields_schema(fields)) for kind, fields in field_sets])
+    kinds = [kind for kind, _ in field_sets]
+    compiled = {kind: _compile_fields(fields) for kind, fields in field_sets}
+
+    def run(page_kinds: pd.Series, bodies: pd.Series) -> pd.DataFrame:
+        rows = []
+        for kind, markup in zip(page_kinds, bodies):
+            row = dict.fromkeys(kinds)
+            if markup is not None and kind in compiled:
+                row[kind] = _evaluate(parse_html(markup), compiled[kind])
+            rows.append(row)
+        return pd.DataFrame(rows, columns=kinds)
+
+    return F.pandas_udf(run, schema)
+
+
 def extract_fields(pages, fields: tuple[Field, ...], body_col: str = "body",
                    out_col: str = "fields"):
     """Add a struct column ``out_col`` with ``fields`` extracted from ``body_col``.

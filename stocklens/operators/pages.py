@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.operators.html import Field, extract_fields
+from stocklens.operators.html import Field, extract_fields, kind_extractor
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
 
 
@@ -78,3 +78,35 @@ def parsed_pages(captures: DataFrame, kind: str, profile: SiteProfile = DEFAULT_
         F.when(F.col("status") == 200, F.col("body")).alias("body"))
     parsed = extract_fields(spread_for_parsing(rows), _FIELDS[kind](profile), out_col="page")
     return parsed.dropDuplicates(["capture_id"])
+
+
+PAGE_META = ["capture_id", "run_id", "kind", "key", "status", "fetched_at"]
+
+
+def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Every capture of a known page kind with its page fields, each body parsed once.
+
+    One scan and one Python pass serve all page kinds: a status-200 body is parsed with its
+    own kind's field set into struct column ``pages`` (fields ``detail``, ``search`` and
+    ``component``, only the row's own kind filled); other rows carry no body into the pass.
+    Repeated deliveries are removed after parsing, so only extracted fields are shuffled.
+    Columns: capture_id, run_id, kind, key, status, fetched_at, pages.
+    """
+    field_sets = tuple((kind, make(profile)) for kind, make in _FIELDS.items())
+    rows = captures.filter(F.col("kind").isin(*_FIELDS)).select(
+        *PAGE_META, F.when(F.col("status") == 200, F.col("body")).alias("body"))
+    udf = kind_extractor(field_sets)
+    parsed = spread_for_parsing(rows).select(*PAGE_META, udf(F.col("kind"), F.col("body")).alias("pages"))
+    return parsed.dropDuplicates(["capture_id"])
+
+
+def pages_of_kind(parsed: DataFrame, kind: str, successful_only: bool = True) -> DataFrame:
+    """The captures of one kind from :func:`parsed_captures`, shaped like :func:`parsed_pages`.
+
+    Columns: capture_id, run_id, key, status, fetched_at, page.
+    """
+    rows = parsed.filter(F.col("kind") == kind)
+    if successful_only:
+        rows = rows.filter(F.col("status") == 200)
+    return rows.select("capture_id", "run_id", "key", "status", "fetched_at",
+                       F.col("pages").getField(kind).alias("page"))

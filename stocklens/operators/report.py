@@ -33,12 +33,13 @@ COMPAT_COLUMNS = (
 
 
 def detail_facts(details: DataFrame, components: DataFrame,
-                 profile: SiteProfile = DEFAULT_PROFILE, buckets: int = 8) -> DataFrame:
+                 profile: SiteProfile = DEFAULT_PROFILE, buckets: int = 8,
+                 id_name: str = "capture_id") -> DataFrame:
     """Per product capture: price texts and values, bundle flag, resolved stock.
 
     Bundles take status and amount from their components; their own stock rows are ignored.
-    Columns: capture_id, net_text, sale_text, retail_text, net_price, sale_price,
-    retail_price, is_bundle, n_unknown, stock_status, stock_amount.
+    Columns: ``id_name`` (the capture_id), net_text, sale_text, retail_text, net_price,
+    sale_price, retail_price, is_bundle, n_unknown, stock_status, stock_amount.
     """
     spans = F.col("page.prices")
     tok = profile.currency_token
@@ -57,7 +58,7 @@ def detail_facts(details: DataFrame, components: DataFrame,
         "capture_id", F.col("stock").alias("bundle_stock"), "n_unknown")
     facts = facts.join(bundles, "capture_id", "left")
     return facts.select(
-        "capture_id", "net_text", "sale_text", "retail_text", "net_price", "sale_price",
+        F.col("capture_id").alias(id_name), "net_text", "sale_text", "retail_text", "net_price", "sale_price",
         "retail_price", "sale_double", "is_bundle",
         F.when(F.col("is_bundle"), F.col("n_unknown")).alias("n_unknown"),
         F.when(F.col("is_bundle"), F.lit(profile.bundle_status)).otherwise(F.col("stock_status"))
@@ -66,15 +67,17 @@ def detail_facts(details: DataFrame, components: DataFrame,
          .alias("stock_amount"))
 
 
-def search_facts(searches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def search_facts(searches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
+                 id_name: str = "capture_id") -> DataFrame:
     """Per search capture: minimum quantity text and value, and whether the code exists.
 
-    Columns: capture_id, min_qty_text, min_qty, exists.
+    Columns: ``id_name`` (the capture_id), min_qty_text, min_qty, exists.
     """
     qty_text = clean_text(F.col("page.min_qty"))
     phrase = F.concat(F.col("key"), F.lit(profile.not_found_suffix))
     missing = F.coalesce(F.col("page.headline").contains(phrase), F.lit(False))
-    return searches.select("capture_id", qty_text.alias("min_qty_text"), parse_signed_int(qty_text).alias("min_qty"),
+    return searches.select(F.col("capture_id").alias(id_name), qty_text.alias("min_qty_text"),
+                           parse_signed_int(qty_text).alias("min_qty"),
                            (~missing).alias("exists"))
 
 
@@ -180,9 +183,8 @@ def product_report(intake: DataFrame, captures: DataFrame, details: DataFrame,
     detail_capture_id, search_capture_id, plus the text forms used by the compatible report.
     """
     pages = code_pages(intake, captures, run_id, max_attempts)
-    dfacts = detail_facts(details, components, profile, buckets).withColumnRenamed(
-        "capture_id", "detail_capture_id")
-    sfacts = search_facts(searches, profile).withColumnRenamed("capture_id", "search_capture_id")
+    dfacts = detail_facts(details, components, profile, buckets, id_name="detail_capture_id")
+    sfacts = search_facts(searches, profile, id_name="search_capture_id")
     rows = pages.join(dfacts, "detail_capture_id", "left").join(sfacts, "search_capture_id", "left")
     outcome = (F.when(F.col("detail_ok").isNull(), F.lit(NOT_FETCHED))
                .when(~F.col("detail_ok"), F.lit("fetch_failed"))
@@ -271,8 +273,8 @@ def single_product_lookup(codes: DataFrame, captures: DataFrame, details: DataFr
         F.col("key").alias("stock_code"), "run_id", F.col("capture_id").alias("search_capture_id"),
         F.col("status").alias("search_status"), F.col("ok").alias("search_ok"))
     rows = newest.join(search, ["stock_code", "run_id"], "left")
-    dfacts = detail_facts(details, components, profile, buckets).withColumnRenamed("capture_id", "detail_capture_id")
-    sfacts = search_facts(searches, profile).withColumnRenamed("capture_id", "search_capture_id")
+    dfacts = detail_facts(details, components, profile, buckets, id_name="detail_capture_id")
+    sfacts = search_facts(searches, profile, id_name="search_capture_id")
     rows = rows.join(dfacts, "detail_capture_id", "left").join(sfacts, "search_capture_id", "left")
     outcome = (F.when(~F.col("detail_ok"), F.lit("fetch_failed"))
                .when(~F.coalesce(F.col("search_ok"), F.lit(False)), F.lit("search_failed"))

@@ -2,24 +2,43 @@
 
 Parsed pages feed several branches of one plan (prices, stock rows, bundle edges), and each
 branch keeps different fields, so without help Spark would parse every page once per
-branch. The parsed frames are therefore persisted (memory, spilling to disk): the pages are
-parsed once, the branches scan the cached rows, and a lost executor's blocks are recomputed
-from lineage. Jobs that run in the same session over the same tables share the cache.
+branch. All page kinds are therefore parsed in one pass over the captures (the page bodies,
+the bulk of the data, are read once) and the result is checkpointed: written once to the
+shared checkpoint folder, with its lineage cut. Every branch then scans the written rows, a
+lost executor costs no re-parse, and the plans built on top stay small. The ordered input
+codes are materialised the same way, so their positions are computed once. Jobs that run in
+the same application over the same folder share these tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.operators.codes import code_sheet_intake
-from stocklens.operators.pages import parsed_pages
+from stocklens.operators.pages import pages_of_kind, parsed_captures
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
+from stocklens.session import ensure_checkpoint_dir
 from stocklens.sources.tables import read_table
 
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def shared_table(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``build()`` computes, checkpointed once per application and ``key``.
+
+    The rows are written to the shared checkpoint folder (reliable, not executor-local), so
+    later jobs read them instead of recomputing them, and their plans start from a plain scan.
+    """
+    full = (spark.sparkContext.applicationId, *key)
+    if full not in _SHARED:
+        ensure_checkpoint_dir(spark)
+        _SHARED[full] = build().checkpoint(eager=True)
+    return _SHARED[full]
+
 
 class Inputs:
     def __init__(self, spark: SparkSession, folder: str, profile: SiteProfile = DEFAULT_PROFILE):
@@ -50,25 +69,31 @@ class Inputs:
     def recipients(self) -> DataFrame:
         return self.table("recipients")
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Every capture with its page fields: all page kinds parsed in one pass, copies removed."""
+        return shared_table(self.spark, (self.folder, "parsed", self.profile),
+                            lambda: parsed_captures(self.captures, self.profile))
+
     @cached_property
     def details(self) -> DataFrame:
         """Successful product pages, parsed once, copies removed."""
-        return parsed_pages(self.captures, "detail", self.profile).persist(StorageLevel.MEMORY_AND_DISK)
+        return pages_of_kind(self.parsed, "detail")
 
     @cached_property
     def searches(self) -> DataFrame:
         """Successful search pages, parsed once, copies removed."""
-        return parsed_pages(self.captures, "search", self.profile).persist(StorageLevel.MEMORY_AND_DISK)
+        return pages_of_kind(self.parsed, "search")
 
     @cached_property
     def components(self) -> DataFrame:
         """All component captures, failures included; successful bodies parsed once."""
-        return parsed_pages(self.captures, "component", self.profile, successful_only=False).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return pages_of_kind(self.parsed, "component", successful_only=False)
 
     @cached_property
     def intake(self) -> DataFrame:
-        return code_sheet_intake(self.code_sheet)
+        """The ordered input codes, numbered once."""
+        return shared_table(self.spark, (self.folder, "intake"), lambda: code_sheet_intake(self.code_sheet))
 
     def latest_run_id(self):
         """The run that made the newest capture, as a scalar subquery column."""

@@ -58,6 +58,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared checkpoint folder; return it."""
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            spark.sparkContext.setCheckpointDir(configured)
+        else:
+            checkpoint_root(spark)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def state_path(spark: SparkSession, *parts: str) -> str:
     """A path below the checkpoint root, for a job's own durable state."""
     return os.path.join(checkpoint_root(spark), *parts)
