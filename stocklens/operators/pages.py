@@ -80,7 +80,7 @@ def parsed_pages(captures: DataFrame, kind: str, profile: SiteProfile = DEFAULT_
     return parsed.dropDuplicates(["capture_id"])
 
 
-PAGE_META = ["capture_id", "run_id", "kind", "key", "status", "fetched_at"]
+PAGE_META = ["capture_id", "run_id", "kind", "key", "attempt", "status", "fetched_at"]
 
 
 def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -90,7 +90,8 @@ def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
     own kind's field set into struct column ``pages`` (fields ``detail``, ``search`` and
     ``component``, only the row's own kind filled); other rows carry no body into the pass.
     Repeated deliveries are removed after parsing, so only extracted fields are shuffled.
-    Columns: capture_id, run_id, kind, key, status, fetched_at, pages.
+    Columns: capture_id, run_id, kind, key, attempt, status, fetched_at, pages. The attempt
+    metadata is kept, so the same rows also serve to choose the attempt that counts.
     """
     field_sets = tuple((kind, make(profile)) for kind, make in _FIELDS.items())
     rows = captures.filter(F.col("kind").isin(*_FIELDS)).select(

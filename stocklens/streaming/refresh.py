@@ -18,55 +18,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocklens.operators.captures import CAPTURE_META
 from stocklens.operators.codes import code_sheet_intake
-from stocklens.operators.pages import parsed_pages
+from stocklens.operators.pages import pages_of_kind, parsed_captures
 from stocklens.operators.report import product_report
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
-from stocklens.streaming.source import job_dirs, read_batches, run_available
+from stocklens.session import ensure_checkpoint_dir
+from stocklens.streaming.source import job_dirs, run_available
 
-STORE_PARTS = ("meta", "details", "searches", "components")
 
-
-def _batch_parts(df: DataFrame, profile: SiteProfile) -> dict[str, DataFrame]:
-    return {
-        "meta": df.select(*CAPTURE_META),
-        "details": parsed_pages(df, "detail", profile),
-        "searches": parsed_pages(df, "search", profile),
-        "components": parsed_pages(df, "component", profile, successful_only=False),
-    }
-
-
-def _read_store(spark: SparkSession, store: str, name: str, schema: T.StructType, runs: list) -> DataFrame:
-    """One part of the store for some runs; the schema is given, so empty batches read fine."""
-    path = os.path.join(store, name)
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
-    rows = spark.read.schema(full).option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
+def _read_store(spark: SparkSession, store: str, schema: T.StructType, runs: list) -> DataFrame:
+    """The stored facts of some runs; the schema is given, so a store of empty batches reads fine."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+    rows = spark.read.schema(full).option("basePath", store).parquet(os.path.join(store, "batch_id=*"))
     # A capture delivered twice can land in two batches; its copies are identical.
     return rows.filter(F.col("run_id").isin(runs)).drop("batch_id").dropDuplicates(["capture_id"])
 
 
-def report_refresher(spark: SparkSession, code_sheet: DataFrame, store: str, report_table: str,
+def report_refresher(spark: SparkSession, intake: DataFrame, store: str, report_table: str,
                      profile: SiteProfile = DEFAULT_PROFILE):
-    """The ``foreachBatch`` function: store the batch's facts, then rebuild the touched runs."""
-    intake = code_sheet_intake(code_sheet)
+    """The ``foreachBatch`` function: store the batch's facts, then rebuild the touched runs.
+
+    The batch is read once: one pass parses every page kind and writes the facts, partitioned
+    by run, to the batch's own folder. The touched runs are listed from those partition
+    folders, so no page body is held or read twice.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            parts = _batch_parts(batch, profile)
-            for name, part in parts.items():
-                part.write.mode("overwrite").partitionBy("run_id").parquet(
-                    os.path.join(store, name, f"batch_id={batch_id}"))
-            # The runs a batch touches: a handful of ids, not data.
-            runs = [r.run_id for r in batch.select("run_id").distinct().collect()]
-        finally:
-            batch.unpersist()
+        facts = parsed_captures(batch, profile)
+        folder = os.path.join(store, f"batch_id={batch_id}")
+        facts.write.mode("overwrite").partitionBy("run_id").parquet(folder)
+        # The runs a batch touches: a handful of partition values, not data.
+        written = spark.read.schema(facts.schema).parquet(folder)
+        runs = [r.run_id for r in written.select("run_id").distinct().collect()]
         if not runs:
             return
-        meta, details, searches, components = (
-            _read_store(spark, store, n, parts[n].schema, runs) for n in STORE_PARTS)
-        report = product_report(intake, meta, details, searches, components, profile=profile)
+        stored = _read_store(spark, store, facts.schema, runs)
+        report = product_report(intake, stored, pages_of_kind(stored, "detail"), pages_of_kind(stored, "search"),
+                                pages_of_kind(stored, "component", successful_only=False), profile=profile)
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(report_table))
 
@@ -79,7 +67,10 @@ def refresh_report(spark: SparkSession, stream: DataFrame, code_sheet: DataFrame
     """Apply everything that has arrived on ``stream`` to the report table; returns its folder."""
     checkpoint, root = job_dirs(spark, "product_report", state_dir, source)
     store, report_table = os.path.join(root, "store"), os.path.join(root, "report")
-    writer = stream.writeStream.foreachBatch(report_refresher(spark, code_sheet, store, report_table, profile))
+    # The input codes are numbered once per refresh, not once per micro-batch.
+    ensure_checkpoint_dir(spark)
+    intake = code_sheet_intake(code_sheet).checkpoint(eager=True)
+    writer = stream.writeStream.foreachBatch(report_refresher(spark, intake, store, report_table, profile))
     run_available(writer, checkpoint)
     return report_table
 
