@@ -3,15 +3,17 @@
 Parsed pages feed several branches of one plan (prices, stock rows, bundle edges), and each
 branch keeps different fields, so without help Spark would parse every page once per
 branch. All page kinds are therefore parsed in one pass over the captures (the page bodies,
-the bulk of the data, are read once) and the result is checkpointed: written once to the
-shared checkpoint folder, with its lineage cut. Every branch then scans the written rows, a
-lost executor costs no re-parse, and the plans built on top stay small. The ordered input
-codes are materialised the same way, so their positions are computed once. Jobs that run in
-the same application over the same folder share these tables.
+the bulk of the data, are read once) and the result is written once, as Parquet partitioned
+by page kind, below the shared checkpoint folder, which cuts its lineage. Every branch then
+scans the written rows (only its kind's files and only the fields it uses), a lost executor
+costs no re-parse, and the plans built on top stay small. The ordered input codes are
+checkpointed, so their positions are computed once. Jobs that run in the same application
+over the same folder share these tables.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import cached_property
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from stocklens.operators.codes import code_sheet_intake
 from stocklens.operators.pages import pages_of_kind, parsed_captures
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
-from stocklens.session import ensure_checkpoint_dir
+from stocklens.session import ensure_checkpoint_dir, state_path
 from stocklens.sources.tables import read_table
 
 _SHARED: dict[tuple, DataFrame] = {}
@@ -40,6 +42,25 @@ def shared_table(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]
     return _SHARED[full]
 
 
+def shared_parquet(spark: SparkSession, key: tuple, build: Callable[[], DataFrame],
+                   partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """The table ``build()`` computes, written once per application and ``key`` as Parquet.
+
+    The table lies below the shared checkpoint folder, in a folder of this application, and
+    is read back with its schema. Unlike a checkpoint, later scans of it prune columns
+    (nested fields included) and, through ``partition_by``, whole partitions.
+    """
+    app = spark.sparkContext.applicationId
+    full = (app, *key)
+    if full not in _SHARED:
+        tag = hashlib.sha1(repr(key).encode("utf-8")).hexdigest()[:16]
+        path = state_path(spark, "shared", app, tag)
+        table = build()
+        table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        _SHARED[full] = spark.read.schema(table.schema).parquet(path)
+    return _SHARED[full]
+
+
 class Inputs:
     def __init__(self, spark: SparkSession, folder: str, profile: SiteProfile = DEFAULT_PROFILE):
         self.spark = spark
@@ -72,8 +93,8 @@ class Inputs:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every capture with its page fields: all page kinds parsed in one pass, copies removed."""
-        return shared_table(self.spark, (self.folder, "parsed", self.profile),
-                            lambda: parsed_captures(self.captures, self.profile))
+        return shared_parquet(self.spark, (self.folder, "parsed", self.profile),
+                              lambda: parsed_captures(self.captures, self.profile), partition_by=("kind",))
 
     @cached_property
     def details(self) -> DataFrame:
