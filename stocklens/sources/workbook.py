@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from stocklens.operators.joins import broadcast_if_small
+from stocklens.operators.ordering import with_positions
+
 
 MAX_SHEET_ROWS = 1_048_576
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -179,29 +182,49 @@ class _WorkbookWriter(DataSourceWriter):
     def __init__(self, options: dict, schema: T.StructType):
         self.folder = options["path"]
         self.name_column = options.get("name_column")
+        self.part_column = options.get("part_column")
+        self.parts_column = options.get("parts_column")
         self.suffix = options.get("suffix", ".xlsx")
+        self.rows_per_sheet = int(options.get("rows_per_sheet", MAX_SHEET_ROWS - 1))
         chosen = options.get("columns")
+        helpers = {self.name_column, self.part_column, self.parts_column}
         self.columns = (chosen.split(",") if chosen else
-                        [f.name for f in schema.fields if f.name != self.name_column])
+                        [f.name for f in schema.fields if f.name not in helpers])
+
+    def _target(self, name: str, part: int, n_parts: int) -> str:
+        numbered = "" if n_parts <= 1 else f"-{part + 1}"
+        return os.path.join(self.folder, f"{name}{numbered}{self.suffix}")
+
+    def _flush(self, target: str, rows: list, written: list) -> None:
+        staging = f"{target}.{TaskContext.get().taskAttemptId()}.tmp"
+        with open(staging, "wb") as fh:
+            fh.write(workbook_bytes(self.columns, rows))
+        os.replace(staging, target)
+        written.append(target)
 
     def write(self, iterator):
-        groups: dict[str, list] = {}
+        # Rows arrive sorted by workbook and part, so one part is buffered at a time; a part
+        # never holds more rows than a sheet can.
+        os.makedirs(self.folder, exist_ok=True)
+        written: list[str] = []
+        current, rows = None, []
+        task_name = f"part-{TaskContext.get().partitionId():05d}"
         for row in iterator:
             d = row.asDict()
-            name = str(d.pop(self.name_column)) if self.name_column else f"part-{TaskContext.get().partitionId():05d}"
-            groups.setdefault(name, []).append([d[c] for c in self.columns])
-        os.makedirs(self.folder, exist_ok=True)
-        written = []
-        for name, rows in groups.items():
-            chunks = [rows[i:i + MAX_SHEET_ROWS - 1] for i in range(0, len(rows), MAX_SHEET_ROWS - 1)] or [[]]
-            for k, chunk in enumerate(chunks):
-                part = "" if len(chunks) == 1 else f"-{k + 1}"
-                target = os.path.join(self.folder, f"{name}{part}{self.suffix}")
-                staging = f"{target}.{TaskContext.get().taskAttemptId()}.tmp"
-                with open(staging, "wb") as fh:
-                    fh.write(workbook_bytes(self.columns, chunk))
-                os.replace(staging, target)
-                written.append(target)
+            if self.name_column:
+                key = (str(d[self.name_column]), int(d.get(self.part_column) or 0),
+                       int(d.get(self.parts_column) or 1))
+            else:
+                # Without names each task writes its rows in numbered sheet-sized files.
+                full = len(rows) >= self.rows_per_sheet
+                key = (task_name, len(written) + (1 if full else 0), 2)
+            if key != current:
+                if rows:
+                    self._flush(self._target(*current), rows, written)
+                current, rows = key, []
+            rows.append([d[c] for c in self.columns])
+        if rows:
+            self._flush(self._target(*current), rows, written)
         return _Written(written)
 
     def abort(self, messages):
@@ -239,19 +262,38 @@ def register(spark: SparkSession) -> None:
 
 
 def write_workbooks(df: DataFrame, folder: str, name_column: str | None = None,
-                    order_by: list[str] | None = None, columns: list[str] | None = None) -> None:
+                    order_by: list[str] | None = None, columns: list[str] | None = None,
+                    rows_per_sheet: int = MAX_SHEET_ROWS - 1) -> None:
     """Write ``df`` as workbooks in ``folder``, one per ``name_column`` value, rows in ``order_by``.
 
-    ``columns`` are the sheet's columns, in order; by default all but the name column.
+    ``columns`` are the sheet's columns, in order; by default all but the name column. With a
+    name column, ``order_by`` must order the rows of one workbook totally. Each row is then
+    numbered within its workbook (range partitioned, without a global window) and assigned to
+    a sheet-sized part; every part is written by one task, so a workbook of any size is spread
+    over as many tasks as it has parts, and a workbook with several parts gets numbered files.
+    ``rows_per_sheet`` (at most a sheet's capacity below its header) sizes the parts.
     """
+    rows_per_sheet = max(1, min(rows_per_sheet, MAX_SHEET_ROWS - 1))
     register(df.sparkSession)
+    writer_options = {}
     if name_column:
-        df = df.repartition(name_column)
-    if order_by:
+        if not order_by:
+            raise ValueError("order_by is required with name_column")
+        numbered = with_positions(df, [name_column, *order_by], "_pos")
+        firsts = numbered.groupBy(name_column).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        per_sheet = rows_per_sheet
+        numbered = numbered.join(broadcast_if_small(firsts), name_column).select(
+            *df.columns,
+            F.floor((F.col("_pos") - F.col("_first")) / F.lit(per_sheet)).cast("int").alias("_part"),
+            F.ceil(F.col("_n") / F.lit(per_sheet)).cast("int").alias("_parts"))
+        df = numbered.repartition(name_column, "_part").sortWithinPartitions(name_column, "_part", *order_by)
+        writer_options = {"name_column": name_column, "part_column": "_part", "parts_column": "_parts"}
+    elif order_by:
         df = df.sortWithinPartitions(*order_by)
     writer = df.write.format("stocklens_xlsx").mode("append").option("path", folder)
-    if name_column:
-        writer = writer.option("name_column", name_column)
+    writer = writer.option("rows_per_sheet", str(rows_per_sheet))
+    for key, value in writer_options.items():
+        writer = writer.option(key, value)
     if columns:
         writer = writer.option("columns", ",".join(columns))
     writer.save()

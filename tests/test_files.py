@@ -118,3 +118,20 @@ def test_checked_tables_split_clean_and_quarantine(spark, data_dir, tmp_path):
     assert clean.count() + quarantined.count() == n_distinct
     assert clean.select("capture_id").distinct().count() == clean.count()
     assert clean.filter(F.col("body").isNull() & (F.col("status") == 200)).isEmpty()
+
+
+def test_large_workbooks_are_split_into_parts_by_several_tasks(spark, tmp_path):
+    # 25 rows for book "a" and 3 for "b", with 10 data rows per sheet: a-1..a-3 and b.
+    rows = [("a", i, f"code {i}") for i in range(25)] + [("b", i, f"other {i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "book string, n int, code string").repartition(4)
+    out = str(tmp_path / "books")
+    write_workbooks(df, out, "book", ["n"], ["code"], rows_per_sheet=10)
+    assert sorted(os.listdir(out)) == ["a-1.xlsx", "a-2.xlsx", "a-3.xlsx", "b.xlsx"]
+    back = []
+    for name in ["a-1.xlsx", "a-2.xlsx", "a-3.xlsx"]:
+        sheet = sheet_rows(open(os.path.join(out, name), "rb").read())
+        assert sheet[0] == (1, ["code"]) and len(sheet) <= 11
+        back += [cells[0] for _, cells in sheet[1:]]
+    assert back == [f"code {i}" for i in range(25)]
+    assert [c[0] for _, c in sheet_rows(open(os.path.join(out, "b.xlsx"), "rb").read())[1:]] == [
+        "other 0", "other 1", "other 2"]
