@@ -6,6 +6,8 @@ absent ``sku`` key, a JSON null and a string are told apart without any Python.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,6 +132,16 @@ def catalog_count_mismatch(catalog_pages: DataFrame) -> DataFrame:
                             F.coalesce(F.col("declared") == F.col("items"), F.lit(False)).alias("matches"))
 
 
+def for_brand(catalog_pages: DataFrame, brand_id) -> DataFrame:
+    """The responses of one brand; on stored tables the filter reaches the Parquet scan."""
+    return catalog_pages.filter(F.col("brand_id") == brand_id)
+
+
+def combine_catalogs(*scans: DataFrame) -> DataFrame:
+    """The bag union of several scans' responses: repeated pages and items all stay."""
+    return functools.reduce(lambda a, b: a.unionByName(b), scans)
+
+
 def catalog_export(catalog_pages: DataFrame, brand_id: int, page_size: int = PAGE_SIZE) -> DataFrame:
     """Every SKU the catalog lists for one brand, in page order, for the next code sheet.
 
@@ -137,8 +149,7 @@ def catalog_export(catalog_pages: DataFrame, brand_id: int, page_size: int = PAG
     pages without a successful response, contribute nothing. SKUs are kept as given.
     Columns: page, position, sku.
     """
-    brand = catalog_pages.filter(F.col("brand_id") == brand_id)
-    kept = kept_pages(brand, ["total_count", "body"])
+    kept = kept_pages(for_brand(catalog_pages, brand_id), ["total_count", "body"])
     n_pages = kept.groupBy("brand_id").agg(F.max(F.when(
         F.col("page") == 1, page_count(parse_header_count("total_count"), page_size))).alias("n_pages"))
     planned = kept.join(n_pages, "brand_id").filter(F.col("page") <= F.col("n_pages"))
