@@ -17,12 +17,15 @@ CAPTURE_META = ["capture_id", "run_id", "kind", "key", "url", "attempt", "status
 def distinct_captures(captures: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Captures with repeated deliveries (same capture_id) counted once.
 
-    Only ``columns`` (by default every column but the body) are carried through the exchange.
+    Rows that share a capture_id are identical copies, so removing copies is a ``distinct``
+    over the chosen columns: a hash aggregate whose map side already drops the copies inside
+    each task. Only ``columns`` (by default every column but the body) are carried through
+    the exchange.
     """
     cols = columns or CAPTURE_META
     if "capture_id" not in cols:
         cols = ["capture_id", *cols]
-    return captures.select(*cols).dropDuplicates(["capture_id"])
+    return captures.select(*cols).distinct()
 
 
 def chosen_attempts(captures: DataFrame, max_attempts: int = 3,

@@ -58,7 +58,8 @@ def fetch_requests(code_sheet: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
                                                F.lit(profile.detail_suffix)))
     search = codes.select(F.lit("search").alias("kind"), F.col("stock_code").alias("key"))
     search = search.withColumn("url", F.concat(F.lit(root + profile.search_path), "key"))
-    return detail.unionByName(search).dropDuplicates(["kind", "key"])
+    # The URL follows from (kind, key), so repeated codes collapse with a plain distinct.
+    return detail.unionByName(search).distinct()
 
 
 def component_requests(edges: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,

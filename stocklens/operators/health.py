@@ -135,11 +135,11 @@ def capture_problems(captures: DataFrame) -> DataFrame:
 def capture_validation(captures: DataFrame) -> DataFrame:
     """Captures that break a schema rule, with the reason. Columns: capture_id, run_id, reason.
 
-    The rule is evaluated on each delivered row and only failing rows' ids are de-duplicated,
-    so page bodies never enter a shuffle.
+    The rule is evaluated on each delivered row (copies are identical, so they agree) and only
+    failing rows' ids are de-duplicated, so page bodies never enter a shuffle.
     """
     failing = captures.select("capture_id", "run_id", capture_rule().alias("reason"))
-    return failing.filter(F.col("reason").isNotNull()).dropDuplicates(["capture_id"])
+    return failing.filter(F.col("reason").isNotNull()).distinct()
 
 
 def component_usage(edges: DataFrame) -> DataFrame:
