@@ -81,9 +81,15 @@ def search_facts(searches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                            (~missing).alias("exists"))
 
 
-def _chosen(captures: DataFrame, kind: str, prefix: str, max_attempts: int,
-            run_id: int | None) -> DataFrame:
-    chosen = chosen_attempts(captures, max_attempts, with_fetched_at=True).filter(F.col("kind") == kind)
+def counting_attempts(captures: DataFrame, max_attempts: int = 3,
+                      chosen: DataFrame | None = None) -> DataFrame:
+    """The attempts that count: ``chosen`` when the caller already holds them (the output of
+    :func:`stocklens.operators.captures.chosen_attempts` with fetch times), else computed."""
+    return chosen if chosen is not None else chosen_attempts(captures, max_attempts, with_fetched_at=True)
+
+
+def _chosen(chosen: DataFrame, kind: str, prefix: str, run_id: int | None) -> DataFrame:
+    chosen = chosen.filter(F.col("kind") == kind)
     if run_id is not None:
         chosen = chosen.filter(F.col("run_id") == run_id)
     return chosen.select(
@@ -93,7 +99,7 @@ def _chosen(captures: DataFrame, kind: str, prefix: str, max_attempts: int,
 
 
 def code_pages(intake: DataFrame, captures: DataFrame, run_id: int | None = None,
-               max_attempts: int = 3) -> DataFrame:
+               max_attempts: int = 3, chosen: DataFrame | None = None) -> DataFrame:
     """Every input row with the product and search page that count for it in a run.
 
     With ``run_id`` every input row is kept, with nulls where the run has no capture. Without
@@ -102,8 +108,9 @@ def code_pages(intake: DataFrame, captures: DataFrame, run_id: int | None = None
     Columns: run_id, input_pos, stock_code, detail_capture_id, detail_ok, search_capture_id,
     search_ok, detail_fetched_at, search_fetched_at.
     """
-    detail = _chosen(captures, "detail", "d", max_attempts, run_id)
-    search = _chosen(captures, "search", "s", max_attempts, run_id)
+    chosen = counting_attempts(captures, max_attempts, chosen)
+    detail = _chosen(chosen, "detail", "d", run_id)
+    search = _chosen(chosen, "search", "s", run_id)
     rows = intake.select("input_pos", "stock_code", normalize_sku("stock_code").alias("sku"))
     how = "left" if run_id is not None else "inner"
     rows = rows.join(detail, rows["sku"] == detail["d_key"], how)
@@ -119,14 +126,15 @@ def code_pages(intake: DataFrame, captures: DataFrame, run_id: int | None = None
 
 
 def code_listing(code_sheet: DataFrame, captures: DataFrame, searches: DataFrame,
-                 profile: SiteProfile = DEFAULT_PROFILE, max_attempts: int = 3) -> DataFrame:
+                 profile: SiteProfile = DEFAULT_PROFILE, max_attempts: int = 3,
+                 chosen: DataFrame | None = None) -> DataFrame:
     """Per run, the distinct codes the supplier lists (true) or does not carry (false).
 
     Codes without a successful chosen search in the run appear in neither set.
     Columns: run_id, stock_code, listed, search_fetched_at.
     """
     codes = code_sheet.filter(F.col("stock_code").isNotNull()).select("stock_code").distinct()
-    chosen = _chosen(captures, "search", "s", max_attempts, None).filter("s_ok")
+    chosen = _chosen(counting_attempts(captures, max_attempts, chosen), "search", "s", None).filter("s_ok")
     exists = search_existence(searches, profile).select(F.col("capture_id").alias("s_capture_id"), "exists")
     rows = codes.join(chosen, codes["stock_code"] == chosen["s_key"]).join(exists, "s_capture_id")
     return rows.select(F.col("s_run_id").alias("run_id"), "stock_code",
@@ -145,7 +153,7 @@ def unlisted_latest(listing: DataFrame) -> DataFrame:
 
 def min_order_values(code_sheet: DataFrame, captures: DataFrame, details: DataFrame,
                      searches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
-                     max_attempts: int = 3) -> DataFrame:
+                     max_attempts: int = 3, chosen: DataFrame | None = None) -> DataFrame:
     """Per run and distinct code with both pages fetched: sale price times minimum quantity.
 
     The product is exact and unrounded, and null when either factor is unknown.
@@ -153,8 +161,9 @@ def min_order_values(code_sheet: DataFrame, captures: DataFrame, details: DataFr
     """
     codes = code_sheet.filter(F.col("stock_code").isNotNull()).select("stock_code").distinct().select(
         "stock_code", normalize_sku("stock_code").alias("sku"))
-    detail = _chosen(captures, "detail", "d", max_attempts, None).filter("d_ok")
-    search = _chosen(captures, "search", "s", max_attempts, None).filter("s_ok")
+    chosen = counting_attempts(captures, max_attempts, chosen)
+    detail = _chosen(chosen, "detail", "d", None).filter("d_ok")
+    search = _chosen(chosen, "search", "s", None).filter("s_ok")
     prices = details.select(F.col("capture_id").alias("d_capture_id"),
                             parse_price(F.get(F.col("page.prices"), 1), profile.currency_token).alias("sale_price"))
     qty = search_min_qty(searches).select(F.col("capture_id").alias("s_capture_id"), "min_qty")
@@ -168,7 +177,7 @@ def min_order_values(code_sheet: DataFrame, captures: DataFrame, details: DataFr
 def product_report(intake: DataFrame, captures: DataFrame, details: DataFrame,
                    searches: DataFrame, components: DataFrame, run_id: int | None = None,
                    profile: SiteProfile = DEFAULT_PROFILE, max_attempts: int = 3,
-                   buckets: int = 8) -> DataFrame:
+                   buckets: int = 8, chosen: DataFrame | None = None) -> DataFrame:
     """The typed product report: one row per input code of a run, with its outcome.
 
     Outcomes, in order of precedence: ``fetch_failed`` (no product page within the attempt
@@ -182,7 +191,7 @@ def product_report(intake: DataFrame, captures: DataFrame, details: DataFrame,
     stock_amount, min_qty, min_order_value, outcome, is_bundle, unknown_components,
     detail_capture_id, search_capture_id, plus the text forms used by the compatible report.
     """
-    pages = code_pages(intake, captures, run_id, max_attempts)
+    pages = code_pages(intake, captures, run_id, max_attempts, chosen)
     dfacts = detail_facts(details, components, profile, buckets, id_name="detail_capture_id")
     sfacts = search_facts(searches, profile, id_name="search_capture_id")
     rows = pages.join(dfacts, "detail_capture_id", "left").join(sfacts, "search_capture_id", "left")
@@ -252,7 +261,7 @@ def outcome_counts(report: DataFrame) -> DataFrame:
 def single_product_lookup(codes: DataFrame, captures: DataFrame, details: DataFrame,
                           searches: DataFrame, components: DataFrame,
                           profile: SiteProfile = DEFAULT_PROFILE, max_attempts: int = 3,
-                          buckets: int = 8) -> DataFrame:
+                          buckets: int = 8, chosen: DataFrame | None = None) -> DataFrame:
     """Look codes up at the newest run that requested them, showing the raw fetch outcome.
 
     ``codes`` has a column ``stock_code``; a one-row frame looks up one code. Unlike the
@@ -261,7 +270,7 @@ def single_product_lookup(codes: DataFrame, captures: DataFrame, details: DataFr
     Columns: stock_code, run_id, detail_status, search_status, exists, stock_status,
     stock_amount, net_price, sale_price, retail_price, min_qty_text, outcome.
     """
-    chosen = chosen_attempts(captures, max_attempts, with_fetched_at=True)
+    chosen = counting_attempts(captures, max_attempts, chosen)
     detail = chosen.filter(F.col("kind") == "detail").select(
         F.col("key").alias("sku"), "run_id", F.col("capture_id").alias("detail_capture_id"),
         F.col("status").alias("detail_status"), F.col("ok").alias("detail_ok"), "fetched_at")

@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocklens.operators.captures import chosen_attempts
 from stocklens.operators.codes import code_sheet_intake
 from stocklens.operators.pages import pages_of_kind, parsed_captures
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
@@ -111,6 +112,17 @@ class Inputs:
         """All component captures, failures included; successful bodies parsed once."""
         return pages_of_kind(self.parsed, "component", successful_only=False)
 
+    @cached_property
+    def chosen(self) -> DataFrame:
+        """The attempt that counts per (run, kind, key), with at most three attempts, written once.
+
+        Reports, listings and lookups all start from it, so its two aggregations run once
+        per application instead of once per job.
+        """
+        return shared_parquet(self.spark, (self.folder, "chosen", 3),
+                              lambda: chosen_attempts(self.captures, 3, with_fetched_at=True),
+                              partition_by=("kind",))
+
     @cached_property
     def intake(self) -> DataFrame:
         """The ordered input codes, numbered once."""

@@ -39,9 +39,14 @@ DEFAULT_MARGIN = timedelta(days=1)
 
 # --- captures -------------------------------------------------------------------------------
 
+CHOSEN_COLUMNS = ["run_id", "kind", "key", "capture_id", "attempt", "status", "ok", "n_attempts"]
+
+
 def chosen_attempts(spark: SparkSession, folder: str, max_attempts: int = 3) -> DataFrame:
     """The attempt that counts for each page fetched in a run."""
-    return cap.chosen_attempts(Inputs(spark, folder).captures, max_attempts)
+    i = Inputs(spark, folder)
+    chosen = i.chosen if max_attempts == 3 else cap.chosen_attempts(i.captures, max_attempts)
+    return chosen.select(*CHOSEN_COLUMNS)
 
 
 def latest_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +216,7 @@ def code_pages(spark: SparkSession, folder: str, run_id: int | Column | None = N
     """
     i = Inputs(spark, folder)
     run = run_id if run_id is not None else i.latest_run_id()
-    pages = rep.code_pages(i.intake, i.captures, run)
+    pages = rep.code_pages(i.intake, i.captures, run, chosen=i.chosen)
     return pages.select("input_pos", "stock_code", "detail_capture_id", "detail_ok",
                         "search_capture_id", "search_ok")
 
@@ -219,23 +224,24 @@ def code_pages(spark: SparkSession, folder: str, run_id: int | Column | None = N
 def code_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the codes the supplier lists and those it does not carry."""
     i = Inputs(spark, folder)
-    return rep.code_listing(i.code_sheet, i.captures, i.searches).drop("search_fetched_at")
+    return rep.code_listing(i.code_sheet, i.captures, i.searches, chosen=i.chosen).drop("search_fetched_at")
 
 
 def unlisted_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Codes not carried at the latest run that searched them successfully."""
     i = Inputs(spark, folder)
-    return rep.unlisted_latest(rep.code_listing(i.code_sheet, i.captures, i.searches))
+    return rep.unlisted_latest(rep.code_listing(i.code_sheet, i.captures, i.searches, chosen=i.chosen))
 
 
 def min_order_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and code, the cost of a minimum order."""
     i = Inputs(spark, folder)
-    return rep.min_order_values(i.code_sheet, i.captures, i.details, i.searches)
+    return rep.min_order_values(i.code_sheet, i.captures, i.details, i.searches, chosen=i.chosen)
 
 
 def _report(i: Inputs, run_id=None) -> DataFrame:
-    return rep.product_report(i.intake, i.captures, i.details, i.searches, i.components, run_id)
+    return rep.product_report(i.intake, i.captures, i.details, i.searches, i.components, run_id,
+                              chosen=i.chosen)
 
 
 REPORT_COLUMNS = ["run_id", "input_pos", "stock_code", "retail_price", "net_price", "sale_price",
@@ -272,7 +278,8 @@ def single_product_lookup(spark: SparkSession, folder: str, stock_code: str | No
     wanted = i.intake.select("stock_code")
     if stock_code is not None:
         wanted = wanted.filter(F.col("stock_code") == stock_code)
-    return rep.single_product_lookup(wanted, i.captures, i.details, i.searches, i.components)
+    return rep.single_product_lookup(wanted, i.captures, i.details, i.searches, i.components,
+                                     chosen=i.chosen)
 
 
 # --- history --------------------------------------------------------------------------------
@@ -322,7 +329,7 @@ def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Product pages per run by the attempt that succeeded."""
-    return health.retry_outcomes(cap.chosen_attempts(Inputs(spark, folder).captures))
+    return health.retry_outcomes(Inputs(spark, folder).chosen)
 
 
 def late_captures(spark: SparkSession, folder: str, threshold: timedelta = timedelta(hours=1)) -> DataFrame:
