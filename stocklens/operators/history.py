@@ -110,3 +110,29 @@ def shop_supplier_price_gap(catalog_pages: DataFrame, prices: DataFrame) -> Data
     joined = shop.join(supplier.filter(F.col("sale_price").isNotNull()), "sku")
     return joined.select("code", "shop_price", "sale_price",
                          (F.col("shop_price") - F.col("sale_price").cast("double")).alias("gap"))
+
+
+def brand_stock_summary(catalog_pages: DataFrame, current: DataFrame) -> DataFrame:
+    """Per shop brand, how many of its listed codes the supplier has in stock right now.
+
+    Codes are the string ``sku`` values of items in successful catalog responses, trimmed,
+    non-empty and counted once per brand. ``current`` is the output of
+    :func:`stocklens.operators.stock.current_stock`; a code matches the SKU equal to it with
+    every ``.`` removed. A code is in stock with a positive amount, out of stock with zero,
+    and unknown when the supplier's page was never captured or its amount is unknown.
+    Brands are skewed, so codes are de-duplicated and counted with partial aggregation.
+    Columns: brand_id, n_codes, n_in_stock, n_out_of_stock, n_unknown.
+    """
+    ok = catalog_pages.filter(F.col("status") == 200)
+    items = ok.select("brand_id", F.explode(items_of("body")).alias("item"))
+    codes = items.filter(is_json_string(F.col("item"), "sku")).select(
+        "brand_id", clean_text(text_value(F.col("item"), "sku")).alias("code"))
+    codes = codes.filter(F.col("code") != "").distinct().withColumn("sku", normalize_sku("code"))
+    amounts = current.select("sku", "stock_amount")
+    joined = codes.join(amounts, "sku", "left")
+    amount = F.col("stock_amount")
+    return joined.groupBy("brand_id").agg(
+        F.count(F.lit(1)).alias("n_codes"),
+        F.count_if(amount > 0).alias("n_in_stock"),
+        F.count_if(amount == 0).alias("n_out_of_stock"),
+        F.count_if(amount.isNull()).alias("n_unknown"))

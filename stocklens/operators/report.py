@@ -7,7 +7,7 @@ joined to those by key. There is no per-code loop and no nested request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.functions import clean_text, normalize_sku, parse_price, parse_signed_int, price_text
@@ -157,7 +157,8 @@ def min_order_values(code_sheet: DataFrame, captures: DataFrame, details: DataFr
     """Per run and distinct code with both pages fetched: sale price times minimum quantity.
 
     The product is exact and unrounded, and null when either factor is unknown.
-    Columns: run_id, stock_code, sale_price, min_qty, min_order_value.
+    Columns: run_id, stock_code, sale_price, min_qty, min_order_value, fetched_at (the
+    counting product page's fetch time, which orders a code's runs).
     """
     codes = code_sheet.filter(F.col("stock_code").isNotNull()).select("stock_code").distinct().select(
         "stock_code", normalize_sku("stock_code").alias("sku"))
@@ -171,7 +172,28 @@ def min_order_values(code_sheet: DataFrame, captures: DataFrame, details: DataFr
     rows = rows.join(search, (rows["d_run_id"] == search["s_run_id"]) & (rows["stock_code"] == search["s_key"]))
     rows = rows.join(prices, "d_capture_id", "left").join(qty, "s_capture_id", "left")
     return rows.select(F.col("d_run_id").alias("run_id"), "stock_code", "sale_price", "min_qty",
-                       F.try_multiply(F.col("sale_price"), F.col("min_qty")).alias("min_order_value"))
+                       F.try_multiply(F.col("sale_price"), F.col("min_qty")).alias("min_order_value"),
+                       F.col("d_fetched_at").alias("fetched_at"))
+
+
+def min_order_value_changes(values: DataFrame) -> DataFrame:
+    """Changes of a code's minimum order value between consecutive runs that priced it.
+
+    ``values`` is the output of :func:`min_order_values`; rows with an unknown value are
+    skipped, and a code's runs are ordered by fetch time, then run id. Each change says
+    whether the sale price, the minimum quantity or both moved. The window holds one code's
+    runs, so its size is bounded by the number of runs.
+    Columns: stock_code, run_id, old_value, new_value, price_changed, qty_changed.
+    """
+    priced = values.filter(F.col("min_order_value").isNotNull())
+    w = Window.partitionBy("stock_code").orderBy("fetched_at", "run_id")
+    prev = priced.select("*", F.lag(F.struct("sale_price", "min_qty", "min_order_value")).over(w).alias("p"))
+    changed = prev.filter(F.col("p").isNotNull() & (F.col("p.min_order_value") != F.col("min_order_value")))
+    return changed.select(
+        "stock_code", "run_id", F.col("p.min_order_value").alias("old_value"),
+        F.col("min_order_value").alias("new_value"),
+        (F.col("p.sale_price") != F.col("sale_price")).alias("price_changed"),
+        (F.col("p.min_qty") != F.col("min_qty")).alias("qty_changed"))
 
 
 def product_report(intake: DataFrame, captures: DataFrame, details: DataFrame,

@@ -236,7 +236,15 @@ def unlisted_latest(spark: SparkSession, folder: str) -> DataFrame:
 def min_order_values(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and code, the cost of a minimum order."""
     i = Inputs(spark, folder)
-    return rep.min_order_values(i.code_sheet, i.captures, i.details, i.searches, chosen=i.chosen)
+    values = rep.min_order_values(i.code_sheet, i.captures, i.details, i.searches, chosen=i.chosen)
+    return values.drop("fetched_at")
+
+
+def min_order_value_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of each code's minimum order value between consecutive runs, and their cause."""
+    i = Inputs(spark, folder)
+    return rep.min_order_value_changes(
+        rep.min_order_values(i.code_sheet, i.captures, i.details, i.searches, chosen=i.chosen))
 
 
 def _report(i: Inputs, run_id=None) -> DataFrame:
@@ -304,6 +312,12 @@ def restocks(spark: SparkSession, folder: str) -> DataFrame:
     return history.restocks(stock.resolved_stock(Inputs(spark, folder).details))
 
 
+def brand_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop brand, its listed codes in stock, out of stock or unknown at the supplier now."""
+    i = Inputs(spark, folder)
+    return history.brand_stock_summary(i.catalog_pages, stock.current_stock(i.details, i.components))
+
+
 def price_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Product pages whose prices are out of the usual order."""
     return history.price_order_anomalies(ex.detail_prices(Inputs(spark, folder).details))

@@ -200,3 +200,63 @@ def test_history_jobs_match_loop(spark, data_dir, copy):
     assert {(r.sku, r.run_id): r.stock_amount for r in jobs.restocks(spark, folder).collect()} == backs
     got = {(r.sku, r.run_id): (r.old_sale_price, r.new_sale_price) for r in jobs.price_changes(spark, folder).collect()}
     assert got == changes
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_min_order_value_changes_match_loop(spark, data_dir, copy):
+    folder = os.path.join(data_dir, copy)
+    caps = pd.read_parquet(os.path.join(folder, "captures.parquet")).drop_duplicates("capture_id")
+    caps = caps[caps["attempt"] <= 3]
+    sheet = pd.read_parquet(os.path.join(folder, "code_sheet.parquet"))
+    by_key = defaultdict(list)
+    for rec in caps.to_dict("records"):
+        rec["status"] = None if pd.isna(rec["status"]) else int(rec["status"])
+        by_key[(rec["run_id"], rec["kind"], rec["key"])].append(rec)
+    values = defaultdict(list)
+    for code in sheet["stock_code"].dropna().unique():
+        for run in sorted(caps["run_id"].unique()):
+            d, s = by_key.get((run, "detail", code.replace(".", ""))), by_key.get((run, "search", code))
+            if not d or not s:
+                continue
+            (detail, d_ok), (search, s_ok) = choose(d), choose(s)
+            if not (d_ok and s_ok):
+                continue
+            prices = extract_values(detail["body"] or "", detail_fields())["prices"]
+            sale = price(prices[1]) if len(prices) > 1 else None
+            qty = signed(extract_values(search["body"] or "", search_fields())["min_qty"])
+            if sale is not None and qty is not None:
+                values[code].append((pd.Timestamp(detail["fetched_at"]), run, sale, qty, sale * qty))
+    want = {}
+    for code, seq in values.items():
+        seq.sort(key=lambda t: (t[0], t[1]))
+        for prev, cur in zip(seq, seq[1:]):
+            if prev[4] != cur[4]:
+                want[(code, cur[1])] = (prev[4], cur[4], prev[2] != cur[2], prev[3] != cur[3])
+    got = {(r.stock_code, r.run_id): (r.old_value, r.new_value, r.price_changed, r.qty_changed)
+           for r in jobs.min_order_value_changes(spark, folder).collect()}
+    assert want and got == want
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_brand_stock_summary_matches_loop(spark, data_dir, copy):
+    import json
+    folder = os.path.join(data_dir, copy)
+    amounts = {r.sku: r.stock_amount for r in jobs.current_stock(spark, folder).collect()}
+    pages = pd.read_parquet(os.path.join(folder, "catalog_pages.parquet"))
+    codes = defaultdict(set)
+    for rec in pages[pages["status"] == 200].to_dict("records"):
+        try:
+            items = json.loads(rec["body"])
+        except ValueError:
+            continue
+        for item in items if isinstance(items, list) else []:
+            if isinstance(item, dict) and isinstance(item.get("sku"), str) and trim(item["sku"]):
+                codes[rec["brand_id"]].add(trim(item["sku"]))
+    want = {}
+    for brand, cs in codes.items():
+        found = [amounts.get(c.replace(".", "")) for c in cs]
+        want[brand] = (len(cs), sum(1 for a in found if a is not None and a > 0),
+                       sum(1 for a in found if a == 0), sum(1 for a in found if a is None))
+    got = {r.brand_id: (r.n_codes, r.n_in_stock, r.n_out_of_stock, r.n_unknown)
+           for r in jobs.brand_stock_summary(spark, folder).collect()}
+    assert got == want
