@@ -138,3 +138,17 @@ def fetch_products(codes: DataFrame, transport_factory: Callable[[], Transport],
 
     return codes.repartition(partitions).mapInPandas(run, CAPTURES).select(
         *[F.col(f.name).cast(f.dataType) for f in CAPTURES.fields])
+
+
+def fetch_and_store(codes: DataFrame, transport_factory: Callable[[], Transport], run_id: int,
+                    table: str, **options) -> DataFrame:
+    """Fetch like :func:`fetch_products`, append the rows to the captures table ``table``
+    (partitioned by run) and return this run's stored rows.
+
+    The requests are made once, by the write; everything downstream reads the stored rows,
+    so a second action or a retried downstream task never requests a page again.
+    """
+    fetched = fetch_products(codes, transport_factory, run_id, **options)
+    fetched.write.mode("append").partitionBy("run_id").parquet(table)
+    stored = codes.sparkSession.read.schema(CAPTURES).parquet(table)
+    return stored.filter(F.col("run_id") == run_id)

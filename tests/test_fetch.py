@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from stocklens.schemas import CODE_SHEET
-from stocklens.sources.fetch import Response, fetch_products
+from stocklens.sources.fetch import Response, fetch_and_store, fetch_products
 from tests.builders import GREEN, component_page, detail_page, search_page, stock_row
 
 # Scripted answers per (kind, key): one entry per request in order; an exception string
@@ -59,3 +59,25 @@ def test_fetch_products_follows_attempt_rules(spark):
     ])
     assert len({r.capture_id for r in caps}) == len(caps)
     assert all(r.run_id == 7 and r.ingested_at >= r.fetched_at for r in caps)
+
+
+def test_stored_fetch_requests_each_page_once(spark, tmp_path):
+    log = tmp_path / "requests.log"
+
+    def logging_transport():
+        inner = scripted_transport()
+
+        def transport(kind, url, row):
+            with open(log, "a") as fh:
+                fh.write(url + "\n")
+            return inner(kind, url, row)
+
+        return transport
+
+    codes = spark.createDataFrame([(i, "stock_codes_1.xlsx", i + 1, f"100.00.00{i}") for i in range(1, 6)], CODE_SHEET)
+    table = str(tmp_path / "captures")
+    stored = fetch_and_store(codes, logging_transport, 7, table, partitions=1, sleep=lambda s: None)
+    first, second = stored.count(), stored.filter("kind = 'detail'").count()
+    assert first == 15 and second == 9
+    assert len(log.read_text().splitlines()) == first
+    assert {r.run_id for r in spark.read.parquet(table).select("run_id").distinct().collect()} == {7}
