@@ -260,3 +260,76 @@ def test_brand_stock_summary_matches_loop(spark, data_dir, copy):
     got = {r.brand_id: (r.n_codes, r.n_in_stock, r.n_out_of_stock, r.n_unknown)
            for r in jobs.brand_stock_summary(spark, folder).collect()}
     assert got == want
+
+
+def test_page_jobs_match_loop(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    caps = pd.read_parquet(os.path.join(folder, "captures.parquet")).drop_duplicates("capture_id")
+    caps["status"] = caps["status"].map(lambda s: None if pd.isna(s) else int(s))
+    recs = caps.to_dict("records")
+    details = {r["capture_id"]: (r, extract_values(r["body"] or "", detail_fields()))
+               for r in recs if r["kind"] == "detail" and r["status"] == 200}
+    searches = {r["capture_id"]: (r, extract_values(r["body"] or "", search_fields()))
+                for r in recs if r["kind"] == "search" and r["status"] == 200}
+    components = [r for r in recs if r["kind"] == "component"]
+
+    want_prices = {cid: tuple(price(p["prices"][i]) if len(p["prices"]) > i else None for i in range(3))
+                   + (len(p["prices"]),) for cid, (r, p) in details.items()}
+    got = {r.capture_id: (r.net_price, r.sale_price, r.retail_price, r.n_spans)
+           for r in jobs.detail_prices(spark, folder).collect()}
+    assert got == want_prices
+
+    want_rows = {}
+    for cid, (r, p) in details.items():
+        kept = [x for x in p["stock_rows"] if x["qty"] is not None and x["flag"] is not None]
+        for pos, x in enumerate(kept):
+            want_rows[(cid, pos)] = (trim(x["qty"]), trim(x["flag"]), digits(x["qty"]))
+    got = {(r.capture_id, r.pos): (r.qty_text, r.flag_text, r.qty) for r in jobs.stock_rows(spark, folder).collect()}
+    assert got == want_rows
+
+    want_search = {cid: (trim(p["min_qty"]), signed(p["min_qty"]),
+                         not (p["headline"] is not None and f"{r['key']} için aramanız başarısız oldu." in p["headline"]))
+                   for cid, (r, p) in searches.items()}
+    qty = {r.capture_id: (r.min_qty_text, r.min_qty) for r in jobs.search_min_qty(spark, folder).collect()}
+    exists = {r.capture_id: r.exists for r in jobs.search_existence(spark, folder).collect()}
+    assert {cid: (*qty[cid], exists[cid]) for cid in qty} == want_search and set(exists) == set(qty)
+
+    assert {r.capture_id: r.is_bundle for r in jobs.bundle_flags(spark, folder).collect()} == {
+        cid: bool(p["is_bundle"]) for cid, (r, p) in details.items()}
+    want_edges = {(cid, pos): trim(c["link"]).replace(".", "") for cid, (r, p) in details.items()
+                  for pos, c in enumerate(p["bom_cells"]) if c["link"] is not None}
+    assert {(r.capture_id, r.pos): r.component_sku for r in jobs.bom_edges(spark, folder).collect()} == want_edges
+
+    comp_stock = {r["capture_id"]: component_value(r["status"], extract_values(
+        (r["body"] or "") if r["status"] == 200 else None, component_fields())) for r in components}
+    assert {r.capture_id: r.stock for r in jobs.component_stock(spark, folder).collect()} == comp_stock
+
+    newest_comp = {}
+    for r in components:
+        k = (r["run_id"], r["key"])
+        if k not in newest_comp or (r["fetched_at"], r["capture_id"]) > newest_comp[k][0]:
+            newest_comp[k] = ((r["fetched_at"], r["capture_id"]), comp_stock[r["capture_id"]])
+    want_bundles = {}
+    for cid, (r, p) in details.items():
+        if not p["is_bundle"]:
+            continue
+        values = [newest_comp.get((r["run_id"], sku), (None, None))[1]
+                  for (c, _), sku in want_edges.items() if c == cid]
+        known = [v for v in values if v is not None]
+        want_bundles[cid] = (len(values), len(values) - len(known), min(known) if known else None)
+    got = {r.capture_id: (r.n_components, r.n_unknown, r.stock) for r in jobs.bundle_stock(spark, folder).collect()}
+    assert got == want_bundles
+
+    newest = {}
+    for cid, (r, p) in details.items():
+        if r["key"] not in newest or (r["fetched_at"], cid) > newest[r["key"]][0]:
+            newest[r["key"]] = ((r["fetched_at"], cid), cid, p)
+    want_current = {}
+    for sku, (_, cid, p) in newest.items():
+        if p["is_bundle"]:
+            want_current[sku] = (cid, True, "set urun", want_bundles[cid][2])
+        else:
+            want_current[sku] = (cid, False, *resolve(p))
+    got = {r.sku: (r.capture_id, r.is_bundle, r.stock_status, r.stock_amount)
+           for r in jobs.current_stock(spark, folder).collect()}
+    assert got == want_current
