@@ -61,22 +61,22 @@ def write_checked(checked: DataFrame, table: str, reason_col: str = "reason",
                   batch_id: str | None = None) -> str:
     """Append ``checked`` to the table at ``table``, split into clean and quarantined rows.
 
-    Rows whose ``reason_col`` is null go to partition ``verdict=clean``, the others to
-    ``verdict=quarantine``, below ``batch=<batch_id>``; one pass writes both, each task
-    writing at most one file per verdict, and earlier batches are never touched. Returns the
+    Rows whose ``reason_col`` is null go to partition ``quality=clean``, the others to
+    ``quality=quarantine``, below ``batch=<batch_id>``; one pass writes both, each task
+    writing at most one file per partition, and earlier batches are never touched. Returns the
     batch id.
     """
     batch = batch_id or new_batch_id()
-    verdict = F.when(F.col(reason_col).isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    (checked.withColumn("batch", F.lit(batch)).withColumn("verdict", verdict)
-     .write.mode("append").partitionBy("batch", "verdict").parquet(table))
+    quality = F.when(F.col(reason_col).isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    (checked.withColumn("batch", F.lit(batch)).withColumn("quality", quality)
+     .write.mode("append").partitionBy("batch", "quality").parquet(table))
     return batch
 
 
 def read_checked(spark: SparkSession, table: str, schema: T.StructType, batch_id: str,
-                 verdict: str = QUARANTINE) -> DataFrame:
-    """The rows of one batch and verdict of a checked table (partitions pruned at the scan)."""
+                 quality: str = QUARANTINE) -> DataFrame:
+    """The rows of one batch and quality of a checked table (partitions pruned at the scan)."""
     full = T.StructType([*schema.fields, T.StructField("batch", T.StringType()),
-                         T.StructField("verdict", T.StringType())])
+                         T.StructField("quality", T.StringType())])
     rows = spark.read.schema(full).parquet(table)
-    return rows.filter((F.col("batch") == batch_id) & (F.col("verdict") == verdict)).drop("batch", "verdict")
+    return rows.filter((F.col("batch") == batch_id) & (F.col("quality") == quality)).drop("batch", "quality")

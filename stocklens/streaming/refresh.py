@@ -5,7 +5,7 @@ metadata and the extracted fields of product, search and component pages), writt
 batch's own folder and partitioned by run. The report is then rebuilt for the runs that the
 batch touched, from the store, and those run partitions of the report table are replaced.
 A component page that arrives late therefore updates its bundles, and a late or repeated
-capture is judged by the same rules as in the batch report: copies collapse by capture_id
+capture is treated by the same rules as in the batch report: copies collapse by capture_id
 and attempts are chosen by attempt number and fetch time, not arrival. Replaying a batch
 rewrites the same folders, so a stop and restart gives the same report.
 """

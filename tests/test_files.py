@@ -103,17 +103,17 @@ def test_checked_tables_split_clean_and_quarantine(spark, data_dir, tmp_path):
     rejected = sorted(tuple(r) for r in codes.code_format_audit(read_table(spark, folder, "code_sheet")).collect())
     assert sorted(tuple(r) for r in first.collect()) == rejected
     assert sorted(tuple(r) for r in second.collect()) == rejected
-    # Two calls are two batches; each holds every sheet row exactly once, split by verdict.
+    # Two calls are two batches; each holds every sheet row exactly once, split by quality.
     table = spark.read.parquet(os.path.join(out, "code_sheet_checked"))
     per_batch = table.groupBy("batch").agg(F.count(F.lit(1)).alias("n"),
                                            F.count_distinct("row_id").alias("ids")).collect()
     n_rows = read_table(spark, folder, "code_sheet").count()
     assert len(per_batch) == 2 and all(r.n == r.ids == n_rows for r in per_batch)
-    assert table.filter("verdict = 'clean'").filter(F.col("reason").isNotNull()).isEmpty()
+    assert table.filter("quality = 'clean'").filter(F.col("reason").isNotNull()).isEmpty()
 
     quarantined = jobs.capture_validation(spark, folder, out)
     captures = spark.read.parquet(os.path.join(out, "captures_checked"))
-    clean = captures.filter("verdict = 'clean'")
+    clean = captures.filter("quality = 'clean'")
     n_distinct = read_table(spark, folder, "captures").select("capture_id").distinct().count()
     assert clean.count() + quarantined.count() == n_distinct
     assert clean.select("capture_id").distinct().count() == clean.count()
