@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.functions import normalize_sku
@@ -173,3 +173,28 @@ def stock_status_vocabulary(resolved: DataFrame) -> DataFrame:
     """
     return resolved.groupBy("stock_status").agg(
         F.count(F.lit(1)).alias("n_captures"), F.count_distinct("sku").alias("n_skus"))
+
+
+def search_failure_streaks(code_sheet: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Input codes whose search page failed in each of their most recent runs.
+
+    ``chosen`` is the output of :func:`stocklens.operators.captures.chosen_attempts` with fetch
+    times. A code's runs are those with a chosen search attempt for it, ordered by that
+    attempt's fetch time, then run id; its streak is the number of runs after its last
+    successful search (all of them if it never succeeded). Codes with a streak of at least
+    one give a row. The window holds one code's runs, so it is bounded by the run count.
+    Columns: stock_code, n_failed_runs, last_failed_run, last_ok_run.
+    """
+    codes = code_sheet.filter(F.col("stock_code").isNotNull()).select("stock_code").distinct()
+    searched = chosen.filter(F.col("kind") == "search").select(
+        F.col("key").alias("stock_code"), "run_id", "fetched_at", "ok")
+    rows = codes.join(searched, "stock_code")
+    order = F.struct("fetched_at", "run_id")
+    last_ok = F.max(F.when(F.col("ok"), order)).over(Window.partitionBy("stock_code"))
+    marked = rows.select("*", last_ok.alias("last_ok"))
+    after = marked.filter(~F.col("ok") & (F.col("last_ok").isNull() | (order > F.col("last_ok"))))
+    streaks = after.groupBy("stock_code").agg(
+        F.count(F.lit(1)).alias("n_failed_runs"),
+        F.max(order).getField("run_id").alias("last_failed_run"),
+        F.first("last_ok").getField("run_id").alias("last_ok_run"))
+    return streaks.select("stock_code", "n_failed_runs", "last_failed_run", "last_ok_run")

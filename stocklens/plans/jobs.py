@@ -346,6 +346,12 @@ def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return health.retry_outcomes(Inputs(spark, folder).chosen)
 
 
+def search_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Input codes whose search failed in every one of their most recent runs."""
+    i = Inputs(spark, folder)
+    return health.search_failure_streaks(i.code_sheet, i.chosen)
+
+
 def late_captures(spark: SparkSession, folder: str, threshold: timedelta = timedelta(hours=1)) -> DataFrame:
     """Captures that arrived more than ``threshold`` after they were fetched."""
     return health.late_captures(Inputs(spark, folder).captures, threshold)

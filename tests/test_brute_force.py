@@ -333,3 +333,30 @@ def test_page_jobs_match_loop(spark, data_dir):
     got = {r.sku: (r.capture_id, r.is_bundle, r.stock_status, r.stock_amount)
            for r in jobs.current_stock(spark, folder).collect()}
     assert got == want_current
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_search_failure_streaks_match_loop(spark, data_dir, copy):
+    folder = os.path.join(data_dir, copy)
+    caps = pd.read_parquet(os.path.join(folder, "captures.parquet")).drop_duplicates("capture_id")
+    caps = caps[(caps["attempt"] <= 3) & (caps["kind"] == "search")]
+    codes = set(pd.read_parquet(os.path.join(folder, "code_sheet.parquet"))["stock_code"].dropna())
+    by_key = defaultdict(list)
+    for rec in caps.to_dict("records"):
+        rec["status"] = None if pd.isna(rec["status"]) else int(rec["status"])
+        by_key[(rec["key"], rec["run_id"])].append(rec)
+    runs = defaultdict(list)
+    for (code, run), attempts in by_key.items():
+        if code in codes:
+            chosen, ok = choose(attempts)
+            runs[code].append((pd.Timestamp(chosen["fetched_at"]), run, ok))
+    want = {}
+    for code, seq in runs.items():
+        seq.sort(key=lambda t: (t[0], t[1]))
+        oks = [i for i, t in enumerate(seq) if t[2]]
+        tail = seq[oks[-1] + 1:] if oks else seq
+        if tail:
+            want[code] = (len(tail), tail[-1][1], seq[oks[-1]][1] if oks else None)
+    got = {r.stock_code: (r.n_failed_runs, r.last_failed_run, r.last_ok_run)
+           for r in jobs.search_failure_streaks(spark, folder).collect()}
+    assert want and got == want
