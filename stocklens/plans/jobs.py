@@ -25,8 +25,7 @@ from stocklens.operators import stock
 from stocklens.operators.html import Field, extract_fields
 from stocklens.plans.inputs import Inputs
 from stocklens.session import state_path
-from stocklens.schemas import CHECKED_CAPTURES, CHECKED_CODES
-from stocklens.sources.sinks import QUARANTINE, export_report, read_checked, write_checked, write_code_sheet
+from stocklens.sources.sinks import export_report, write_checked, write_code_sheet
 from stocklens.sources.workbook import read_code_workbooks
 from stocklens.streaming.hourly import read_hourly_table, refresh_hourly_health
 from stocklens.streaming.latest import read_latest_table, refresh_latest_captures
@@ -193,12 +192,12 @@ def code_format_audit(spark: SparkSession, folder: str, out_dir: str | None = No
     Every sheet row is written once to the checked table ``<out_dir>/code_sheet_checked``
     (by default below the session's checkpoint folder): well-formed rows to its clean
     partition, rejected rows with their reason to its quarantine partition, one batch per
-    call. The rejected rows of this batch are returned.
+    call. The rejected rows are returned, by the same rules.
     """
-    checked = codes.checked_codes(Inputs(spark, folder).code_sheet)
+    sheet = Inputs(spark, folder).code_sheet
     table = os.path.join(_out_dir(spark, "quality", folder, out_dir), "code_sheet_checked")
-    batch = write_checked(checked, table)
-    return read_checked(spark, table, CHECKED_CODES, batch, QUARANTINE)
+    write_checked(codes.checked_codes(sheet), table)
+    return codes.code_format_audit(sheet)
 
 
 def sheet_catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,13 +384,13 @@ def capture_validation(spark: SparkSession, folder: str, out_dir: str | None = N
     ``<out_dir>/captures_checked`` (by default below the session's checkpoint folder): valid
     captures to its clean partition, which later jobs can read instead of the raw table, and
     the others with their reason to its quarantine partition, one batch per call. The
-    quarantined rows of this batch are returned as (capture_id, run_id, reason).
+    quarantined captures are returned as (capture_id, run_id, reason), by the same rules
+    evaluated on the small columns only, so the bodies are read once, by the write.
     """
-    checked = health.capture_problems(Inputs(spark, folder).captures)
+    captures = Inputs(spark, folder).captures
     table = os.path.join(_out_dir(spark, "quality", folder, out_dir), "captures_checked")
-    batch = write_checked(checked, table)
-    quarantined = read_checked(spark, table, CHECKED_CAPTURES, batch, QUARANTINE)
-    return quarantined.select("capture_id", "run_id", "reason")
+    write_checked(health.capture_problems(captures), table)
+    return health.capture_validation(captures)
 
 
 def component_fetch_waste(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,3 @@ TABLES = {
     "recipients": RECIPIENTS,
 }
 
-# Checked tables: the input row plus the first rule it breaks (null when it breaks none).
-CHECKED_CAPTURES = T.StructType([*CAPTURES.fields, T.StructField("reason", T.StringType())])
-CHECKED_CODES = T.StructType([*CODE_SHEET.fields, T.StructField("reason", T.StringType())])

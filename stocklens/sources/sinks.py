@@ -71,12 +71,3 @@ def write_checked(checked: DataFrame, table: str, reason_col: str = "reason",
     (checked.withColumn("batch", F.lit(batch)).withColumn("quality", quality)
      .write.mode("append").partitionBy("batch", "quality").parquet(table))
     return batch
-
-
-def read_checked(spark: SparkSession, table: str, schema: T.StructType, batch_id: str,
-                 quality: str = QUARANTINE) -> DataFrame:
-    """The rows of one batch and quality of a checked table (partitions pruned at the scan)."""
-    full = T.StructType([*schema.fields, T.StructField("batch", T.StringType()),
-                         T.StructField("quality", T.StringType())])
-    rows = spark.read.schema(full).parquet(table)
-    return rows.filter((F.col("batch") == batch_id) & (F.col("quality") == quality)).drop("batch", "quality")
