@@ -40,6 +40,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
+# Version of the streaming jobs' state and table layout. A change of layout takes a new
+# version, so a job never resumes from state written in another layout.
+STATE_LAYOUT = "s2"
+
+
 def job_dirs(spark: SparkSession, job: str, state_dir: str | None, source: str = "") -> tuple[str, str]:
     """The (checkpoint, table) folders of a streaming job.
 
@@ -47,7 +52,7 @@ def job_dirs(spark: SparkSession, job: str, state_dir: str | None, source: str =
     folder named for the job and its source, so two sources never share a checkpoint.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    root = state_dir or state_path(spark, "streams", f"{job}-{tag}")
+    root = state_dir or state_path(spark, "streams", f"{job}-{STATE_LAYOUT}-{tag}")
     return os.path.join(root, "checkpoint"), os.path.join(root, "table")
 
 
