@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stocklens.schemas import TABLES
 
@@ -16,11 +15,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a stored table and project it onto its declared schema.
+    """Read a stored table with its declared schema.
 
-    The projection is lazy, so Catalyst still prunes columns and pushes filters into the
-    Parquet scan.
+    Giving the schema spares Spark from inferring it (reading file footers on the driver for
+    every job); columns the table does not declare are not read. Catalyst still prunes
+    columns and pushes filters into the Parquet scan.
     """
-    schema = TABLES[name]
-    df = spark.read.parquet(table_path(folder, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
