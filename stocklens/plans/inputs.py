@@ -71,6 +71,11 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def files_of(self, df: DataFrame) -> str:
+        """A fingerprint of the files a table is read from, so that shared tables derived from
+        it are rebuilt when files are added or replaced under other names."""
+        return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode("utf-8")).hexdigest()
+
     @cached_property
     def captures(self) -> DataFrame:
         return self.table("captures")
@@ -94,7 +99,7 @@ class Inputs:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every capture with its page fields: all page kinds parsed in one pass, copies removed."""
-        return shared_parquet(self.spark, (self.folder, "parsed", self.profile),
+        return shared_parquet(self.spark, (self.folder, self.files_of(self.captures), "parsed", self.profile),
                               lambda: parsed_captures(self.captures, self.profile), partition_by=("kind",))
 
     @cached_property
@@ -119,14 +124,15 @@ class Inputs:
         Reports, listings and lookups all start from it, so its two aggregations run once
         per application instead of once per job.
         """
-        return shared_parquet(self.spark, (self.folder, "chosen", 3),
+        return shared_parquet(self.spark, (self.folder, self.files_of(self.captures), "chosen", 3),
                               lambda: chosen_attempts(self.captures, 3, with_fetched_at=True),
                               partition_by=("kind",))
 
     @cached_property
     def intake(self) -> DataFrame:
         """The ordered input codes, numbered once."""
-        return shared_table(self.spark, (self.folder, "intake"), lambda: code_sheet_intake(self.code_sheet))
+        return shared_table(self.spark, (self.folder, self.files_of(self.code_sheet), "intake"),
+                            lambda: code_sheet_intake(self.code_sheet))
 
     def latest_run_id(self):
         """The run that made the newest capture, as a scalar subquery column."""

@@ -43,3 +43,22 @@ def test_detail_jobs_scan_only_detail_pages_and_needed_fields(spark, data_dir):
     assert "kind#" in plan and "= detail" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
     assert scan and all("stock_rows" not in line and "bom_cells" not in line for line in scan)
+
+
+def test_shared_tables_follow_new_capture_files(spark, data_dir, tmp_path):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    source = os.path.join(data_dir, "sf0.001")
+    folder = tmp_path / "tables"
+    (folder / "captures.parquet").mkdir(parents=True)
+    for name in ("code_sheet", "catalog_pages", "report_runs", "recipients"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), folder / f"{name}.parquet")
+    rows = pq.read_table(os.path.join(source, "captures.parquet"))
+    half = rows.num_rows // 2
+    pq.write_table(rows.slice(0, half), folder / "captures.parquet" / "part-0.parquet")
+    first = jobs.detail_prices(spark, str(folder)).count()
+    pq.write_table(rows.slice(half), folder / "captures.parquet" / "part-1.parquet")
+    second = jobs.detail_prices(spark, str(folder)).count()
+    assert 0 < first < second == jobs.detail_prices(spark, source).count()
