@@ -67,6 +67,15 @@ def detail_facts(details: DataFrame, components: DataFrame,
          .alias("stock_amount"))
 
 
+def _facts(facts: DataFrame | None, details: DataFrame, components: DataFrame,
+           profile: SiteProfile, buckets: int) -> DataFrame:
+    """Detail facts keyed by ``detail_capture_id``: the given ones, else computed."""
+    if facts is None:
+        return detail_facts(details, components, profile, buckets, id_name="detail_capture_id")
+    return facts.select(F.col("capture_id").alias("detail_capture_id"),
+                        *[c for c in facts.columns if c != "capture_id"])
+
+
 def search_facts(searches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                  id_name: str = "capture_id") -> DataFrame:
     """Per search capture: minimum quantity text and value, and whether the code exists.
@@ -199,7 +208,8 @@ def min_order_value_changes(values: DataFrame) -> DataFrame:
 def product_report(intake: DataFrame, captures: DataFrame, details: DataFrame,
                    searches: DataFrame, components: DataFrame, run_id: int | None = None,
                    profile: SiteProfile = DEFAULT_PROFILE, max_attempts: int = 3,
-                   buckets: int = 8, chosen: DataFrame | None = None) -> DataFrame:
+                   buckets: int = 8, chosen: DataFrame | None = None,
+                   facts: DataFrame | None = None) -> DataFrame:
     """The typed product report: one row per input code of a run, with its outcome.
 
     Outcomes, in order of precedence: ``fetch_failed`` (no product page within the attempt
@@ -212,9 +222,11 @@ def product_report(intake: DataFrame, captures: DataFrame, details: DataFrame,
     Columns: run_id, input_pos, stock_code, retail_price, net_price, sale_price, stock_status,
     stock_amount, min_qty, min_order_value, outcome, is_bundle, unknown_components,
     detail_capture_id, search_capture_id, plus the text forms used by the compatible report.
+    ``chosen`` and ``facts`` (the output of :func:`detail_facts`) may be passed when the
+    caller already holds them.
     """
     pages = code_pages(intake, captures, run_id, max_attempts, chosen)
-    dfacts = detail_facts(details, components, profile, buckets, id_name="detail_capture_id")
+    dfacts = _facts(facts, details, components, profile, buckets)
     sfacts = search_facts(searches, profile, id_name="search_capture_id")
     rows = pages.join(dfacts, "detail_capture_id", "left").join(sfacts, "search_capture_id", "left")
     outcome = (F.when(F.col("detail_ok").isNull(), F.lit(NOT_FETCHED))
@@ -283,7 +295,8 @@ def outcome_counts(report: DataFrame) -> DataFrame:
 def single_product_lookup(codes: DataFrame, captures: DataFrame, details: DataFrame,
                           searches: DataFrame, components: DataFrame,
                           profile: SiteProfile = DEFAULT_PROFILE, max_attempts: int = 3,
-                          buckets: int = 8, chosen: DataFrame | None = None) -> DataFrame:
+                          buckets: int = 8, chosen: DataFrame | None = None,
+                          facts: DataFrame | None = None) -> DataFrame:
     """Look codes up at the newest run that requested them, showing the raw fetch outcome.
 
     ``codes`` has a column ``stock_code``; a one-row frame looks up one code. Unlike the
@@ -304,7 +317,7 @@ def single_product_lookup(codes: DataFrame, captures: DataFrame, details: DataFr
         F.col("key").alias("stock_code"), "run_id", F.col("capture_id").alias("search_capture_id"),
         F.col("status").alias("search_status"), F.col("ok").alias("search_ok"))
     rows = newest.join(search, ["stock_code", "run_id"], "left")
-    dfacts = detail_facts(details, components, profile, buckets, id_name="detail_capture_id")
+    dfacts = _facts(facts, details, components, profile, buckets)
     sfacts = search_facts(searches, profile, id_name="search_capture_id")
     rows = rows.join(dfacts, "detail_capture_id", "left").join(sfacts, "search_capture_id", "left")
     outcome = (F.when(~F.col("detail_ok"), F.lit("fetch_failed"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stocklens.operators.captures import chosen_attempts
 from stocklens.operators.codes import code_sheet_intake
 from stocklens.operators.pages import pages_of_kind, parsed_captures
+from stocklens.operators.report import detail_facts
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
 from stocklens.session import ensure_checkpoint_dir, state_path
 from stocklens.sources.tables import read_table
@@ -128,6 +129,17 @@ class Inputs:
                               lambda: chosen_attempts(self.captures, 3, with_fetched_at=True),
                               partition_by=("kind",))
 
+    @cached_property
+    def detail_facts(self) -> DataFrame:
+        """Per successful product page: price texts and values, bundle flag and resolved stock
+        (bundles from their components), written once.
+
+        The bundle-component lookup behind it is the widest join of the reports; sharing its
+        result runs it once per application instead of once per report job.
+        """
+        return shared_parquet(self.spark, (self.folder, self.files_of(self.captures), "detail_facts", self.profile),
+                              lambda: detail_facts(self.details, self.components, self.profile))
+
     @cached_property
     def intake(self) -> DataFrame:
         """The ordered input codes, numbered once."""

@@ -248,7 +248,7 @@ def min_order_value_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def _report(i: Inputs, run_id=None) -> DataFrame:
     return rep.product_report(i.intake, i.captures, i.details, i.searches, i.components, run_id,
-                              chosen=i.chosen)
+                              chosen=i.chosen, facts=i.detail_facts)
 
 
 REPORT_COLUMNS = ["run_id", "input_pos", "stock_code", "retail_price", "net_price", "sale_price",
@@ -286,7 +286,7 @@ def single_product_lookup(spark: SparkSession, folder: str, stock_code: str | No
     if stock_code is not None:
         wanted = wanted.filter(F.col("stock_code") == stock_code)
     return rep.single_product_lookup(wanted, i.captures, i.details, i.searches, i.components,
-                                     chosen=i.chosen)
+                                     chosen=i.chosen, facts=i.detail_facts)
 
 
 # --- history --------------------------------------------------------------------------------
