@@ -129,3 +129,17 @@ def current_stock(details: DataFrame, components: DataFrame,
         "sku", "capture_id", "fetched_at", "is_bundle",
         F.when(F.col("is_bundle"), F.col("b_status")).otherwise(F.col("stock_status")).alias("stock_status"),
         F.when(F.col("is_bundle"), F.col("b_stock")).otherwise(F.col("stock_amount")).alias("stock_amount"))
+
+
+def current_stock_from_facts(details: DataFrame, facts: DataFrame) -> DataFrame:
+    """:func:`current_stock` from per-page facts already resolved (bundles included).
+
+    ``facts`` holds one row per product capture with is_bundle, stock_status and
+    stock_amount, as :func:`stocklens.operators.report.detail_facts` gives them; only the
+    newest capture per SKU is then chosen and joined to its facts.
+    Columns: sku, capture_id, fetched_at, is_bundle, stock_status, stock_amount.
+    """
+    pages = details.select("capture_id", F.col("key").alias("sku"), "fetched_at")
+    newest = newest_per(pages, ["sku"], ["fetched_at", "capture_id"], [])
+    joined = newest.join(facts.select("capture_id", "is_bundle", "stock_status", "stock_amount"), "capture_id")
+    return joined.select("sku", "capture_id", "fetched_at", "is_bundle", "stock_status", "stock_amount")

@@ -140,7 +140,7 @@ def bundle_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
 def current_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Each SKU's stock from its newest successful product page."""
     i = Inputs(spark, folder)
-    return stock.current_stock(i.details, i.components)
+    return stock.current_stock_from_facts(i.details, i.detail_facts)
 
 
 def component_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +314,7 @@ def restocks(spark: SparkSession, folder: str) -> DataFrame:
 def brand_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop brand, its listed codes in stock, out of stock or unknown at the supplier now."""
     i = Inputs(spark, folder)
-    return history.brand_stock_summary(i.catalog_pages, stock.current_stock(i.details, i.components))
+    return history.brand_stock_summary(i.catalog_pages, stock.current_stock_from_facts(i.details, i.detail_facts))
 
 
 def price_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -207,3 +207,18 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     assert sorted(map(tuple, cap.chosen_attempts(caps).collect())) == base
     resolved = sorted(map(tuple, stock.resolved_stock(parsed_pages(caps, "detail")).collect()))
     assert len(resolved) == 59
+
+
+def test_current_stock_from_facts_equals_direct_form(spark):
+    from stocklens.operators.report import detail_facts
+    rows = [capture(1, "detail", "b1", detail_page(components=["200.00.001", "200.00.002"]), fetched=1),
+            capture(2, "detail", "b1", detail_page(components=["200.00.001"]), fetched=5),
+            capture(3, "detail", "s1", detail_page(rows=[stock_row(4, M, GREEN)]), fetched=2),
+            capture(4, "detail", "s1", detail_page(rows=[stock_row(0, "Tükendi")]), fetched=2),
+            capture(5, "component", "20000001", component_page([stock_row(7, M, GREEN)]), fetched=3),
+            capture(6, "component", "20000002", None, status=None, fetched=3)]
+    caps = captures_df(spark, rows)
+    details, comps = parsed_pages(caps, "detail"), parsed_pages(caps, "component", successful_only=False)
+    direct = sorted(map(tuple, stock.current_stock(details, comps).collect()))
+    shared = sorted(map(tuple, stock.current_stock_from_facts(details, detail_facts(details, comps)).collect()))
+    assert direct == shared and len(direct) == 2
