@@ -35,14 +35,17 @@ def export_report(compat: DataFrame, runs: DataFrame, folder: str) -> str:
     """Write each run's compatible report as a dated file set; returns the Parquet folder.
 
     Parquet under ``<folder>/parquet/run_date=<date>`` is replaced per date only (dynamic
-    partition overwrite), and a workbook ``YYYY_MM_DD supplier stock report.xlsx`` per date is
-    written to ``<folder>/workbooks``, replacing the earlier workbook of that date.
+    partition overwrite); every task writes its own file per date, so a large date is spread
+    over many writers. The workbooks ``YYYY_MM_DD supplier stock report.xlsx`` in
+    ``<folder>/workbooks`` are then made from the stored Parquet (the report is computed
+    once), replacing the earlier workbook of each date.
     """
     dated = compat.join(runs.select("run_id", "run_date"), "run_id")
     parquet = os.path.join(folder, "parquet")
-    (dated.repartition("run_date").sortWithinPartitions("run_id", "input_pos")
+    (dated.sortWithinPartitions("run_date", "run_id", "input_pos")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(parquet))
-    stamped = dated.withColumn("_file", F.concat(F.date_format("run_date", "yyyy_MM_dd"), F.lit(REPORT_NAME_SUFFIX)))
+    stored = compat.sparkSession.read.parquet(parquet).join(runs.select("run_date").distinct(), "run_date")
+    stamped = stored.withColumn("_file", F.concat(F.date_format("run_date", "yyyy_MM_dd"), F.lit(REPORT_NAME_SUFFIX)))
     write_workbooks(stamped, os.path.join(folder, "workbooks"), "_file", ["run_id", "input_pos"],
                     list(COMPAT_COLUMNS))
     return parquet
