@@ -14,6 +14,7 @@ over the same folder share these tables.
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Callable
 from functools import cached_property
 
@@ -29,6 +30,8 @@ from stocklens.session import ensure_checkpoint_dir, state_path
 from stocklens.sources.tables import read_table
 
 _SHARED: dict[tuple, DataFrame] = {}
+# Jobs of one application may be started from several threads; a shared table is built once.
+_SHARED_LOCK = threading.RLock()
 
 
 def shared_table(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
@@ -38,10 +41,11 @@ def shared_table(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]
     later jobs read them instead of recomputing them, and their plans start from a plain scan.
     """
     full = (spark.sparkContext.applicationId, *key)
-    if full not in _SHARED:
-        ensure_checkpoint_dir(spark)
-        _SHARED[full] = build().checkpoint(eager=True)
-    return _SHARED[full]
+    with _SHARED_LOCK:
+        if full not in _SHARED:
+            ensure_checkpoint_dir(spark)
+            _SHARED[full] = build().checkpoint(eager=True)
+        return _SHARED[full]
 
 
 def shared_parquet(spark: SparkSession, key: tuple, build: Callable[[], DataFrame],
@@ -54,13 +58,14 @@ def shared_parquet(spark: SparkSession, key: tuple, build: Callable[[], DataFram
     """
     app = spark.sparkContext.applicationId
     full = (app, *key)
-    if full not in _SHARED:
-        tag = hashlib.sha1(repr(key).encode("utf-8")).hexdigest()[:16]
-        path = state_path(spark, "shared", app, tag)
-        table = build()
-        table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        _SHARED[full] = spark.read.schema(table.schema).parquet(path)
-    return _SHARED[full]
+    with _SHARED_LOCK:
+        if full not in _SHARED:
+            tag = hashlib.sha1(repr(key).encode("utf-8")).hexdigest()[:16]
+            path = state_path(spark, "shared", app, tag)
+            table = build()
+            table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            _SHARED[full] = spark.read.schema(table.schema).parquet(path)
+        return _SHARED[full]
 
 
 class Inputs:
