@@ -26,12 +26,16 @@ from stocklens.session import ensure_checkpoint_dir
 from stocklens.streaming.source import job_dirs, run_available
 
 
-def _read_store(spark: SparkSession, store: str, schema: T.StructType, runs: list) -> DataFrame:
-    """The stored facts of some runs; the schema is given, so a store of empty batches reads fine."""
+def _read_store(spark: SparkSession, store: str, schema: T.StructType, runs: DataFrame) -> DataFrame:
+    """The stored facts of the runs in ``runs`` (column run_id).
+
+    The semi-join on the partition column lets Spark prune the other runs' folders; the
+    schema is given, so a store of empty batches reads fine.
+    """
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
     rows = spark.read.schema(full).option("basePath", store).parquet(os.path.join(store, "batch_id=*"))
     # A capture delivered twice can land in two batches; its copies are identical.
-    return rows.filter(F.col("run_id").isin(runs)).drop("batch_id").dropDuplicates(["capture_id"])
+    return rows.join(runs, "run_id", "left_semi").drop("batch_id").dropDuplicates(["capture_id"])
 
 
 def report_refresher(spark: SparkSession, intake: DataFrame, store: str, report_table: str,
@@ -39,20 +43,19 @@ def report_refresher(spark: SparkSession, intake: DataFrame, store: str, report_
     """The ``foreachBatch`` function: store the batch's facts, then rebuild the touched runs.
 
     The batch is read once: one pass parses every page kind and writes the facts, partitioned
-    by run, to the batch's own folder. The touched runs are listed from those partition
-    folders, so no page body is held or read twice.
+    by run, to the batch's own folder. The touched runs are read back from those partition
+    folders, so no page body is held or read twice, and nothing passes through the driver.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         facts = parsed_captures(batch, profile)
         folder = os.path.join(store, f"batch_id={batch_id}")
         facts.write.mode("overwrite").partitionBy("run_id").parquet(folder)
-        # The runs a batch touches: a handful of partition values, not data.
-        written = spark.read.schema(facts.schema).parquet(folder)
-        runs = [r.run_id for r in written.select("run_id").distinct().collect()]
-        if not runs:
+        # The runs the batch touched, read back from its own partition folders.
+        touched = spark.read.schema(facts.schema).parquet(folder).select("run_id").distinct()
+        if touched.isEmpty():
             return
-        stored = _read_store(spark, store, facts.schema, runs)
+        stored = _read_store(spark, store, facts.schema, touched)
         report = product_report(intake, stored, pages_of_kind(stored, "detail"), pages_of_kind(stored, "search"),
                                 pages_of_kind(stored, "component", successful_only=False), profile=profile)
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
