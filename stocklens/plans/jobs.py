@@ -25,7 +25,7 @@ from stocklens.operators import stock
 from stocklens.operators.html import Field, extract_fields
 from stocklens.plans.inputs import Inputs
 from stocklens.session import state_path
-from stocklens.sources.sinks import export_report, write_checked, write_code_sheet
+from stocklens.sources.sinks import export_report, read_report_export, write_checked, write_code_sheet
 from stocklens.sources.workbook import read_code_workbooks
 from stocklens.streaming.hourly import read_hourly_table, refresh_hourly_health
 from stocklens.streaming.latest import read_latest_table, refresh_latest_captures
@@ -493,24 +493,26 @@ def _out_dir(spark: SparkSession, job: str, folder: str, out_dir: str | None) ->
 
 
 def report_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write every run's compatible report as a dated file set and return what was written.
+    """Write every run's compatible report as a dated file set and return the current export.
 
-    Files go to ``out_dir`` (by default below the session's checkpoint folder); a date that is
-    exported again replaces only its own files.
+    Files go to ``out_dir`` (by default below the session's checkpoint folder) as a new
+    export; the result takes each date from its newest export, so exporting a date again
+    replaces that date only, and nothing earlier is deleted.
     """
     i = Inputs(spark, folder)
-    parquet = export_report(rep.product_report_compat(_report(i)), i.report_runs,
-                            _out_dir(spark, "report_export", folder, out_dir))
-    return spark.read.parquet(parquet)
+    out = _out_dir(spark, "report_export", folder, out_dir)
+    export_report(rep.product_report_compat(_report(i)), i.report_runs, out)
+    return read_report_export(spark, out)
 
 
 def catalog_export_sheet(spark: SparkSession, folder: str, out_dir: str | None = None,
                          brand_id: int | None = None) -> DataFrame:
-    """Export one brand's SKUs as the code workbook ``stock_codes_<brand>.xlsx`` in ``out_dir``.
+    """Export one brand's SKUs as the code workbook ``stock_codes_<brand>.xlsx``.
 
-    The sheet has one ``stockCode`` column in page order. Nothing is written when the catalog
-    lists no SKU, so the previous sheet stays. ``out_dir`` defaults to a folder below the
-    session's checkpoint folder. Returns the exported rows (page, position, sku).
+    The sheet has one ``stockCode`` column in page order and goes to a new export folder
+    below ``out_dir`` (by default below the session's checkpoint folder); the newest export
+    holding it is the current sheet. Nothing is written when the catalog lists no SKU, so
+    the previous sheet stays current. Returns the exported rows (page, position, sku).
     """
     pages = Inputs(spark, folder).catalog_pages
     if brand_id is None:

@@ -17,37 +17,62 @@ CODE_HEADER = "stockCode"
 REPORT_NAME_SUFFIX = " supplier stock report"
 
 
-def write_code_sheet(exported: DataFrame, folder: str, name: str) -> bool:
-    """Write exported SKUs (columns page, position, sku) as a one-column workbook ``name``.
-
-    The sheet has the single header ``stockCode`` and keeps page order. When there is no SKU
-    nothing is written, so the sheet of an earlier export survives. Returns whether it wrote.
+def write_code_sheet(exported: DataFrame, folder: str, name: str) -> str | None:
+    """Write exported SKUs (columns page, position, sku) as the one-column workbook ``name``.
+
+    The sheet has the single header ``stockCode`` and keeps page order. Each export writes a
+    new folder ``<folder>/<export id>`` (ids sort by time) and never touches earlier ones;
+    the newest folder holding a sheet of that name is the current sheet, see
+    :func:`current_file`. When there is no SKU nothing is written, so the earlier sheet stays
+    current. Returns the new folder, or None when nothing was written.
     """
     if exported.isEmpty():
-        return False
+        return None
+    target = os.path.join(folder, new_batch_id())
     rows = exported.select(F.lit(name).alias("_file"), "page", "position", F.col("sku").alias(CODE_HEADER))
-    write_workbooks(rows, folder, "_file", ["page", "position"], [CODE_HEADER])
-    return True
+    write_workbooks(rows, target, "_file", ["page", "position"], [CODE_HEADER])
+    return target
 
 
-def export_report(compat: DataFrame, runs: DataFrame, folder: str) -> str:
-    """Write each run's compatible report as a dated file set; returns the Parquet folder.
+def current_file(folder: str, file_name: str) -> str | None:
+    """The current copy of a workbook written by an export into ``folder``: the one in the
+    newest export folder that holds ``file_name``, or None."""
+    if not os.path.isdir(folder):
+        return None
+    for export in sorted(os.listdir(folder), reverse=True):
+        candidate = os.path.join(folder, export, file_name)
+        if os.path.exists(candidate):
+            return candidate
+    return None
+
 
-    Parquet under ``<folder>/parquet/run_date=<date>`` is replaced per date only (dynamic
-    partition overwrite); every task writes its own file per date, so a large date is spread
-    over many writers. The workbooks ``YYYY_MM_DD supplier stock report.xlsx`` in
-    ``<folder>/workbooks`` are then made from the stored Parquet (the report is computed
-    once), replacing the earlier workbook of each date.
+def export_report(compat: DataFrame, runs: DataFrame, folder: str) -> str:
+    """Write each run's compatible report as a dated file set; returns the export's id.
+
+    Nothing earlier is removed. The rows go to ``<folder>/parquet/export=<id>/run_date=<date>``
+    (every task writes its own file per date, so a large date is spread over many writers),
+    and a workbook ``YYYY_MM_DD supplier stock report.xlsx`` per date to
+    ``<folder>/workbooks/<id>``, made from the stored rows so the report is computed once.
+    A date exported again is thereby replaced for readers, and only that date: see
+    :func:`read_report_export`, which takes each date from the newest export holding it.
     """
+    export_id = new_batch_id()
     dated = compat.join(runs.select("run_id", "run_date"), "run_id")
     parquet = os.path.join(folder, "parquet")
     (dated.sortWithinPartitions("run_date", "run_id", "input_pos")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(parquet))
-    stored = compat.sparkSession.read.parquet(parquet).join(runs.select("run_date").distinct(), "run_date")
+     .write.partitionBy("run_date").parquet(os.path.join(parquet, f"export={export_id}")))
+    stored = compat.sparkSession.read.parquet(os.path.join(parquet, f"export={export_id}"))
     stamped = stored.withColumn("_file", F.concat(F.date_format("run_date", "yyyy_MM_dd"), F.lit(REPORT_NAME_SUFFIX)))
-    write_workbooks(stamped, os.path.join(folder, "workbooks"), "_file", ["run_id", "input_pos"],
+    write_workbooks(stamped, os.path.join(folder, "workbooks", export_id), "_file", ["run_id", "input_pos"],
                     list(COMPAT_COLUMNS))
-    return parquet
+    return export_id
+
+
+def read_report_export(spark, folder: str) -> DataFrame:
+    """The current exported report: for each run_date, the rows of the newest export of it."""
+    rows = spark.read.parquet(os.path.join(folder, "parquet"))
+    newest = rows.groupBy("run_date").agg(F.max("export").alias("export"))
+    return rows.join(newest, ["run_date", "export"], "left_semi").drop("export")
 
 
 CLEAN = "clean"

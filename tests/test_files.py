@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stocklens.operators import codes
 from stocklens.operators.codes import code_sheet_intake
-from stocklens.sources.sinks import export_report, write_code_sheet
+from stocklens.sources.sinks import current_file, export_report, read_report_export, write_code_sheet
 from stocklens.sources.tables import read_table
 from stocklens.sources.workbook import read_code_workbooks, sheet_rows, workbook_bytes, write_workbooks
 from stocklens.schemas import REPORT_RUNS
@@ -65,14 +65,19 @@ def test_code_sheet_export_keeps_old_sheet_when_empty(spark, data_dir, tmp_path)
     folder = os.path.join(data_dir, "sf0.01")
     out = str(tmp_path / "export")
     exported = jobs.catalog_export_sheet(spark, folder, out)
-    [name] = os.listdir(out)
-    rows = sheet_rows(open(os.path.join(out, name), "rb").read())
+    [export] = os.listdir(out)
+    [name] = os.listdir(os.path.join(out, export))
+    assert current_file(out, name) == os.path.join(out, export, name)
+    rows = sheet_rows(open(current_file(out, name), "rb").read())
     want = [r.sku for r in jobs.catalog_export(spark, folder).orderBy("page", "position").collect()]
     assert want and [r.sku for r in exported.orderBy("page", "position").collect()] == want
     assert rows[0] == (1, ["stockCode"]) and [c[0] if c else None for _, c in rows[1:]] == want
     empty = jobs.catalog_export(spark, folder).limit(0)
-    assert write_code_sheet(empty, out, name[:-5]) is False
-    assert os.listdir(out) == [name]
+    assert write_code_sheet(empty, out, name[:-5]) is None
+    assert os.listdir(out) == [export] and current_file(out, name) == os.path.join(out, export, name)
+    # A later export becomes current; the earlier one is left in place.
+    jobs.catalog_export_sheet(spark, folder, out)
+    assert len(os.listdir(out)) == 2 and current_file(out, name) != os.path.join(out, export, name)
 
 
 def test_report_export_replaces_only_its_dates(spark, data_dir, tmp_path):
@@ -82,17 +87,25 @@ def test_report_export_replaces_only_its_dates(spark, data_dir, tmp_path):
     runs = read_table(spark, folder, "report_runs")
     dates = sorted(r.run_date for r in runs.collect())
     assert sorted({r.run_date for r in first.select("run_date").collect()}) == dates
-    books = sorted(os.listdir(os.path.join(out, "workbooks")))
+    [export] = os.listdir(os.path.join(out, "workbooks"))
+    books = sorted(os.listdir(os.path.join(out, "workbooks", export)))
     assert books == [d.strftime("%Y_%m_%d") + " supplier stock report.xlsx" for d in dates]
-    # Export again with the second run moved to a new date: the first date's files stay.
+    n_first = {r.run_date: r.n for r in first.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Export again with the second run moved to a new date, from only half of its rows: the
+    # first date keeps its rows, the new date has the new export's rows.
     moved = spark.createDataFrame([(r.run_id, date(2030, 1, 1) if r.run_date == dates[1] else r.run_date,
                                     r.started_at, r.finished_at, r.n_products, r.error) for r in runs.collect()], REPORT_RUNS)
-    compat = jobs.product_report_compat(spark, folder).filter(F.col("run_id") == runs.orderBy("run_date").collect()[1].run_id)
+    second_run = runs.orderBy("run_date").collect()[1].run_id
+    compat = jobs.product_report_compat(spark, folder).filter(F.col("run_id") == second_run)
     export_report(compat, moved, out)
-    back = spark.read.parquet(os.path.join(out, "parquet"))
+    back = read_report_export(spark, out)
     per_date = {r.run_date: r.n for r in back.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert set(per_date) == {dates[0], dates[1], date(2030, 1, 1)}
-    assert per_date[date(2030, 1, 1)] == compat.count()
+    assert per_date == {dates[0]: n_first[dates[0]], dates[1]: n_first[dates[1]], date(2030, 1, 1): compat.count()}
+    # Exporting the first date again replaces it for readers.
+    export_report(jobs.product_report_compat(spark, folder).filter(F.col("run_id") != second_run).limit(3), runs, out)
+    again = read_report_export(spark, out)
+    assert again.filter(F.col("run_date") == dates[0]).count() == 3
+    assert again.filter(F.col("run_date") == date(2030, 1, 1)).count() == compat.count()
 
 
 def test_checked_tables_split_clean_and_quarantine(spark, data_dir, tmp_path):
