@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from collections.abc import Callable
 from functools import cached_property
 
@@ -61,9 +62,9 @@ def shared_parquet(spark: SparkSession, key: tuple, build: Callable[[], DataFram
     with _SHARED_LOCK:
         if full not in _SHARED:
             tag = hashlib.sha1(repr(key).encode("utf-8")).hexdigest()[:16]
-            path = state_path(spark, "shared", app, tag)
+            path = state_path(spark, "shared", app, f"{tag}-{uuid.uuid4().hex[:8]}")
             table = build()
-            table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+            table.write.partitionBy(*partition_by).parquet(path)
             _SHARED[full] = spark.read.schema(table.schema).parquet(path)
         return _SHARED[full]
 

@@ -3,11 +3,12 @@
 Each micro-batch is parsed once, on arrival, into a store of capture facts (attempt
 metadata and the extracted fields of product, search and component pages), written to the
 batch's own folder and partitioned by run. The report is then rebuilt for the runs that the
-batch touched, from the store, and those run partitions of the report table are replaced.
+batch touched, from the store, and written as a new version of those runs.
 A component page that arrives late therefore updates its bundles, and a late or repeated
 capture is treated by the same rules as in the batch report: copies collapse by capture_id
 and attempts are chosen by attempt number and fetch time, not arrival. Replaying a batch
-rewrites the same folders, so a stop and restart gives the same report.
+writes new folders and deletes nothing; readers treat a batch's writes as copies and
+take each run's newest report version, so a stop and restart gives the same report.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from stocklens.operators.pages import pages_of_kind, parsed_captures
 from stocklens.operators.report import product_report
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
 from stocklens.session import ensure_checkpoint_dir
-from stocklens.streaming.source import job_dirs, run_available
+from stocklens.streaming.source import attempt_folder, job_dirs, run_available
 
 
 def _read_store(spark: SparkSession, store: str, schema: T.StructType, runs: DataFrame) -> DataFrame:
@@ -32,10 +33,12 @@ def _read_store(spark: SparkSession, store: str, schema: T.StructType, runs: Dat
     The semi-join on the partition column lets Spark prune the other runs' folders; the
     schema is given, so a store of empty batches reads fine.
     """
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType()),
+                         T.StructField("write_id", T.StringType())])
     rows = spark.read.schema(full).option("basePath", store).parquet(os.path.join(store, "batch_id=*"))
-    # A capture delivered twice can land in two batches; its copies are identical.
-    return rows.join(runs, "run_id", "left_semi").drop("batch_id").dropDuplicates(["capture_id"])
+    # A capture delivered twice can land in two batches (or two writes of one); its copies
+    # are identical.
+    return rows.join(runs, "run_id", "left_semi").drop("batch_id", "write_id").dropDuplicates(["capture_id"])
 
 
 def report_refresher(spark: SparkSession, intake: DataFrame, store: str, report_table: str,
@@ -49,8 +52,8 @@ def report_refresher(spark: SparkSession, intake: DataFrame, store: str, report_
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         facts = parsed_captures(batch, profile)
-        folder = os.path.join(store, f"batch_id={batch_id}")
-        facts.write.mode("overwrite").partitionBy("run_id").parquet(folder)
+        folder = attempt_folder(store, batch_id)
+        facts.write.partitionBy("run_id").parquet(folder)
         # The runs the batch touched, read back from its own partition folders.
         touched = spark.read.schema(facts.schema).parquet(folder).select("run_id").distinct()
         if touched.isEmpty():
@@ -58,8 +61,9 @@ def report_refresher(spark: SparkSession, intake: DataFrame, store: str, report_
         stored = _read_store(spark, store, facts.schema, touched)
         report = product_report(intake, stored, pages_of_kind(stored, "detail"), pages_of_kind(stored, "search"),
                                 pages_of_kind(stored, "component", successful_only=False), profile=profile)
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(report_table))
+        # A new version of the touched runs; readers take each run's newest version.
+        version = f"{batch_id:012d}-{os.path.basename(folder).split('=', 1)[1]}"
+        report.write.partitionBy("run_id").parquet(os.path.join(report_table, f"version={version}"))
 
     return apply
 
@@ -79,5 +83,8 @@ def refresh_report(spark: SparkSession, stream: DataFrame, code_sheet: DataFrame
 
 
 def read_report(spark: SparkSession, report_table: str) -> DataFrame:
-    report = spark.read.parquet(report_table)
+    """The current report: each run's rows from the newest version that rebuilt the run."""
+    rows = spark.read.parquet(report_table)
+    newest = rows.groupBy("run_id").agg(F.max("version").alias("version"))
+    report = rows.join(newest, ["run_id", "version"], "left_semi").drop("version")
     return report.withColumn("run_id", F.col("run_id").cast("bigint"))

@@ -10,6 +10,7 @@ key), which is why the result does not depend on arrival order or replays.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 # Version of the streaming jobs' state and table layout. A change of layout takes a new
 # version, so a job never resumes from state written in another layout.
-STATE_LAYOUT = "s2"
+STATE_LAYOUT = "s3"
 
 
 def job_dirs(spark: SparkSession, job: str, state_dir: str | None, source: str = "") -> tuple[str, str]:
@@ -56,20 +57,29 @@ def job_dirs(spark: SparkSession, job: str, state_dir: str | None, source: str =
     return os.path.join(root, "checkpoint"), os.path.join(root, "table")
 
 
+def attempt_folder(table: str, batch_id: int) -> str:
+    """A new folder for one write of a micro-batch: ``batch_id=<n>/write_id=<id>``.
+
+    Nothing is ever overwritten or removed: a replayed batch (after a restart) writes a new
+    folder, and readers treat the writes of one batch as copies of each other.
+    """
+    return os.path.join(table, f"batch_id={batch_id}", f"write_id={uuid.uuid4().hex}")
+
+
 def batch_writer(table: str, partition_by: list[str] | None = None):
-    """A ``foreachBatch`` function writing each batch to its own ``batch_id=<n>`` folder."""
+    """A ``foreachBatch`` function writing each batch to a new folder of its own batch id."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        writer = df.write.mode("overwrite")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(os.path.join(table, f"batch_id={batch_id}"))
+        writer.parquet(attempt_folder(table, batch_id))
 
     return write
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All batch folders of a streaming table, with their ``batch_id`` column."""
+    """All batch folders of a streaming table, with their ``batch_id`` and ``write_id`` columns."""
     return spark.read.option("basePath", table).parquet(os.path.join(table, "batch_id=*"))
 
 
