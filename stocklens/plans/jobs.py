@@ -7,6 +7,7 @@ by Spark, as scalar subqueries, so the jobs run unchanged on any copy of the tab
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime, timedelta
 
@@ -487,9 +488,15 @@ def report_refresh_stream(spark: SparkSession, folder: str, state_dir: str | Non
 
 # --- files ----------------------------------------------------------------------------------
 
+# Version of the layout of the files the jobs write; a new layout writes to new folders, so
+# files written in an older layout are never read as part of a newer one.
+OUTPUT_LAYOUT = "o2"
+
+
 def _out_dir(spark: SparkSession, job: str, folder: str, out_dir: str | None) -> str:
-    import hashlib
-    return out_dir or state_path(spark, "exports", f"{job}-{hashlib.sha1(folder.encode()).hexdigest()[:12]}")
+    """``out_dir``, or a folder for the job and its source below the session's checkpoint folder."""
+    tag = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
+    return out_dir or state_path(spark, "exports", f"{job}-{OUTPUT_LAYOUT}-{tag}")
 
 
 def report_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
