@@ -472,9 +472,16 @@ def latest_captures_stream(spark: SparkSession, folder: str, state_dir: str | No
     return read_latest_table(spark, table)
 
 
-def hourly_fetch_health_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
-    """Attempts, successes and failures per fetch hour and kind, kept current over the stream."""
-    table = refresh_hourly_health(spark, _captures_stream(spark, folder), state_dir, source=folder)
+def hourly_fetch_health_stream(spark: SparkSession, folder: str, state_dir: str | None = None,
+                               copy_horizon: str | None = None) -> DataFrame:
+    """Attempts, successes and failures per fetch hour and kind, kept current over the stream.
+
+    ``copy_horizon`` (such as ``"2 hours"``) bounds the de-duplication state when repeated
+    deliveries are known to arrive within that time of each other; by default every
+    capture_id is remembered, so counts stay exact whenever a copy arrives.
+    """
+    table = refresh_hourly_health(spark, _captures_stream(spark, folder), state_dir, copy_horizon,
+                                  source=folder)
     return read_hourly_table(spark, table)
 
 

@@ -52,13 +52,15 @@ def test_latest_captures_stream_equals_batch(spark, data_dir, landing, tmp_path,
     assert _rows(read_latest_table(spark, table)) == _rows(want.select(*read_latest_table(spark, table).columns))
 
 
-def test_hourly_stream_counts_late_rows_once(spark, data_dir, landing, tmp_path):
+@pytest.mark.parametrize("horizon", [None, "3650 days"])
+def test_hourly_stream_counts_late_rows_once(spark, data_dir, landing, tmp_path, horizon):
+    # A horizon wider than any gap between copies must give the same exact counts.
     folder = os.path.join(data_dir, "odd")
     state = str(tmp_path / "state")
     _land(folder, landing, range(0, 4), 8)
-    refresh_hourly_health(spark, capture_stream(spark, landing, max_files_per_trigger=1), state)
+    refresh_hourly_health(spark, capture_stream(spark, landing, max_files_per_trigger=1), state, horizon)
     _land(folder, landing, range(4, 8), 8)
-    table = refresh_hourly_health(spark, capture_stream(spark, landing, max_files_per_trigger=3), state)
+    table = refresh_hourly_health(spark, capture_stream(spark, landing, max_files_per_trigger=3), state, horizon)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     want = con.execute(f"""
