@@ -1,7 +1,8 @@
 """From parsed page fields to typed columns: prices, stock rows, quantities, BOM edges.
 
-Inputs are the outputs of :func:`stocklens.operators.pages.parsed_pages`. Everything here is
-a native Spark expression over the extracted struct; there is no shuffle.
+Inputs are pages of one kind, as :func:`stocklens.operators.pages.parsed_pages` or
+:func:`stocklens.operators.pages.pages_of_kind` give them. Everything here is a native Spark
+expression over the extracted struct; there is no shuffle.
 """
 
 from __future__ import annotations

@@ -1,8 +1,11 @@
-"""Parsing captured pages of each kind once, into the fields the operators need.
-
-A page kind (product detail, search, bundle component) has one field set, extracted in one
-Python pass. Parsing happens before copies are removed, so the exchange that removes the
-copies carries the extracted fields and never the page body.
+"""Parsing captured pages once, into the fields the operators need.
+
+Each page kind (product detail, search, bundle component) has one field set.
+:func:`parsed_captures` parses a table of mixed kinds in one Python pass, each body with its
+own kind's fields, so the bodies are read once; :func:`pages_of_kind` then gives one kind's
+pages. :func:`parsed_pages` parses a single kind. Parsing happens before copies are
+removed, so the exchange that removes the copies carries the extracted fields and never the
+page body.
 """
 
 from __future__ import annotations

@@ -2,9 +2,9 @@
 
 The stream is aggregated by (kind, key) with a maximum over (fetched_at, capture_id), kept in
 the state store; in update mode each micro-batch emits only the keys whose newest capture
-changed, and those rows are upserted by writing them to the batch's folder. A maximum is
-idempotent and order-independent, so repeated deliveries, late rows and replayed batches
-leave the result unchanged.
+changed, and those rows are upserted by writing them to a new folder of the batch; reading
+takes the maximum over all written versions. A maximum is idempotent and order-independent,
+so repeated deliveries, late rows and replayed batches leave the result unchanged.
 """
 
 from __future__ import annotations
