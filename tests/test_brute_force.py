@@ -360,3 +360,41 @@ def test_search_failure_streaks_match_loop(spark, data_dir, copy):
     got = {r.stock_code: (r.n_failed_runs, r.last_failed_run, r.last_ok_run)
            for r in jobs.search_failure_streaks(spark, folder).collect()}
     assert want and got == want
+
+
+@pytest.mark.parametrize("copy", ["sf0.01", "odd"])
+def test_shop_supplier_price_gap_matches_loop(spark, data_dir, copy):
+    import json
+    folder = os.path.join(data_dir, copy)
+    pages = pd.read_parquet(os.path.join(folder, "catalog_pages.parquet"))
+    shop = {}
+    for rec in pages[pages["status"] == 200].to_dict("records"):
+        try:
+            items = json.loads(rec["body"])
+        except ValueError:
+            continue
+        for pos, item in enumerate(items if isinstance(items, list) else []):
+            if not isinstance(item, dict) or not isinstance(item.get("sku"), str):
+                continue
+            price1 = item.get("price1")
+            if isinstance(price1, bool) or not isinstance(price1, (int, float)):
+                continue
+            code = trim(item["sku"])
+            rank = (pd.Timestamp(rec["fetched_at"]), rec["response_id"], -pos)
+            if code and (code not in shop or rank > shop[code][0]):
+                shop[code] = (rank, float(price1))
+    caps = pd.read_parquet(os.path.join(folder, "captures.parquet")).drop_duplicates("capture_id")
+    newest = {}
+    for rec in caps[(caps["kind"] == "detail") & (caps["status"] == 200)].to_dict("records"):
+        rank = (pd.Timestamp(rec["fetched_at"]), rec["capture_id"])
+        if rec["key"] not in newest or rank > newest[rec["key"]][0]:
+            prices = extract_values(rec["body"] or "", detail_fields())["prices"]
+            newest[rec["key"]] = (rank, price(prices[1]) if len(prices) > 1 else None)
+    want = {}
+    for code, (_, shop_price) in shop.items():
+        sale = newest.get(code.replace(".", ""), (None, None))[1]
+        if sale is not None:
+            want[code] = (round(shop_price, 6), sale, round(shop_price - float(sale), 6))
+    got = {r.code: (round(r.shop_price, 6), r.sale_price, round(r.gap, 6))
+           for r in jobs.shop_supplier_price_gap(spark, folder).collect()}
+    assert want and got == want
