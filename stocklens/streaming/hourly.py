@@ -14,10 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stocklens.streaming.source import batch_writer, job_dirs, read_batches, run_available, use_rocksdb_state
 
 
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("kind", T.StringType()),
+    T.StructField("n_attempts", T.LongType()), T.StructField("n_ok", T.LongType()),
+    T.StructField("n_failed", T.LongType()),
+])
+
+
 def hourly_updates(captures: DataFrame, copy_horizon: str | None = None) -> DataFrame:
     rows = captures.select("capture_id", "kind", "status", "fetched_at", "ingested_at")
     if copy_horizon:
@@ -33,7 +41,10 @@ def hourly_updates(captures: DataFrame, copy_horizon: str | None = None) -> Data
 
 def read_hourly_table(spark: SparkSession, table: str) -> DataFrame:
     """Current counts per (window_start, kind). Columns: window_start, kind, n_attempts, n_ok, n_failed."""
-    newest = read_batches(spark, table).groupBy("window_start", "kind").agg(
+    batches = read_batches(spark, table)
+    if batches is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    newest = batches.groupBy("window_start", "kind").agg(
         F.max_by(F.struct("n_attempts", "n_ok", "n_failed"), "batch_id").alias("c"))
     return newest.select("window_start", "kind", F.col("c.n_attempts").alias("n_attempts"),
                          F.col("c.n_ok").alias("n_ok"), F.col("c.n_failed").alias("n_failed"))

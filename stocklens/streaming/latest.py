@@ -11,11 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stocklens.streaming.source import batch_writer, job_dirs, read_batches, run_available, use_rocksdb_state
 
 
 
+LATEST_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("key", T.StringType()),
+    T.StructField("capture_id", T.LongType()), T.StructField("run_id", T.LongType()),
+    T.StructField("status", T.IntegerType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("last_ok_capture_id", T.LongType()), T.StructField("last_ok_at", T.TimestampType()),
+])
+
+
 def _newest():
     return F.struct("fetched_at", "capture_id", "run_id", "status")
 
@@ -36,7 +45,10 @@ def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
 
     Columns: kind, key, capture_id, run_id, status, fetched_at, last_ok_capture_id, last_ok_at.
     """
-    merged = read_batches(spark, table).groupBy("kind", "key").agg(F.max("n").alias("n"), F.max("o").alias("o"))
+    batches = read_batches(spark, table)
+    if batches is None:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    merged = batches.groupBy("kind", "key").agg(F.max("n").alias("n"), F.max("o").alias("o"))
     return merged.select(
         "kind", "key", F.col("n.capture_id").alias("capture_id"), F.col("n.run_id").alias("run_id"),
         F.col("n.status").alias("status"), F.col("n.fetched_at").alias("fetched_at"),

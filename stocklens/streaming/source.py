@@ -13,6 +13,7 @@ import hashlib
 import uuid
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,9 +79,17 @@ def batch_writer(table: str, partition_by: list[str] | None = None):
     return write
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """All batch folders of a streaming table, with their ``batch_id`` and ``write_id`` columns."""
-    return spark.read.option("basePath", table).parquet(os.path.join(table, "batch_id=*"))
+def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
+    """All batch folders of a streaming table, with their ``batch_id`` and ``write_id`` columns.
+
+    None when the stream has not written a batch yet (its source had no files).
+    """
+    try:
+        return spark.read.option("basePath", table).parquet(os.path.join(table, "batch_id=*"))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def run_available(query_builder, checkpoint: str) -> None:

@@ -91,3 +91,11 @@ def test_report_refresh_stream_equals_batch_report(spark, data_dir, landing, tmp
 def test_capture_files_keep_declared_schema(spark, landing, data_dir):
     _land(os.path.join(data_dir, "sf0.001"), landing, range(0, 1), 1)
     assert capture_stream(spark, landing).schema == CAPTURES
+
+
+def test_streams_over_an_empty_source_give_empty_tables(spark, landing, tmp_path):
+    latest = refresh_latest_captures(spark, capture_stream(spark, landing), str(tmp_path / "latest"))
+    hourly = refresh_hourly_health(spark, capture_stream(spark, landing), str(tmp_path / "hourly"))
+    assert read_latest_table(spark, latest).count() == 0
+    assert read_hourly_table(spark, hourly).columns == ["window_start", "kind", "n_attempts", "n_ok", "n_failed"]
+    assert read_hourly_table(spark, hourly).count() == 0
