@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ from stocklens.operators.codes import code_sheet_intake
 from stocklens.operators.pages import pages_of_kind, parsed_captures
 from stocklens.operators.report import product_report
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
+from stocklens.schemas import CAPTURES
 from stocklens.session import ensure_checkpoint_dir
 from stocklens.streaming.source import attempt_folder, job_dirs, run_available
 
@@ -82,9 +84,26 @@ def refresh_report(spark: SparkSession, stream: DataFrame, code_sheet: DataFrame
     return report_table
 
 
-def read_report(spark: SparkSession, report_table: str) -> DataFrame:
-    """The current report: each run's rows from the newest version that rebuilt the run."""
-    rows = spark.read.parquet(report_table)
+def report_schema(spark: SparkSession, profile: SiteProfile = DEFAULT_PROFILE) -> T.StructType:
+    """The report table's schema, from analysing the report plan over empty inputs."""
+    facts = parsed_captures(spark.createDataFrame([], CAPTURES), profile)
+    intake = spark.createDataFrame([], "input_pos bigint, source_file string, row_no int, stock_code string")
+    report = product_report(intake, facts, pages_of_kind(facts, "detail"), pages_of_kind(facts, "search"),
+                            pages_of_kind(facts, "component", successful_only=False), profile=profile)
+    return report.schema
+
+
+def read_report(spark: SparkSession, report_table: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The current report: each run's rows from the newest version that rebuilt the run.
+
+    Empty, with the report's columns, before the first micro-batch.
+    """
+    try:
+        rows = spark.read.parquet(report_table)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], report_schema(spark, profile))
     newest = rows.groupBy("run_id").agg(F.max("version").alias("version"))
     report = rows.join(newest, ["run_id", "version"], "left_semi").drop("version")
     return report.withColumn("run_id", F.col("run_id").cast("bigint"))

@@ -12,7 +12,7 @@ import pytest
 
 from stocklens.operators.captures import latest_captures
 from stocklens.plans import jobs
-from stocklens.schemas import CAPTURES
+from stocklens.schemas import CAPTURES, CODE_SHEET
 from stocklens.sources.tables import read_table
 from stocklens.streaming.hourly import read_hourly_table, refresh_hourly_health
 from stocklens.streaming.latest import read_latest_table, refresh_latest_captures
@@ -99,3 +99,6 @@ def test_streams_over_an_empty_source_give_empty_tables(spark, landing, tmp_path
     assert read_latest_table(spark, latest).count() == 0
     assert read_hourly_table(spark, hourly).columns == ["window_start", "kind", "n_attempts", "n_ok", "n_failed"]
     assert read_hourly_table(spark, hourly).count() == 0
+    sheet = spark.createDataFrame([(1, "stock_codes_1.xlsx", 2, "100.00.001")], CODE_SHEET)
+    report = read_report(spark, refresh_report(spark, capture_stream(spark, landing), sheet, str(tmp_path / "report")))
+    assert report.count() == 0 and "outcome" in report.columns and "stock_code" in report.columns
