@@ -143,3 +143,17 @@ def current_stock_from_facts(details: DataFrame, facts: DataFrame) -> DataFrame:
     newest = newest_per(pages, ["sku"], ["fetched_at", "capture_id"], [])
     joined = newest.join(facts.select("capture_id", "is_bundle", "stock_status", "stock_amount"), "capture_id")
     return joined.select("sku", "capture_id", "fetched_at", "is_bundle", "stock_status", "stock_amount")
+
+
+def bundle_overstatement(bundles: DataFrame) -> DataFrame:
+    """Bundles whose reported stock ignores components of unknown stock.
+
+    ``bundles`` is the output of :func:`bundle_stock`. A bundle's stock is the smallest
+    *known* component stock, so when some components are unknown (a failed or missing
+    component page) the reported stock may be higher than what can be assembled. One row per
+    such bundle capture that still reports a stock, with the share of components known.
+    Columns: capture_id, run_id, sku, n_components, n_unknown, stock, known_share.
+    """
+    risky = bundles.filter((F.col("n_unknown") > 0) & F.col("stock").isNotNull())
+    return risky.select("capture_id", "run_id", "sku", "n_components", "n_unknown", "stock",
+                        ((F.col("n_components") - F.col("n_unknown")) / F.col("n_components")).alias("known_share"))

@@ -132,6 +132,12 @@ def bundle_stock(spark: SparkSession, folder: str) -> DataFrame:
     return stock.bundle_stock(i.details, i.components)
 
 
+def bundle_overstatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Bundles whose reported stock rests on only some of their components."""
+    i = Inputs(spark, folder)
+    return stock.bundle_overstatement(stock.bundle_stock(i.details, i.components))
+
+
 def bundle_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
     """The component that limits each bundle's stock."""
     i = Inputs(spark, folder)

@@ -398,3 +398,12 @@ def test_shop_supplier_price_gap_matches_loop(spark, data_dir, copy):
     got = {r.code: (round(r.shop_price, 6), r.sale_price, round(r.gap, 6))
            for r in jobs.shop_supplier_price_gap(spark, folder).collect()}
     assert want and got == want
+
+
+def test_bundle_overstatement_matches_bundle_stock(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    bundles = jobs.bundle_stock(spark, folder).collect()
+    want = {b.capture_id: (b.n_unknown, b.stock, (b.n_components - b.n_unknown) / b.n_components)
+            for b in bundles if b.n_unknown > 0 and b.stock is not None}
+    got = {r.capture_id: (r.n_unknown, r.stock, r.known_share) for r in jobs.bundle_overstatement(spark, folder).collect()}
+    assert want and got == want
