@@ -24,6 +24,7 @@ from stocklens.operators import report as rep
 from stocklens.operators import runs
 from stocklens.operators import stock
 from stocklens.operators.html import Field, extract_fields
+from stocklens.operators.pages import spread_for_parsing
 from stocklens.plans.inputs import Inputs
 from stocklens.session import state_path
 from stocklens.sources.sinks import export_report, read_report_export, write_checked, write_code_sheet
@@ -108,7 +109,7 @@ def extract_fields_job(spark: SparkSession, folder: str, fields: tuple[Field, ..
     )
     rows = Inputs(spark, folder).captures.filter((F.col("kind") == kind) & (F.col("status") == 200))
     rows = rows.select("capture_id", "run_id", "key", "body")
-    parsed = extract_fields(rows, spec, out_col="fields").dropDuplicates(["capture_id"])
+    parsed = extract_fields(spread_for_parsing(rows), spec, out_col="fields").dropDuplicates(["capture_id"])
     return parsed.select("capture_id", "run_id", "key", "fields.*")
 
 
