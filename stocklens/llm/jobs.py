@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stocklens.llm.bpe import encoded_texts
 from stocklens.llm.exact_duplicates import exact_duplicates
 from stocklens.llm.fingerprints import near_duplicates
+from stocklens.llm.token_counts import token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A published vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents have the same text, and which one of each such group stays."""
     return exact_duplicates(_table(spark, folder, "documents"))
@@ -20,3 +30,19 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints of four-word shingles differ in four bits or fewer."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as counts and digests."""
+    encoded = encoded_texts(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words and tokens each document has, to plan what a training run will read."""
+    return token_counts(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
