@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocklens.llm.bpe import encoded_texts
+from stocklens.llm.embeddings import similar_vectors
 from stocklens.llm.exact_duplicates import exact_duplicates
 from stocklens.llm.fingerprints import near_duplicates
+from stocklens.llm.language import languages, trained_network
+from stocklens.llm.mixing import mixed
 from stocklens.llm.token_counts import token_counts
 
 
@@ -46,3 +49,30 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many words and tokens each document has, to plan what a training run will read."""
     return token_counts(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def learnable(docs: DataFrame) -> DataFrame:
+    """Two thirds of the documents, chosen by id, from which the language network learns; the rest tests it."""
+    return docs.where(~held_out())
+
+
+def held_out() -> Column:
+    """Whether a document is kept from the language network's training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a network that learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    found = languages(docs, trained_network(learnable(docs)))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One epoch of documents in which large sources are held back: shares follow the root of a source's size."""
+    return mixed(_table(spark, folder, "documents"), exponent=0.5)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.9 or more."""
+    return similar_vectors(_table(spark, folder, "embeddings"), min_cosine=0.9)
