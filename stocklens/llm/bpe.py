@@ -19,8 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-ROWS_AT_ONCE = 256
-KEPT_PARTS = 200_000
+ROWS_AT_ONCE = 1000
+KEPT_PARTS = 300_000
+NO_RANK = 1 << 40
+
+# Text that normalisation only lower-cases and whose byte symbols follow from a table: printable ASCII,
+# with the vocabulary's pattern for words in it.
+PLAIN = re.compile(r"[!-;=-~]+")
+PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class BytePairs:
@@ -28,76 +34,102 @@ class BytePairs:
 
     def __init__(self, definition: str):
         """``definition``: content of a ``tokenizers`` JSON file."""
-        model = json.loads(definition)
-        entries, self.word_end = model["model"]["vocab"], model["model"]["end_of_word_suffix"]
-        special = {entry["content"]: entry["id"] for entry in model["added_tokens"]}
-        if any(re.search(r"\s", entry) for entry in special):
+        file = json.loads(definition)
+        model, self.special = file["model"], {entry["content"]: entry["id"] for entry in file["added_tokens"]}
+        if any(re.search(r"\s", entry) for entry in self.special):
             raise ValueError("an added token holds white space, at which texts are cut")
+        self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         library = Tokenizer.from_str(definition)
-        self.normalized, self.words = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        self.ids, self.special = entries, special
-        self.entries = {i: entry for entry, i in (entries | special).items()}
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["model"]["merges"])}
-        self.joined = {pair for entry in entries for pair in pairwise(entry.removesuffix(self.word_end))}
-        self.at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self.normalized, self.pre_tokens = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        entries, end = model["vocab"], model["end_of_word_suffix"]
+        self.entries = {i: entry for entry, i in (entries | self.special).items()}
+
+        # Byte symbols are characters below 512; [0] inside a word, [1] at its end.
+        self.symbols = np.array([[entries.get(chr(i) + e, -1) for i in range(512)] for e in ("", end)])
+        self.joined = np.zeros((512, 512), dtype=bool)  # pairs that stand together inside an entry
+        for entry in entries:
+            for left, right in pairwise(entry.removesuffix(end)):
+                self.joined[ord(left), ord(right)] = True
+        self.width = max(self.entries) + 1
+        merges = sorted((entries[a] * self.width + entries[b], rank, entries[a + b]) for rank, (a, b) in enumerate(model["merges"]))
+        self.pairs, self.ranks, self.results = (np.array(column) for column in zip(*merges, strict=True))
         self.parts: dict[bytes, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit numbers."""
-        chunks, parts = (text or "").encode().split(), self.parts
-        try:
-            return b"".join([parts[chunk] for chunk in chunks])
-        except KeyError:
-            return b"".join([parts.get(chunk) or self._remembered(chunk) for chunk in chunks])
+        self.words: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers."""
+        cut = [(text or "").encode().split() for text in texts]
+        for kept in (self.parts, self.words):
+            if len(kept) > KEPT_PARTS:
+                kept.clear()
+        new = set().union(*cut).difference(self.parts)
+        self._remember({chunk: self._split(chunk.decode()) for chunk in new})
+        parts = self.parts
+        return [b"".join([parts[chunk] for chunk in chunks]) for chunks in cut]
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary entries of the ids, joined by spaces."""
         entries = self.entries
         return " ".join([entries[i] for i in np.frombuffer(ids, dtype="<u4").tolist()])
 
-    def _remembered(self, chunk: bytes) -> bytes:
-        if len(self.parts) >= KEPT_PARTS:
-            self.parts.clear()
-        self.parts[chunk] = found = np.array(self._chunk_ids(chunk.decode()), dtype="<u4").tobytes()
-        return found
-
-    def _chunk_ids(self, chunk: str) -> list[int]:
-        ids: list[int] = []
+    def _split(self, chunk: str) -> list[str | int]:
+        """The words of a chunk as byte symbols, and the ids of special entries in it."""
+        if PLAIN.fullmatch(chunk):
+            return PLAIN_WORDS.findall(chunk.lower())
+        found: list[str | int] = []
         for part in self.at_special.split(chunk) if self.at_special else [chunk]:
             if part in self.special:
-                ids.append(self.special[part])
+                found.append(self.special[part])
             elif part:
-                for word, _ in self.words(self.normalized(part)):
-                    ids += [self.ids[symbol] for fragment in self._fragments(word) for symbol in self._merged(fragment)]
-        return ids
-
-    def _fragments(self, word: str) -> list[list[str]]:
-        """The word's symbols, cut where no vocabulary entry spans the cut."""
-        fragments = [[word[0]]]
-        for pair in pairwise(word):
-            if pair in self.joined:
-                fragments[-1].append(pair[1])
-            else:
-                fragments.append([pair[1]])
-        fragments[-1][-1] += self.word_end
-        return fragments
-
-    def _merged(self, symbols: list[str]) -> list[str]:
-        """Merge the neighbours of the lowest rank, from left to right, until no pair has a rank."""
-        while len(symbols) > 1:
-            best = min(pairwise(symbols), key=lambda pair: self.ranks.get(pair, len(self.ranks)))
-            if best not in self.ranks:
-                break
-            merged, i = [], 0
-            while i < len(symbols):
-                if i + 1 < len(symbols) and symbols[i] == best[0] and symbols[i + 1] == best[1]:
-                    merged.append(best[0] + best[1])
-                    i += 2
-                else:
-                    merged.append(symbols[i])
-                    i += 1
-            symbols = merged
-        return symbols
+                found += [word for word, _ in self.pre_tokens(self.normalized(part))]
+        return found
+
+    def _remember(self, chunks: dict[bytes, list[str | int]]) -> None:
+        words = self.words
+        new = list({word for found in chunks.values() for word in found if isinstance(word, str)}.difference(words))
+        words.update(zip(new, self._merged(new), strict=True))
+        for chunk, found in chunks.items():
+            self.parts[chunk] = b"".join([words[x] if isinstance(x, str) else x.to_bytes(4, "little") for x in found])
+
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. In every round, each fragment merges all places of its lowest-ranked pair."""
+        if not words:
+            return []
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        word_ends = np.cumsum([len(word) for word in words])
+        last = np.zeros(len(letters), dtype=np.int64)
+        last[word_ends - 1] = 1
+        ids, place = self.symbols[last, letters], np.arange(len(letters))
+        opens = np.ones(len(letters), dtype=bool)  # a symbol that begins a fragment
+        opens[1:] = ~self.joined[letters[:-1], letters[1:]] | (last[:-1] == 1)
+        done_ids, done_places = [], []
+        while len(ids):
+            rank, result = np.full(len(ids), NO_RANK), np.zeros(len(ids), dtype=np.int64)
+            inner = np.flatnonzero(~opens[1:])
+            code = ids[inner] * self.width + ids[inner + 1]
+            at = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
+            known = self.pairs[at] == code
+            rank[inner[known]], result[inner[known]] = self.ranks[at[known]], self.results[at[known]]
+            starts = np.flatnonzero(opens)
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(ids)))
+            finished = best == NO_RANK
+            done_ids.append(ids[finished])
+            done_places.append(place[finished])
+            merge = (rank == best) & ~finished
+            after = merge[1:] & merge[:-1]
+            if after.any():  # of overlapping places, as in "aaa", every second one from the left
+                index = np.arange(len(merge))
+                begins = merge & ~np.concatenate([[False], merge[:-1]])
+                merge &= (index - np.maximum.accumulate(np.where(begins, index, 0))) % 2 == 0
+            ids = np.where(merge, result, ids)
+            keep = ~finished
+            keep[np.flatnonzero(merge) + 1] = False
+            ids, place, opens = ids[keep], place[keep], opens[keep]
+        ids, place = np.concatenate(done_ids), np.concatenate(done_places)
+        order = np.argsort(place)
+        ends = (np.searchsorted(place[order], word_ends) * 4).tolist()
+        packed = ids[order].astype("<u4").tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
 def encoded_texts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -115,7 +147,7 @@ def encoded_texts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                ids = [pairs.encode(value) for value in part.column("text").to_pylist()]
+                ids = pairs.encode(part.column("text").to_pylist())
                 decoded = pa.array(map(pairs.decode, ids), pa.string(), size=len(ids))
                 yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
 
