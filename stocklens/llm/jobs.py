@@ -13,6 +13,7 @@ from stocklens.llm.exact_duplicates import exact_duplicates
 from stocklens.llm.fingerprints import near_duplicates
 from stocklens.llm.language import languages, trained_network
 from stocklens.llm.mixing import mixed
+from stocklens.llm.repeated_lines import repeated_lines
 from stocklens.llm.token_counts import token_counts
 
 
@@ -76,3 +77,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors linked by a cosine of 0.9 or more."""
     return similar_vectors(_table(spark, folder, "embeddings"), min_cosine=0.9)
+
+
+def near_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of documents that share four fifths of their words with an earlier line."""
+    return repeated_lines(_table(spark, folder, "documents"), min_similarity=0.8)

@@ -45,11 +45,13 @@ def mixed(
         given = weights.select(F.col("source").alias("given"), F.col("weight").cast("double").alias("weight"))
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("given")), "left").drop("given").fillna(0.0, ["weight"])
     everything = stored(sizes)
-    totals = everything.agg(F.sum("size").alias("all_size"), F.sum(F.when(F.col("size") > 0, F.col("weight"))).alias("all_weight"))
-    rate = F.col("weight") / F.col("all_weight") * F.col("all_size") * epochs / F.col("size")
-    rates = everything.join(F.broadcast(totals)).select(  # one row of totals
-        "source", F.when((F.col("size") > 0) & (F.col("all_weight") > 0), rate).alias("rate")
-    )
+    sized = F.col("size") > 0
+    total = everything.where(sized).agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
+    if total["weight"]:
+        rate = F.col("weight") / F.lit(total["weight"]) * F.lit(total["size"] * epochs) / F.col("size")
+    else:
+        rate = F.lit(None).cast("double")
+    rates = everything.select("source", F.when(sized, rate).alias("rate"))
     chances = stored(_poisson_chances(rates)).select(F.col("source").alias("drawn_source"), "chances")
 
     key = F.xxhash64(F.lit(seed), F.col(f"`{doc_id}`"), F.col(f"`{text}`"))
