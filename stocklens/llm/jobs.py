@@ -13,6 +13,7 @@ from stocklens.llm.exact_duplicates import exact_duplicates
 from stocklens.llm.fingerprints import near_duplicates
 from stocklens.llm.language import languages, trained_network
 from stocklens.llm.mixing import mixed
+from stocklens.llm.passages import repeated_passages
 from stocklens.llm.repeated_lines import repeated_lines
 from stocklens.llm.token_counts import token_counts
 
@@ -82,3 +83,8 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def near_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of documents that share four fifths of their words with an earlier line."""
     return repeated_lines(_table(spark, folder, "documents"), min_similarity=0.8)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document has too, nearly or exactly."""
+    return repeated_passages(_table(spark, folder, "documents"), min_words=50, min_similarity=0.8)
