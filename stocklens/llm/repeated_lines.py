@@ -2,7 +2,9 @@
 
 Lines are compared as sets of words by Jaccard similarity. Words are put in one order, rarest first.
 Two similar lines must then share a word among the first few of each, so lines meet only under those
-words. Their lengths, and the places of the shared word, rule out most pairs before any text is compared.
+words. Their lengths and the places of the shared word rule out many pairs before any text is compared. So does a
+64-bit sketch of each line, in which every word flips one bit: two sketches can't differ in more bits than the
+lines do in words.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from stocklens.operators.joins import broadcast_if_small
 COMMON_SHARE = 20_000  # a word is common if it makes up one in so many words, so there are at most as many
 COMMON = 1 << 62
 FETCHED_ROWS = 500_000
+CROWD = 32
 PARTNERS_AT_ONCE = 64
 SLACK = 1e-9
 
@@ -39,16 +42,16 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, doc_id: str = "
     lines = _lines(rows, _common_words(rows), min_similarity)
     place = F.struct("doc_id", "line_no")
     sets = stored(
-        lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.any_value("size").alias("size"), F.any_value("prefix").alias("prefix"))
+        lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.any_value("size").alias("size"), F.any_value("sketch").alias("sketch"), F.any_value("prefix").alias("prefix"))
     )
-    tokens = sets.select("first.doc_id", "first.line_no", "copies", "size", F.posexplode("prefix").alias("place", "token"))
+    tokens = sets.select("first.doc_id", "first.line_no", "copies", "size", "sketch", F.posexplode("prefix").alias("place", "token"))
     likely = stored(_likely_pairs(tokens, min_similarity).distinct())
     matched = stored(_verified(likely, rows, min_similarity))
 
     # A line whose likeliest partners failed is compared with all others that it could match.
     open_lines = likely.select("doc_id", "line_no").distinct().join(matched, ["doc_id", "line_no"], "left_anti")
     probes = tokens.join(broadcast_if_small(stored(open_lines)), ["doc_id", "line_no"], "left_semi")
-    earlier = tokens.select("token", *(F.col(name).alias(f"of_{name}") for name in ("doc_id", "line_no", "size", "place")))
+    earlier = tokens.select("token", *(F.col(name).alias(f"of_{name}") for name in ("doc_id", "line_no", "size", "sketch", "place")))
     rest = probes.join(earlier, "token").where(_before() & _fits(min_similarity)).select(*likely.columns).distinct()
     rest = _verified(stored(rest.join(likely, likely.columns, "left_anti")), rows, min_similarity)
     matched = matched.unionByName(rest).groupBy("doc_id", "line_no").agg(F.min(F.struct("of_doc_id", "of_line_no")).alias("of"))
@@ -66,7 +69,9 @@ def _before() -> Column:
 def _fits(least: float) -> Column:
     """Whether two lines can be similar, given their sizes and where the first word that they share stands."""
     shared = F.ceil(least / (1 + least) * (F.col("size") + F.col("of_size")) - SLACK)
-    return F.least(F.col("size") - F.col("place"), F.col("of_size") - F.col("of_place")) >= shared
+    enough = F.least(F.col("size") - F.col("place"), F.col("of_size") - F.col("of_place")) >= shared
+    apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("of_sketch")))
+    return enough & (apart <= F.col("size") + F.col("of_size") - 2 * shared)
 
 
 def _common_words(rows: DataFrame) -> dict[str, int]:
@@ -101,75 +106,94 @@ def _lines(rows: DataFrame, common: dict[str, int] | None, least: float) -> Data
                     for line_no, line in enumerate(text.split("\n")):
                         if words := set(line.split()):
                             digest = xxhash.xxh3_128_digest(" ".join(sorted(words)).encode())
-                            size, prefix = len(words), None
+                            size, sketch, prefix = len(words), 0, None
                             if ranks:
                                 order = sorted([known[word] if word in known else xxhash.xxh3_64_intdigest(word) >> 2 for word in words])
+                                for key in order:
+                                    sketch ^= 1 << (key & 63)
                                 prefix = order[: size - math.ceil(least * size - SLACK) + 1]
-                            found.append((doc_id, line_no, int.from_bytes(digest[:8], signed=True), int.from_bytes(digest[8:], signed=True), size, prefix))
-                columns = list(zip(*found, strict=True)) or [()] * 6
-                kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "line_no", "h1", "h2", "size", "prefix"])
+                            found.append((doc_id, line_no, int.from_bytes(digest[:8], signed=True), int.from_bytes(digest[8:], signed=True), size, sketch, prefix))
+                columns = list(zip(*found, strict=True)) or [()] * 7
+                kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.uint64(), pa.list_(pa.int64())]
+                arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+                arrays[5] = arrays[5].view(pa.int64())
+                yield pa.record_batch(arrays, ["doc_id", "line_no", "h1", "h2", "size", "sketch", "prefix"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(split, f"doc_id {kind}, line_no int, h1 long, h2 long, size int, prefix array<long>")
+    return rows.mapInArrow(split, f"doc_id {kind}, line_no int, h1 long, h2 long, size int, sketch long, prefix array<long>")
 
 
 def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
-    """For each line and each word under which it can match an earlier line: the most frequent such line.
+    """Pairs of lines that share one of their rarest words and can be similar.
 
-    One partner suffices to remove a line, and a much-copied line is the likeliest, so a crowd of
-    near copies gives one pair each instead of all pairs.
+    Of a word that very many lines share, each line only gets the most frequent earlier line that it can match. One
+    partner suffices to remove a line, and a much-copied one is the likeliest, so a crowd of near copies gives one
+    pair each instead of all pairs.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "line_no", "of_doc_id", "of_line_no"]
-        for _, doc, line, size, place in _runs(batches):
-            waiting, later, earlier = np.arange(len(doc)), [], []
-            for at in range(0, len(doc), PARTNERS_AT_ONCE):
-                i = slice(at, at + PARTNERS_AT_ONCE)
-                before = (doc[i, None] < doc[waiting]) | (doc[i, None] == doc[waiting]) & (line[i, None] < line[waiting])
-                shared = np.ceil(least / (1 + least) * (size[i, None] + size[waiting]) - SLACK)
-                fits = before & (np.minimum((size - place)[i, None], (size - place)[waiting]) >= shared)
-                found = fits.any(axis=0)
-                later.append(waiting[found])
-                earlier.append(at + fits.argmax(axis=0)[found])
-                waiting = waiting[~found]
+        for crowd, columns in _runs(batches):
+            token, doc, line, size, sketch, place = columns
+
+            def fits(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+                """Whether line i stands before line j and can be similar to it."""
+                shared = np.ceil(least / (1 + least) * (size[i] + size[j]) - SLACK)
+                before = (doc[i] < doc[j]) | (doc[i] == doc[j]) & (line[i] < line[j])
+                near = np.bitwise_count((sketch[i] ^ sketch[j]).view(np.uint64)) <= size[i] + size[j] - 2 * shared
+                return before & near & (np.minimum(size[i] - place[i], size[j] - place[j]) >= shared)
+
+            later, earlier, waiting = [], [], np.arange(len(doc))
+            if crowd:
+                for at in range(0, len(doc), PARTNERS_AT_ONCE):
+                    i = np.arange(at, min(at + PARTNERS_AT_ONCE, len(doc)))
+                    fit = fits(*np.broadcast_arrays(i[:, None], waiting))
+                    found = fit.any(axis=0)
+                    later.append(waiting[found])
+                    earlier.append(i[fit.argmax(axis=0)[found]])
+                    waiting = waiting[~found]
+            else:
+                for apart in range(1, CROWD):
+                    waiting = waiting[waiting < len(doc) - apart]
+                    waiting = waiting[token[waiting] == token[waiting + apart]]
+                    for i, j in ((waiting, waiting + apart), (waiting + apart, waiting)):
+                        fit = fits(i, j)
+                        earlier.append(i[fit])
+                        later.append(j[fit])
             j, i = np.concatenate(later), np.concatenate(earlier)
             if len(j):
                 yield pa.record_batch([pa.array(column) for column in (doc[j], line[j], doc[i], line[i])], names)
 
     dealt = tokens.repartition("token").sortWithinPartitions("token", F.desc("copies"), "doc_id", "line_no")
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return dealt.select("token", "doc_id", "line_no", "size", "place").mapInArrow(pair, f"doc_id {kind}, line_no int, of_doc_id {kind}, of_line_no int")
+    return dealt.select("token", "doc_id", "line_no", "size", "sketch", "place").mapInArrow(pair, f"doc_id {kind}, line_no int, of_doc_id {kind}, of_line_no int")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns of the rows of each word, the first column, if it has two or more."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[np.ndarray]]]:
+    """Sorted rows as columns: those of many words together, or all of one word that has ``CROWD`` or more."""
     held: list[list[np.ndarray]] = []
 
-    def run() -> Iterator[list[np.ndarray]]:
-        if sum(len(part[0]) for part in held) > 1:
-            yield [np.concatenate(column) for column in zip(*held, strict=True)]
+    def whole(parts: list[list[np.ndarray]]) -> Iterator[tuple[bool, list[np.ndarray]]]:
+        columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(columns[0])) + 1])
+        sizes = np.diff(starts, append=len(columns[0]))
+        for start, size in zip(starts[sizes >= CROWD].tolist(), sizes[sizes >= CROWD].tolist(), strict=True):
+            yield True, [column[start : start + size] for column in columns]
+        few = np.repeat((sizes > 1) & (sizes < CROWD), sizes)
+        if few.any():
+            yield False, [column[few] for column in columns]
 
     for batch in batches:
         columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        token = columns[0]
-        if not len(token):
+        if not len(columns[0]):
             continue
-        if held and held[-1][0][0] != token[0]:
-            yield from run()
+        last = int(np.searchsorted(columns[0], columns[0][-1]))  # where the last word begins, which may go on
+        if last or (held and held[-1][0][-1] != columns[0][0]):
+            yield from whole([*held, [column[:last] for column in columns]])
             held = []
-        starts = np.concatenate([[0], np.flatnonzero(token[1:] != token[:-1]) + 1])
-        ends = np.append(starts[1:], len(token))
-        if len(starts) > 1:
-            held.append([column[: ends[0]] for column in columns])
-            yield from run()
-            held = []
-            inner = np.flatnonzero(ends[1:-1] - starts[1:-1] > 1) + 1
-            for start, end in zip(starts[inner].tolist(), ends[inner].tolist(), strict=True):
-                yield [column[start:end] for column in columns]
-        held.append([column[starts[-1] :].copy() for column in columns])
-    yield from run()
+        held.append([column[last:].copy() for column in columns])
+    if held:
+        yield from whole(held)
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
