@@ -75,8 +75,11 @@ class _Rounded:
 
 def _links(part: pd.DataFrame, min_cosine: float, a: int, b: int) -> pd.DataFrame:
     """Compare group ``a`` with group ``b``: the links of each node, and roots that connect the nodes as their links do."""
-    left = _Rounded(part[part["own"] == a])
-    right = left if a == b else _Rounded(part[part["own"] == b])
+    one, other = part[part["own"] == a], part[part["own"] == b]
+    if one.empty or other.empty:
+        return pd.DataFrame({"node": [], "root": [], "links": []}, dtype="int64")
+    left = _Rounded(one)
+    right = left if a == b else _Rounded(other)
     # Sums of products of whole numbers are exact in single precision below 2^24.
     exact = np.float32 if left.whole.shape[1] * 127**2 < 1 << 24 else np.float64
     turned = right.whole.T.astype(exact)

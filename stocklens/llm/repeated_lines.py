@@ -207,7 +207,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     places = pairs.select("doc_id", "line_no").unionByName(pairs.select(F.col("of_doc_id").alias("doc_id"), F.col("of_line_no").alias("line_no")))
     places = broadcast_if_small(stored(places.distinct()), FETCHED_ROWS)
     lines = rows.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    lines = stored(lines.join(places, ["doc_id", "line_no"], "left_semi"))
+    lines = lines.join(places, ["doc_id", "line_no"], "left_semi")
     other = lines.select(*(F.col(name).alias(f"of_{name}") for name in lines.columns))
     both = pairs.join(lines, ["doc_id", "line_no"]).join(other, ["of_doc_id", "of_line_no"])
     return both.where(similar("line", "of_line")).select("doc_id", "line_no", "of_doc_id", "of_line_no")
