@@ -97,11 +97,13 @@ def catalog_counts(catalog_pages: DataFrame) -> DataFrame:
 def catalog_failed_pages(catalog_pages: DataFrame) -> DataFrame:
     """Failed page requests, and whether a later successful response recovered the page.
 
+    A request without a response has a null status and failed too.
+
     Columns: response_id, brand_id, page, status, fetched_at, recovered.
     """
     last_ok = catalog_pages.filter(F.col("status") == 200).groupBy("brand_id", "page").agg(
         F.max("fetched_at").alias("last_ok_at"))
-    failed = catalog_pages.filter(F.col("status") != 200).select(
+    failed = catalog_pages.filter(~F.col("status").eqNullSafe(200)).select(
         "response_id", "brand_id", "page", "status", "fetched_at")
     joined = failed.join(last_ok, ["brand_id", "page"], "left")
     return joined.select("response_id", "brand_id", "page", "status", "fetched_at",

@@ -124,8 +124,8 @@ class _TreeBuilder(HTMLParser):
             if current == tag:
                 del self.stack[i:]
                 return
-            if table_part and current == "table":
-                return
+            if current == "table" or not table_part and current in _CELL:
+                return  # a stray end tag closes nothing outside its cell or table
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)

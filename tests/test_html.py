@@ -26,6 +26,14 @@ def test_unclosed_cells_are_closed_like_a_browser():
     assert texts(markup, "td.requestedPackageStatus .availability-flag") == ["ok"]
 
 
+def test_stray_end_tags_in_a_cell_leave_the_table_open():
+    markup = ('<div><span><table><tr class="values-tr"><td class="qty-available">5</div></span></td>'
+              '<td class="requestedPackageStatus">ok</p></td></tr><tr class="values-tr">'
+              '<td class="qty-available">6</td></tr></table></span></div>')
+    assert texts(markup, "tr.values-tr td.qty-available") == ["5", "6"]
+    assert texts(markup, "tr.values-tr td.requestedPackageStatus") == ["ok"]
+
+
 def test_script_content_does_not_close_elements():
     markup = '<p class="x">a<script>if (a < b) { document.write("</p>") }</script>b</p>'
     assert texts(markup, "p.x")[0].endswith("b")
