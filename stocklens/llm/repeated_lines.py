@@ -46,14 +46,16 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, doc_id: str = "
     )
     tokens = sets.select("first.doc_id", "first.line_no", "copies", "size", "sketch", F.posexplode("prefix").alias("place", "token"))
     likely = stored(_likely_pairs(tokens, min_similarity).distinct())
-    matched = stored(_verified(likely, rows, min_similarity))
-
-    # A line whose likeliest partners failed is compared with all others that it could match.
-    open_lines = likely.select("doc_id", "line_no").distinct().join(matched, ["doc_id", "line_no"], "left_anti")
-    probes = tokens.join(broadcast_if_small(stored(open_lines)), ["doc_id", "line_no"], "left_semi")
-    earlier = tokens.select("token", *(F.col(name).alias(f"of_{name}") for name in ("doc_id", "line_no", "size", "sketch", "place")))
-    rest = probes.join(earlier, "token").where(_before() & _fits(min_similarity)).select(*likely.columns).distinct()
-    rest = _verified(stored(rest.join(likely, likely.columns, "left_anti")), rows, min_similarity)
+    pair = ["doc_id", "line_no", "of_doc_id", "of_line_no"]
+    matched = stored(_verified(likely.select(*pair).distinct(), rows, min_similarity))
+
+    # A line that got one partner out of a crowd, and doesn't match it, is compared with the others of that crowd.
+    left = stored(likely.where("token is not null").select("doc_id", "line_no", "token").distinct().join(matched, ["doc_id", "line_no"], "left_anti"))
+    crowds = tokens.join(broadcast_if_small(left.select("token").distinct()), "token", "left_semi")
+    probes = crowds.join(broadcast_if_small(left), ["doc_id", "line_no", "token"], "left_semi")
+    earlier = crowds.select("token", *(F.col(name).alias(f"of_{name}") for name in ("doc_id", "line_no", "size", "sketch", "place")))
+    rest = probes.join(earlier, "token").where(_before() & _fits(min_similarity)).select(*pair).distinct()
+    rest = _verified(stored(rest), rows, min_similarity)
     matched = matched.unionByName(rest).groupBy("doc_id", "line_no").agg(F.min(F.struct("of_doc_id", "of_line_no")).alias("of"))
 
     known = sets.where("copies > 1").select("h1", "h2", "first")
@@ -128,11 +130,11 @@ def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
 
     Of a word that very many lines share, each line only gets the most frequent earlier line that it can match. One
     partner suffices to remove a line, and a much-copied one is the likeliest, so a crowd of near copies gives one
-    pair each instead of all pairs.
+    pair each instead of all pairs. ``token`` tells the word of such a pair and is null for others.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "line_no", "of_doc_id", "of_line_no"]
+        names = ["doc_id", "line_no", "of_doc_id", "of_line_no", "token"]
         for crowd, columns in _runs(batches):
             token, doc, line, size, sketch, place = columns
 
@@ -162,11 +164,12 @@ def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
                         later.append(j[fit])
             j, i = np.concatenate(later), np.concatenate(earlier)
             if len(j):
-                yield pa.record_batch([pa.array(column) for column in (doc[j], line[j], doc[i], line[i])], names)
+                shared = pa.array(token[j]) if crowd else pa.nulls(len(j), pa.int64())
+                yield pa.record_batch([*map(pa.array, (doc[j], line[j], doc[i], line[i])), shared], names)
 
     dealt = tokens.repartition("token").sortWithinPartitions("token", F.desc("copies"), "doc_id", "line_no")
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return dealt.select("token", "doc_id", "line_no", "size", "sketch", "place").mapInArrow(pair, f"doc_id {kind}, line_no int, of_doc_id {kind}, of_line_no int")
+    return dealt.select("token", "doc_id", "line_no", "size", "sketch", "place").mapInArrow(pair, f"doc_id {kind}, line_no int, of_doc_id {kind}, of_line_no int, token long")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[np.ndarray]]]:
