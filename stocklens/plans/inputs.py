@@ -79,9 +79,10 @@ class Inputs:
         return read_table(self.spark, self.folder, name)
 
     def files_of(self, df: DataFrame) -> str:
-        """A fingerprint of the files a table is read from, so that shared tables derived from
-        it are rebuilt when files are added or replaced under other names."""
-        return hashlib.sha1("\n".join(sorted(df.inputFiles())).encode("utf-8")).hexdigest()
+        """A fingerprint of the files a table is read from (path, size and time of change), so that
+        shared tables derived from it are rebuilt when files are added or replaced."""
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        return str(tuple(df.select(file.alias("file")).distinct().agg(F.count("*"), F.bit_xor("file")).first()))
 
     @cached_property
     def captures(self) -> DataFrame:
