@@ -3,32 +3,38 @@
 Lines are compared as sets of words by Jaccard similarity. Words are put in one order, rarest first.
 Two similar lines must then share a word among the first few of each, so lines meet only under those
 words. Their lengths and the places of the shared word rule out many pairs before any text is compared. So does a
-64-bit sketch of each line, in which every word flips one bit: two sketches can't differ in more bits than the
+128-bit sketch of each line, in which every word flips one bit: two sketches can't differ in more bits than the
 lines do in words.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.llm.common import stored
 from stocklens.operators.joins import broadcast_if_small
 
-COMMON_SHARE = 20_000  # a word is common if it makes up one in so many words, so there are at most as many
+COMMON_SHARE = 50_000  # a word is common if it makes up one in so many words, so there are at most as many
 COMMON = 1 << 62
 FETCHED_ROWS = 500_000
 CROWD = 32
 PARTNERS_AT_ONCE = 64
+ROWS_AT_ONCE = 1 << 16
 SLACK = 1e-9
+SKETCH = ["sketch_1", "sketch_2"]
+PART_BYTES = 1 << 20
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
+BYTE_VALUES = np.random.default_rng(1).integers(1 << 64, size=256, dtype=np.uint64)
+SEEDS = np.random.default_rng(2).integers(1 << 64, size=2, dtype=np.uint64)
+WIDE_SPACES = [chr(i).encode() for i in range(128, 1 << 16) if chr(i).isspace()]
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -42,9 +48,9 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, doc_id: str = "
     lines = _lines(rows, _common_words(rows), min_similarity)
     place = F.struct("doc_id", "line_no")
     sets = stored(
-        lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("copies"), F.any_value("size").alias("size"), F.any_value("sketch").alias("sketch"), F.any_value("prefix").alias("prefix"))
+        lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("copies"), *(F.any_value(name).alias(name) for name in ("size", *SKETCH, "prefix")))
     )
-    tokens = sets.select("first.doc_id", "first.line_no", "copies", "size", "sketch", F.posexplode("prefix").alias("place", "token"))
+    tokens = sets.select("first.doc_id", "first.line_no", "copies", "size", *SKETCH, F.posexplode("prefix").alias("place", "token"))
     likely = stored(_likely_pairs(tokens, min_similarity).distinct())
     pair = ["doc_id", "line_no", "of_doc_id", "of_line_no"]
     matched = stored(_verified(likely.select(*pair).distinct(), rows, min_similarity))
@@ -53,7 +59,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, doc_id: str = "
     left = stored(likely.where("token is not null").select("doc_id", "line_no", "token").distinct().join(matched, ["doc_id", "line_no"], "left_anti"))
     crowds = tokens.join(broadcast_if_small(left.select("token").distinct()), "token", "left_semi")
     probes = crowds.join(broadcast_if_small(left), ["doc_id", "line_no", "token"], "left_semi")
-    earlier = crowds.select("token", *(F.col(name).alias(f"of_{name}") for name in ("doc_id", "line_no", "size", "sketch", "place")))
+    earlier = crowds.select("token", *(F.col(name).alias(f"of_{name}") for name in ("doc_id", "line_no", "size", *SKETCH, "place")))
     rest = probes.join(earlier, "token").where(_before() & _fits(min_similarity)).select(*pair).distinct()
     rest = _verified(stored(rest), rows, min_similarity)
     matched = matched.unionByName(rest).groupBy("doc_id", "line_no").agg(F.min(F.struct("of_doc_id", "of_line_no")).alias("of"))
@@ -72,57 +78,137 @@ def _fits(least: float) -> Column:
     """Whether two lines can be similar, given their sizes and where the first word that they share stands."""
     shared = F.ceil(least / (1 + least) * (F.col("size") + F.col("of_size")) - SLACK)
     enough = F.least(F.col("size") - F.col("place"), F.col("of_size") - F.col("of_place")) >= shared
-    apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("of_sketch")))
+    apart = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"of_{name}"))) for name in SKETCH)
     return enough & (apart <= F.col("size") + F.col("of_size") - 2 * shared)
 
 
-def _common_words(rows: DataFrame) -> dict[str, int]:
-    """Common words by how common they are. Counts only order the words; any order gives the same result."""
+def _common_words(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Common words, as sorted hashes, and how common each is. Counts only order the words; any order gives the same result."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Counter()
-            for text in batch.column("text").to_pylist():
-                words.update(text.split())
-            total = words.total()
-            often = [(word, n) for word, n in words.items() if n * COMMON_SHARE >= total]
-            yield pa.record_batch([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64()), pa.array([total] + [0] * (len(often) - 1), pa.int64())[: len(often)]], ["word", "n", "total"])
-
-    counts = stored(rows.select("text").mapInArrow(count, "word string, n long, total long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+            for part in _parts(batch):
+                words, counts = np.unique(line_words(part.column("text"))[3], return_counts=True)
+                often = counts * COMMON_SHARE >= counts.sum()
+                totals = np.zeros(often.sum() + 1, dtype=np.int64)
+                totals[0] = counts.sum()
+                yield pa.record_batch([np.append(0, words[often].view(np.int64)), np.append(0, counts[often]), totals], ["word", "n", "total"])
+
+    counts = stored(rows.select("text").mapInArrow(count, "word long, n long, total long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
     total = counts.agg(F.sum("total")).first()[0] or 0
-    common = counts.where(F.col("n") * COMMON_SHARE >= total).orderBy("n", "word").collect()
-    return {row.word: COMMON + i for i, row in enumerate(common)}
+    common = counts.where((F.col("n") > 0) & (F.col("n") * COMMON_SHARE >= total)).orderBy("n", "word").collect()
+    words = np.array([row.word for row in common], dtype=np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], order.astype(np.uint64) + np.uint64(COMMON)
 
 
-def _lines(rows: DataFrame, common: dict[str, int] | None, least: float) -> DataFrame:
-    """Each line with words: a 128-bit digest of its set of words and, if ``common`` is given, its size and its rarest words."""
+def _lines(rows: DataFrame, common: tuple[np.ndarray, np.ndarray] | None, least: float) -> DataFrame:
+    """Each line with words: a 128-bit digest of its set of words and, if ``common`` is given, its size, sketch and rarest words."""
     ranks = rows.sparkSession.sparkContext.broadcast(common) if common is not None else None
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ranks.value if ranks else {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                found = []
-                part = batch.slice(at, 1000)
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    for line_no, line in enumerate(text.split("\n")):
-                        if words := set(line.split()):
-                            digest = xxhash.xxh3_128_digest(" ".join(sorted(words)).encode())
-                            size, sketch, prefix = len(words), 0, None
-                            if ranks:
-                                order = sorted([known[word] if word in known else xxhash.xxh3_64_intdigest(word) >> 2 for word in words])
-                                for key in order:
-                                    sketch ^= 1 << (key & 63)
-                                prefix = order[: size - math.ceil(least * size - SLACK) + 1]
-                            found.append((doc_id, line_no, int.from_bytes(digest[:8], signed=True), int.from_bytes(digest[8:], signed=True), size, sketch, prefix))
-                columns = list(zip(*found, strict=True)) or [()] * 7
-                kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.uint64(), pa.list_(pa.int64())]
-                arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-                arrays[5] = arrays[5].view(pa.int64())
-                yield pa.record_batch(arrays, ["doc_id", "line_no", "h1", "h2", "size", "sketch", "prefix"])
+            for part in _parts(batch):
+                doc, line_no, line, word = line_words(part.column("text"))
+                if not len(word):
+                    continue
+                key = word >> np.uint64(2)
+                if ranks and len(ranks.value[0]):
+                    known, rank = ranks.value
+                    at = np.minimum(np.searchsorted(known, word), len(known) - 1)
+                    key = np.where(known[at] == word, rank[at], key)
+                order = np.argsort(key)
+                order = order[np.argsort(line[order].astype(np.min_scalar_type(len(doc))), kind="stable")]
+                line, word, key = line[order], word[order], key[order]
+                new = np.append(True, (line[1:] != line[:-1]) | (word[1:] != word[:-1]))
+                line, word, key = line[new], word[new], key[new]
+                starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+                size = np.diff(starts, append=len(line))
+                digests = [np.add.reduceat(_mixed(word ^ seed), starts).view(np.int64) for seed in SEEDS]
+                columns = [part.column("doc_id").take(pa.array(doc)), pa.array(line_no.astype(np.int32)), *map(pa.array, digests)]
+                if ranks:
+                    bit, half = np.uint64(1) << (word & np.uint64(63)), word >> np.uint64(63)
+                    sketch = [np.bitwise_xor.reduceat(bit * part, starts).view(np.int64) for part in (half, 1 - half)]
+                    rarest = size - np.ceil(least * size - SLACK).astype(np.int64) + 1
+                    chosen = key[np.arange(len(key)) - np.repeat(starts, size) < np.repeat(rarest, size)]
+                    prefix = pa.ListArray.from_arrays(np.append(0, np.cumsum(rarest)).astype(np.int32), chosen.view(np.int64))
+                    columns += [pa.array(size.astype(np.int32)), *map(pa.array, sketch), prefix]
+                yield pa.record_batch(columns, names)
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(split, f"doc_id {kind}, line_no int, h1 long, h2 long, size int, sketch long, prefix array<long>")
+    schema = f"doc_id {kind}, line_no int, h1 long, h2 long" + (", size int, sketch_1 long, sketch_2 long, prefix array<long>" if ranks else "")
+    names = [column.split()[0] for column in schema.split(", ")]
+    return rows.mapInArrow(split, schema)
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``PART_BYTES`` of text each; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + PART_BYTES, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all lines: for each line that has any its text's place and its number, and for each word its line and 64-bit hash.
+
+    A word's hash is a polynomial of its bytes, so that running sums over the whole buffer give those of all words.
+    """
+    texts = texts.cast(pa.string())
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    texts_at = (ends[:-1] - ends[0]).astype(np.int64)
+
+    filled = np.append(_filled(data), False)
+    begins, stops = filled.copy(), np.append(filled[:-1] & ~filled[1:], False)
+    begins[1:] &= ~filled[:-1]
+    begins[texts_at] = filled[texts_at]
+    inner = texts_at[texts_at > 0]
+    stops[inner - 1] = filled[inner - 1]
+    start, stop = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+    powers, inverse = _powers(max(PART_BYTES, 1 << len(data).bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers[: len(data)], dtype=np.uint64))
+    word = _mixed((sums[stop] - sums[start]) * inverse[start])
+
+    breaks = np.flatnonzero(data == ord("\n"))
+    of_text = np.searchsorted(texts_at, breaks, "right") - 1
+    number = np.arange(1, len(breaks) + 1) - np.searchsorted(breaks, texts_at)[of_text]
+    doc, line_no = np.append(np.arange(len(texts_at)), of_text), np.append(np.zeros(len(texts_at), np.int64), number)
+    order = np.lexsort((line_no, doc))
+    lines_at = np.append(texts_at, breaks + 1)[order]
+    count = np.diff(np.searchsorted(start, lines_at), append=len(start))
+    some = order[count > 0]
+    return doc[some], line_no[some], np.repeat(np.arange(len(some)), count[count > 0]), word
+
+
+def _filled(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to words, that is, not to any Unicode white space."""
+    filled = (data > 32) | (data < 9) | ((data > 13) & (data < 28))
+    lead = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
+    for space in WIDE_SPACES:
+        if len(lead):
+            at = lead[data[lead] == space[0]]
+            for i in range(1, len(space)):
+                at = at[data[at + i] == space[i]]
+            for i in range(len(space)):
+                filled[at + i] = False
+    return filled
+
+
+@functools.lru_cache(maxsize=2)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(count, x, np.uint64)), dtype=np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(BASE)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(BASE)
+    return x ^ (x >> np.uint64(32))
 
 
 def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
@@ -136,20 +222,22 @@ def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "line_no", "of_doc_id", "of_line_no", "token"]
         for crowd, columns in _runs(batches):
-            token, doc, line, size, sketch, place = columns
+            token, doc, line, size, *sketch, place = columns
+
+            def before(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+                return (doc[i] < doc[j]) | (doc[i] == doc[j]) & (line[i] < line[j])
 
             def fits(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-                """Whether line i stands before line j and can be similar to it."""
+                """Whether lines i and j can be similar."""
                 shared = np.ceil(least / (1 + least) * (size[i] + size[j]) - SLACK)
-                before = (doc[i] < doc[j]) | (doc[i] == doc[j]) & (line[i] < line[j])
-                near = np.bitwise_count((sketch[i] ^ sketch[j]).view(np.uint64)) <= size[i] + size[j] - 2 * shared
-                return before & near & (np.minimum(size[i] - place[i], size[j] - place[j]) >= shared)
+                apart = sum(np.bitwise_count((half[i] ^ half[j]).view(np.uint64)).astype(np.int32) for half in sketch)
+                return (apart <= size[i] + size[j] - 2 * shared) & (np.minimum(size[i] - place[i], size[j] - place[j]) >= shared)
 
             later, earlier, waiting = [], [], np.arange(len(doc))
             if crowd:
                 for at in range(0, len(doc), PARTNERS_AT_ONCE):
                     i = np.arange(at, min(at + PARTNERS_AT_ONCE, len(doc)))
-                    fit = fits(*np.broadcast_arrays(i[:, None], waiting))
+                    fit = fits(i[:, None], waiting) & before(i[:, None], waiting)
                     found = fit.any(axis=0)
                     later.append(waiting[found])
                     earlier.append(i[fit.argmax(axis=0)[found]])
@@ -158,10 +246,11 @@ def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
                 for apart in range(1, CROWD):
                     waiting = waiting[waiting < len(doc) - apart]
                     waiting = waiting[token[waiting] == token[waiting + apart]]
-                    for i, j in ((waiting, waiting + apart), (waiting + apart, waiting)):
-                        fit = fits(i, j)
-                        earlier.append(i[fit])
-                        later.append(j[fit])
+                    fit = waiting[fits(waiting, waiting + apart)]
+                    for i, j in ((fit, fit + apart), (fit + apart, fit)):
+                        first = before(i, j)
+                        earlier.append(i[first])
+                        later.append(j[first])
             j, i = np.concatenate(later), np.concatenate(earlier)
             if len(j):
                 shared = pa.array(token[j]) if crowd else pa.nulls(len(j), pa.int64())
@@ -169,7 +258,7 @@ def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
 
     dealt = tokens.repartition("token").sortWithinPartitions("token", F.desc("copies"), "doc_id", "line_no")
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return dealt.select("token", "doc_id", "line_no", "size", "sketch", "place").mapInArrow(pair, f"doc_id {kind}, line_no int, of_doc_id {kind}, of_line_no int, token long")
+    return dealt.select("token", "doc_id", "line_no", "size", *SKETCH, "place").mapInArrow(pair, f"doc_id {kind}, line_no int, of_doc_id {kind}, of_line_no int, token long")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[np.ndarray]]]:
@@ -186,15 +275,17 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[np.nda
         if few.any():
             yield False, [column[few] for column in columns]
 
+    rows = 0
     for batch in batches:
-        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        if not len(columns[0]):
+        if not batch.num_rows:
             continue
-        last = int(np.searchsorted(columns[0], columns[0][-1]))  # where the last word begins, which may go on
-        if last or (held and held[-1][0][-1] != columns[0][0]):
-            yield from whole([*held, [column[:last] for column in columns]])
-            held = []
-        held.append([column[last:].copy() for column in columns])
+        held.append([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        rows += batch.num_rows
+        if rows >= ROWS_AT_ONCE and held[0][0][0] != held[-1][0][-1]:
+            columns = [np.concatenate(column) for column in zip(*held, strict=True)]
+            last = int(np.searchsorted(columns[0], columns[0][-1]))  # where the last word begins, which may go on
+            yield from whole([[column[:last] for column in columns]])
+            held, rows = [[column[last:].copy() for column in columns]], len(columns[0]) - last
     if held:
         yield from whole(held)
 
