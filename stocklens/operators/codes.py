@@ -64,17 +64,31 @@ def fetch_requests(code_sheet: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
 
 def component_requests(edges: DataFrame, profile: SiteProfile = DEFAULT_PROFILE,
                        base: str | None = None) -> DataFrame:
-    """Component page requests for BOM edges, one per distinct component.
+    """The component page requests of each run: one per component that the run's bundles list.
 
-    The stored history fetched a component once per listing bundle; requesting each distinct
-    component once per run gives the same stock for a fraction of the requests.
-    Columns: kind, key, url.
+    ``edges`` is the output of :func:`stocklens.operators.extract.bom_edges` for bundle pages.
+    A component that many bundles share is requested once and serves them all.
+    Columns: run_id, kind, key, url, n_bundles.
     """
     root = profile.base_url if base is None else base
-    keys = edges.select(F.col("component_sku").alias("key")).distinct()
-    return keys.select(F.lit("component").alias("kind"), "key",
+    keys = edges.groupBy("run_id", F.col("component_sku").alias("key")).agg(
+        F.count_distinct("parent_sku").alias("n_bundles"))
+    return keys.select("run_id", F.lit("component").alias("kind"), "key",
                        F.concat(F.lit(root + profile.detail_path), "key",
-                                F.lit(profile.component_suffix)).alias("url"))
+                                F.lit(profile.component_suffix)).alias("url"), "n_bundles")
+
+
+def resume_requests(requests: DataFrame, captures: DataFrame) -> DataFrame:
+    """The ``requests`` (kind, key, url) that an interrupted run still needs.
+
+    ``captures`` are the run's own. A request is done once any attempt at it got status 200;
+    ``n_attempts`` counts the failed attempts at the others, 0 for pages never tried.
+    Columns: kind, key, url, n_attempts.
+    """
+    tried = captures.groupBy("kind", "key").agg(
+        F.count_distinct("capture_id").alias("n"), F.max(F.col("status").eqNullSafe(200)).alias("done"))
+    left = requests.join(tried, ["kind", "key"], "left").filter(~F.coalesce("done", F.lit(False)))
+    return left.select("kind", "key", "url", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_attempts"))
 
 
 def due_for_refresh(code_sheet: DataFrame, captures: DataFrame, as_of: datetime,

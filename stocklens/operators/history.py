@@ -50,6 +50,40 @@ def stock_steps(resolved: DataFrame) -> DataFrame:
     return per_run.withColumn("previous_amount", F.lag("stock_amount").over(w))
 
 
+def stock_runout(resolved: DataFrame) -> DataFrame:
+    """In how many days each product's stock will run out, from how fast it fell between runs.
+
+    ``resolved`` is the output of :func:`stocklens.operators.stock.resolved_stock` with bundle
+    flags; bundles and unknown amounts are left out. Only falls count as use, since a rise is a
+    restock. Products without a fall, or seen at one moment only, give no row.
+    Columns: sku, fetched_at, stock_amount, daily_use, days_left.
+    """
+    per_run = newest_per(resolved, ["sku", "run_id"], ["fetched_at", "capture_id"], ["stock_amount", "is_bundle"])
+    known = per_run.filter(F.col("stock_amount").isNotNull() & ~F.col("is_bundle"))
+    previous = F.lag("stock_amount").over(Window.partitionBy("sku").orderBy("fetched_at", "run_id"))
+    steps = known.withColumn("fall", F.greatest(previous - F.col("stock_amount"), F.lit(0)))
+    per_sku = steps.groupBy("sku").agg(
+        F.sum("fall").alias("outflow"), F.max(F.struct("fetched_at", "run_id", "stock_amount")).alias("last"),
+        ((F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at"))) / F.lit(86_400e6)).alias("days"))
+    used = per_sku.filter((F.col("outflow") > 0) & (F.col("days") > 0))
+    used = used.withColumn("daily_use", F.col("outflow") / F.col("days"))
+    return used.select("sku", "last.fetched_at", "last.stock_amount", "daily_use",
+                       (F.col("last.stock_amount") / F.col("daily_use")).alias("days_left"))
+
+
+def component_stock_history(component_stock: DataFrame, bottlenecks: DataFrame) -> DataFrame:
+    """Each bundle component's stock in every run that fetched it, and how many bundles it limited.
+
+    A run's newest capture of a component counts; its stock is null if that fetch failed or
+    the amount is unknown. Columns: sku, run_id, fetched_at, stock, n_limited.
+    """
+    newest = newest_per(component_stock, ["sku", "run_id"], ["fetched_at", "capture_id"], ["stock"])
+    limited = bottlenecks.groupBy(F.col("component_sku").alias("sku"), "run_id").agg(
+        F.count_distinct(bottlenecks["sku"]).alias("n"))
+    return newest.join(limited, ["sku", "run_id"], "left").select(
+        "sku", "run_id", "fetched_at", "stock", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_limited"))
+
+
 def stockouts(resolved: DataFrame) -> DataFrame:
     """SKUs whose stock fell from a positive amount to zero between consecutive runs.
 

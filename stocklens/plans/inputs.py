@@ -94,6 +94,8 @@ class Inputs:
 
     @cached_property
     def catalog_pages(self) -> DataFrame:
+        # An item that repeats a JSON key keeps its last value, rather than making its page unreadable.
+        self.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         return self.table("catalog_pages")
 
     @cached_property

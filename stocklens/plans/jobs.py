@@ -178,6 +178,22 @@ def fetch_requests(spark: SparkSession, folder: str, base: str | None = None) ->
     return codes.fetch_requests(Inputs(spark, folder).code_sheet, base=base)
 
 
+def component_requests(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Each run's component page requests, every component once."""
+    return codes.component_requests(ex.bom_edges(Inputs(spark, folder).details.filter("page.is_bundle")), base=base)
+
+
+def resume_requests(spark: SparkSession, folder: str, run_id: int | None = None, base: str | None = None) -> DataFrame:
+    """The page requests that a run (by default the one started last) still needs."""
+    i = Inputs(spark, folder)
+    run = F.lit(run_id) if run_id is not None else i.report_runs.select(
+        F.max_by("run_id", F.struct("started_at", "run_id"))).scalar()
+    bundles = i.details.filter(F.col("page.is_bundle") & (F.col("run_id") == run))
+    components = codes.component_requests(ex.bom_edges(bundles), base=base).select("kind", "key", "url")
+    requests = codes.fetch_requests(i.code_sheet, base=base).unionByName(components)
+    return codes.resume_requests(requests, i.captures.filter(F.col("run_id") == run))
+
+
 def due_for_refresh(spark: SparkSession, folder: str, as_of: datetime | Column | None = None,
                     ttl: timedelta = DEFAULT_TTL, margin: timedelta = DEFAULT_MARGIN) -> DataFrame:
     """Input codes whose product page is missing or older than ``ttl - margin`` at ``as_of``.
@@ -314,6 +330,17 @@ def stockouts(spark: SparkSession, folder: str) -> DataFrame:
     return history.stockouts(stock.resolved_stock(Inputs(spark, folder).details))
 
 
+def stock_runout(spark: SparkSession, folder: str) -> DataFrame:
+    """Days until each product's supplier stock runs out at its recent use."""
+    return history.stock_runout(stock.resolved_stock(Inputs(spark, folder).details, with_bundle_flag=True))
+
+
+def component_stock_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each component's stock per run and the number of bundles it limited."""
+    i = Inputs(spark, folder)
+    return history.component_stock_history(ex.component_stock(i.components), stock.bundle_bottlenecks(i.details, i.components))
+
+
 def restocks(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs whose stock came back from zero to positive between consecutive runs."""
     return history.restocks(stock.resolved_stock(Inputs(spark, folder).details))

@@ -1,7 +1,7 @@
 """Scanning the shop's paged product API into ``catalog_pages`` rows.
 
 A scan first sizes every brand with one request for page 1 (its ``total_count`` header),
-plans the pages from that header, then requests every planned page, page 1 included. Each
+plans the pages from that header, then requests the others; the first response is page 1. Each
 response becomes one row: a failed page stays visible as a row with its status (or status
 null after a transport error) and never fails the scan, and a brand whose sizing request
 fails has no other rows.
@@ -97,8 +97,8 @@ def scan_catalog(brands: DataFrame, transport_factory: Callable[[], CatalogTrans
     typed(sizing).write.parquet(sizing_path)
     sized = spark.read.schema(CATALOG_PAGES).parquet(sizing_path)
 
-    planned = page_plan(sized, page_size).filter(F.col("n_pages") > 0).select(
-        "brand_id", F.explode(F.sequence(F.lit(1), F.col("n_pages"))).alias("page"))
+    planned = page_plan(sized, page_size).filter(F.col("n_pages") > 1).select(
+        "brand_id", F.explode(F.sequence(F.lit(2), F.col("n_pages"))).alias("page"))
     pages = planned.repartition(partitions).mapInPandas(
         _requester(transport_factory, scan_id, "pages", page_size, clock), CATALOG_PAGES)
     typed(pages).write.parquet(pages_path)

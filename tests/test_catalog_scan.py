@@ -3,35 +3,26 @@
 from __future__ import annotations
 
 import json
-import os
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from stocklens.operators.catalog import catalog_skus, combine_catalogs, for_brand, page_plan
+from stocklens.operators.catalog import catalog_failed_pages, catalog_skus, combine_catalogs, for_brand, page_plan
 from stocklens.sources.catalog_api import ApiResponse, scan_catalog
 
 # A made-up API: brand 1 lists 250 items (3 pages, page 2 answers 429), brand 2 fails its
-# sizing request, brand 3 raises a transport error on page 1 of the scan, brand 4 has a
-# header that is not a number.
-TOTALS = {1: "250", 3: "5", 4: "n/a"}
+# sizing request, brand 3 raises a transport error on page 2, brand 4 has a header that is
+# not a number.
+TOTALS = {1: "250", 3: "105", 4: "n/a"}
 
 
-def fake_api(marker_dir):
-    """A transport factory; brand 3's page 1 answers once, then fails (a marker file remembers)."""
-    marker = os.path.join(marker_dir, "brand3-page1")
+def fake_api():
+    return answer
 
-    def factory():
-        return lambda brand_id, page, page_size: answer(brand_id, page, page_size, marker)
 
-    return factory
-
-
-def answer(brand_id, page, page_size, marker):
-    if brand_id == 3 and page == 1:
-        if os.path.exists(marker):
-            raise ConnectionError("made up for the test")
-        open(marker, "w").close()
+def answer(brand_id, page, page_size):
+    if brand_id == 3 and page == 2:
+        raise ConnectionError("made up for the test")
     if brand_id == 2:
         return ApiResponse(500, None, '{"error": "made up"}')
     if brand_id == 1 and page == 2:
@@ -49,22 +40,23 @@ def fixed_clock():
 
 def test_scan_sizes_plans_and_keeps_failed_pages(spark, tmp_path):
     brands = spark.createDataFrame([(1,), (2,), (3,), (4,), (1,)], "brand_id bigint")
-    scanned = scan_catalog(brands, fake_api(str(tmp_path)), str(tmp_path / "catalog"), partitions=1, clock=fixed_clock)
+    scanned = scan_catalog(brands, fake_api, str(tmp_path / "catalog"), partitions=1, clock=fixed_clock)
     rows = sorted(((r.brand_id, r.page, r.status) for r in scanned.collect()), key=repr)
-    # Sizing: one page-1 request per brand. Pages: brand 1 pages 1-3 (page 2 failed), brand 3
-    # page 1 (transport error, status null); brand 2 failed sizing, brand 4 planned nothing.
+    # Page 1 of each brand sizes it and is requested once. Then brand 1 has pages 2 (failed) and
+    # 3, brand 3 page 2 (transport error, status null); brand 2 and 4 have no more pages.
     assert rows == sorted([(1, 1, 200), (2, 1, 500), (3, 1, 200), (4, 1, 200),
-                           (1, 1, 200), (1, 2, 429), (1, 3, 200), (3, 1, None)], key=repr)
+                           (1, 2, 429), (1, 3, 200), (3, 2, None)], key=repr)
+    assert {(r.brand_id, r.page) for r in catalog_failed_pages(scanned).collect()} == {(1, 2), (2, 1), (3, 2)}
     assert scanned.select("response_id").distinct().count() == len(rows)
     plan = {(r.brand_id, r.n_pages) for r in page_plan(scanned.filter("status = 200")).collect()}
-    assert plan == {(1, 3), (3, 1), (4, 0)}
-    # Items of brand 1: the sizing page and pages 1 and 3 of the scan (page 2 is lost).
+    assert plan == {(1, 3), (3, 2), (4, 0)}
+    # Items of brand 1: pages 1 and 3 (page 2 is lost).
     skus = catalog_skus(for_brand(scanned, 1)).groupBy("page").agg(F.count(F.lit(1)).alias("n"))
-    assert {(r.page, r.n) for r in skus.collect()} == {(1, 200), (3, 50)}
+    assert {(r.page, r.n) for r in skus.collect()} == {(1, 100), (3, 50)}
 
 
 def test_combined_scans_keep_every_response(spark, tmp_path):
     brands = spark.createDataFrame([(3,)], "brand_id bigint")
-    first = scan_catalog(brands, fake_api(str(tmp_path)), str(tmp_path / "a"), partitions=1, clock=fixed_clock)
-    second = scan_catalog(brands, fake_api(str(tmp_path)), str(tmp_path / "b"), partitions=1, clock=fixed_clock)
+    first = scan_catalog(brands, fake_api, str(tmp_path / "a"), partitions=1, clock=fixed_clock)
+    second = scan_catalog(brands, fake_api, str(tmp_path / "b"), partitions=1, clock=fixed_clock)
     assert combine_catalogs(first, second).count() == first.count() + second.count()
