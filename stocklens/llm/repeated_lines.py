@@ -87,7 +87,7 @@ def _common_words(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch):
+            for part in text_parts(batch):
                 words, counts = np.unique(line_words(part.column("text"))[3], return_counts=True)
                 often = counts * COMMON_SHARE >= counts.sum()
                 totals = np.zeros(often.sum() + 1, dtype=np.int64)
@@ -108,7 +108,7 @@ def _lines(rows: DataFrame, common: tuple[np.ndarray, np.ndarray] | None, least:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch):
+            for part in text_parts(batch):
                 doc, line_no, line, word = line_words(part.column("text"))
                 if not len(word):
                     continue
@@ -141,7 +141,7 @@ def _lines(rows: DataFrame, common: tuple[np.ndarray, np.ndarray] | None, least:
     return rows.mapInArrow(split, schema)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``PART_BYTES`` of text each; a longer text is a slice of its own."""
     ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
     start = 0
