@@ -11,10 +11,10 @@ from stocklens.operators.joins import broadcast_if_small
 
 # Wording of the notices, and the attachment name; {n} is the product count.
 SUBJECT = "Supplier stock report"
-STARTED_BODY = "Scraping of {n} products has started."
-FINISHED_BODY = "Scraping of {n} products finished successfully."
-REPORT_BODY = "The current supplier stock report is attached."
-FAILED_BODY = "The scraping run failed and no product data was obtained. Error: "
+STARTED_BODY = "Report run started: {n} products to look up."
+FINISHED_BODY = "Report run complete: {n} products looked up."
+REPORT_BODY = "Attached: prices and stock of all products in this run."
+FAILED_BODY = "Report run stopped before its end. Reason: "
 ATTACHMENT_SUFFIX = " supplier stock report.xlsx"
 
 _MICROS_PER_CENTIMINUTE = 600_000  # 60 s * 1e6 us / 100

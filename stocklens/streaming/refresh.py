@@ -29,18 +29,25 @@ from stocklens.session import ensure_checkpoint_dir
 from stocklens.streaming.source import attempt_folder, job_dirs, run_available
 
 
-def _read_store(spark: SparkSession, store: str, schema: T.StructType, runs: DataFrame) -> DataFrame:
+# Up to so many runs are named in the filter itself, which spares reading the other runs' files.
+NAMED_RUNS = 1000
+
+
+def read_store(spark: SparkSession, store: str, schema: T.StructType, runs: DataFrame) -> DataFrame:
     """The stored facts of the runs in ``runs`` (column run_id).
 
-    The semi-join on the partition column lets Spark prune the other runs' folders; the
-    schema is given, so a store of empty batches reads fine.
+    Their ids become a filter on the partition column, so only their folders are read; a batch
+    that touches very many runs is joined instead. The schema is given, so a store of empty
+    batches reads fine.
     """
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType()),
                          T.StructField("write_id", T.StringType())])
     rows = spark.read.schema(full).option("basePath", store).parquet(os.path.join(store, "batch_id=*"))
+    ids = [row.run_id for row in runs.limit(NAMED_RUNS + 1).collect()]
+    rows = rows.where(F.col("run_id").isin(ids)) if len(ids) <= NAMED_RUNS else rows.join(runs, "run_id", "left_semi")
     # A capture delivered twice can land in two batches (or two writes of one); its copies
     # are identical.
-    return rows.join(runs, "run_id", "left_semi").drop("batch_id", "write_id").dropDuplicates(["capture_id"])
+    return rows.drop("batch_id", "write_id").dropDuplicates(["capture_id"])
 
 
 def report_refresher(spark: SparkSession, intake: DataFrame, store: str, report_table: str,
@@ -60,7 +67,7 @@ def report_refresher(spark: SparkSession, intake: DataFrame, store: str, report_
         touched = spark.read.schema(facts.schema).parquet(folder).select("run_id").distinct()
         if touched.isEmpty():
             return
-        stored = _read_store(spark, store, facts.schema, touched)
+        stored = read_store(spark, store, facts.schema, touched)
         report = product_report(intake, stored, pages_of_kind(stored, "detail"), pages_of_kind(stored, "search"),
                                 pages_of_kind(stored, "component", successful_only=False), profile=profile)
         # A new version of the touched runs; readers take each run's newest version.

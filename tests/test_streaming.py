@@ -16,7 +16,7 @@ from stocklens.schemas import CAPTURES, CODE_SHEET
 from stocklens.sources.tables import read_table
 from stocklens.streaming.hourly import read_hourly_table, refresh_hourly_health
 from stocklens.streaming.latest import read_latest_table, refresh_latest_captures
-from stocklens.streaming.refresh import read_report, refresh_report
+from stocklens.streaming.refresh import read_report, read_store, refresh_report
 from stocklens.streaming.source import capture_stream
 
 
@@ -102,3 +102,13 @@ def test_streams_over_an_empty_source_give_empty_tables(spark, landing, tmp_path
     sheet = spark.createDataFrame([(1, "stock_codes_1.xlsx", 2, "100.00.001")], CODE_SHEET)
     report = read_report(spark, refresh_report(spark, capture_stream(spark, landing), sheet, str(tmp_path / "report")))
     assert report.count() == 0 and "outcome" in report.columns and "stock_code" in report.columns
+
+
+def test_refresh_reads_only_the_runs_it_was_asked_for(spark, tmp_path):
+    store = str(tmp_path / "store")
+    facts = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2)], "capture_id string, run_id long")
+    facts.write.partitionBy("run_id").parquet(f"{store}/batch_id=0/write_id=x")
+    read = read_store(spark, store, facts.schema, spark.createDataFrame([(2,)], "run_id long"))
+    assert [tuple(row) for row in read.select("capture_id", "run_id").collect()] == [("b", 2)]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
