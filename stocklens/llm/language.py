@@ -95,19 +95,19 @@ def _windows(text: bytes) -> np.ndarray:
 def trained_network(labelled: DataFrame, text: str = "text", lang: str = "lang", texts_per_language: int = 600, windows_per_text: int = 3) -> ByteNetwork | None:
     """Fit a network to rows that have a text and a language; None if there are none.
 
-    The sample is bounded: at most ``texts_per_language`` texts of each language, the first by a hash
-    of the text, and of each text ``windows_per_text`` windows from anywhere in it.
+    The sample is bounded: at most ``texts_per_language`` different texts of each language, the first by a hash
+    of the text, and of each text ``windows_per_text`` windows from anywhere in it. Copies of a text count once.
     """
     rows = labelled.select(F.col(f"`{text}`").cast("binary").alias("body"), F.col(f"`{lang}`").cast("string").alias("lang"))
     rows = rows.where("lang is not null and length(body) > 0").withColumn("draw", F.xxhash64("body"))
-    sizes = rows.groupBy("lang").count()
+    sizes = rows.select("lang", "draw").distinct().groupBy("lang").count()
     share = F.least(F.lit(1.0), F.lit(3.0 * texts_per_language) / F.col("count"))
     drawn = rows.join(F.broadcast(sizes), "lang").where(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000)
     span = F.greatest(F.length("body") - WINDOW_BYTES, F.lit(0)) + 1
     starts = F.sequence(F.lit(1), F.lit(windows_per_text))
     cut = F.transform(starts, lambda i: F.substring("body", (F.pmod(F.xxhash64("draw", i), span) + 1).cast("int"), F.lit(WINDOW_BYTES)))
-    drawn = drawn.select("lang", "draw", cut.alias("windows"))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "windows"))
+    drawn = drawn.select("lang", "draw", cut.alias("windows")).groupBy("lang", "draw").agg(F.min("windows").alias("windows"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     sample = drawn.withColumn("place", first).where(F.col("place") <= texts_per_language).select("lang", "windows").collect()
     if not sample:
         return None
