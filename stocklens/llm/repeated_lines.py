@@ -26,6 +26,7 @@ COMMON_SHARE = 50_000  # a word is common if it makes up one in so many words, s
 COMMON = 1 << 62
 FETCHED_ROWS = 500_000
 CROWD = 32
+BLOCK_LINES = 1 << 15
 PARTNERS_AT_ONCE = 64
 ROWS_AT_ONCE = 1 << 16
 SLACK = 1e-9
@@ -37,12 +38,13 @@ SEEDS = np.random.default_rng(2).integers(1 << 64, size=2, dtype=np.uint64)
 WIDE_SPACES = [chr(i).encode() for i in range(128, 1 << 16) if chr(i).isspace()]
 
 
-def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text", block_lines: int = BLOCK_LINES) -> DataFrame:
     """The lines to remove: each that has an earlier line of at least ``min_similarity``, removed or not.
 
     Lines are ordered by document id and line number. Returns ``doc_id``, ``line_no`` (from 0) and one such
     earlier line, ``of_doc_id`` and ``of_line_no``. Lines without words, as in null and empty texts, are left alone. Ids
     should be unique and not null: rows with a null id are left alone, and rows that repeat one count as one document.
+    Lines that share a word are compared in blocks of about ``block_lines``.
     """
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).where("doc_id is not null and text is not null")
     lines = _lines(rows, _common_words(rows), min_similarity)
@@ -51,7 +53,7 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, doc_id: str = "
         lines.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("copies"), *(F.any_value(name).alias(name) for name in ("size", *SKETCH, "prefix")))
     )
     tokens = sets.select("first.doc_id", "first.line_no", "copies", "size", *SKETCH, F.posexplode("prefix").alias("place", "token"))
-    likely = stored(_likely_pairs(tokens, min_similarity).distinct())
+    likely = stored(_likely_pairs(_blocks(tokens, block_lines), min_similarity).distinct())
     pair = ["doc_id", "line_no", "of_doc_id", "of_line_no"]
     matched = stored(_verified(likely.select(*pair).distinct(), rows, min_similarity))
 
@@ -211,6 +213,21 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _blocks(tokens: DataFrame, block_lines: int) -> DataFrame:
+    """``tokens`` with the ``group`` in which a line is compared, and its ``block`` there.
+
+    The lines of a word are one group. If they are more than ``block_lines``, they are dealt to blocks, and each pair of
+    blocks is a group of its own, so that no task has to hold all of them.
+    """
+    large = tokens.groupBy("token").count().where(F.col("count") > block_lines)
+    large = broadcast_if_small(stored(large.select("token", F.ceil(F.col("count") / block_lines).cast("long").alias("blocks"))))
+    dealt = tokens.join(large, "token", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "line_no"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.xxhash64("token", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.withColumn("group", F.when(F.col("blocks") > 1, pair).otherwise(F.col("token"))).drop("blocks", "other")
+
+
 def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
     """Pairs of lines that share one of their rarest words and can be similar.
 
@@ -222,7 +239,8 @@ def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "line_no", "of_doc_id", "of_line_no", "token"]
         for crowd, columns in _runs(batches):
-            token, doc, line, size, *sketch, place = columns
+            group, token, block, doc, line, size, *sketch, place = columns
+            mixed = crowd and (block != block[0]).any()  # lines of one block meet in a group of their own
 
             def before(i: np.ndarray, j: np.ndarray) -> np.ndarray:
                 return (doc[i] < doc[j]) | (doc[i] == doc[j]) & (line[i] < line[j])
@@ -238,6 +256,8 @@ def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
                 for at in range(0, len(doc), PARTNERS_AT_ONCE):
                     i = np.arange(at, min(at + PARTNERS_AT_ONCE, len(doc)))
                     fit = fits(i[:, None], waiting) & before(i[:, None], waiting)
+                    if mixed:
+                        fit &= block[i][:, None] != block[waiting]
                     found = fit.any(axis=0)
                     later.append(waiting[found])
                     earlier.append(i[fit.argmax(axis=0)[found]])
@@ -245,7 +265,7 @@ def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
             else:
                 for apart in range(1, CROWD):
                     waiting = waiting[waiting < len(doc) - apart]
-                    waiting = waiting[token[waiting] == token[waiting + apart]]
+                    waiting = waiting[group[waiting] == group[waiting + apart]]
                     fit = waiting[fits(waiting, waiting + apart)]
                     for i, j in ((fit, fit + apart), (fit + apart, fit)):
                         first = before(i, j)
@@ -256,13 +276,13 @@ def _likely_pairs(tokens: DataFrame, least: float) -> DataFrame:
                 shared = pa.array(token[j]) if crowd else pa.nulls(len(j), pa.int64())
                 yield pa.record_batch([*map(pa.array, (doc[j], line[j], doc[i], line[i])), shared], names)
 
-    dealt = tokens.repartition("token").sortWithinPartitions("token", F.desc("copies"), "doc_id", "line_no")
+    dealt = tokens.repartition("group").sortWithinPartitions("group", F.desc("copies"), "doc_id", "line_no")
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return dealt.select("token", "doc_id", "line_no", "size", *SKETCH, "place").mapInArrow(pair, f"doc_id {kind}, line_no int, of_doc_id {kind}, of_line_no int, token long")
+    return dealt.select("group", "token", "block", "doc_id", "line_no", "size", *SKETCH, "place").mapInArrow(pair, f"doc_id {kind}, line_no int, of_doc_id {kind}, of_line_no int, token long")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[np.ndarray]]]:
-    """Sorted rows as columns: those of many words together, or all of one word that has ``CROWD`` or more."""
+    """Sorted rows as columns: those of many groups together, or all of one group that has ``CROWD`` or more."""
     held: list[list[np.ndarray]] = []
 
     def whole(parts: list[list[np.ndarray]]) -> Iterator[tuple[bool, list[np.ndarray]]]:
@@ -283,7 +303,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[np.nda
         rows += batch.num_rows
         if rows >= ROWS_AT_ONCE and held[0][0][0] != held[-1][0][-1]:
             columns = [np.concatenate(column) for column in zip(*held, strict=True)]
-            last = int(np.searchsorted(columns[0], columns[0][-1]))  # where the last word begins, which may go on
+            last = int(np.searchsorted(columns[0], columns[0][-1]))  # where the last group begins, which may go on
             yield from whole([[column[:last] for column in columns]])
             held, rows = [[column[last:].copy() for column in columns]], len(columns[0]) - last
     if held:
