@@ -14,6 +14,7 @@ from stocklens.llm.fingerprints import near_duplicates
 from stocklens.llm.language import languages, trained_network
 from stocklens.llm.mixing import mixed
 from stocklens.llm.passages import repeated_passages
+from stocklens.llm.ranked_search import ranked_search
 from stocklens.llm.repeated_lines import repeated_lines
 from stocklens.llm.token_counts import token_counts
 
@@ -88,3 +89,8 @@ def near_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that an earlier document has too, nearly or exactly."""
     return repeated_passages(_table(spark, folder, "documents"), min_words=50, min_similarity=0.8)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to find training text that gives answers away."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), best=50)
