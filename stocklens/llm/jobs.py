@@ -12,6 +12,7 @@ from stocklens.llm.embeddings import similar_vectors
 from stocklens.llm.exact_duplicates import exact_duplicates
 from stocklens.llm.fingerprints import near_duplicates
 from stocklens.llm.language import languages, trained_network
+from stocklens.llm.language_model import text_scores
 from stocklens.llm.mixing import mixed
 from stocklens.llm.passages import repeated_passages
 from stocklens.llm.ranked_search import ranked_search
@@ -94,3 +95,10 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty documents that match each benchmark item best, to find training text that gives answers away."""
     return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), best=50)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is under a language model that learned from six sevenths of them, chosen by id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scores = text_scores(_table(spark, folder, "documents"), learned=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
