@@ -19,8 +19,14 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def items_of(body: str | Column = "body") -> Column:
-    """The elements of a JSON array body as ``array<variant>``; null when not an array."""
-    return F.from_json(body if isinstance(body, Column) else F.col(body), "array<variant>")
+    """The elements of a JSON array body as ``array<variant>``; null when not an array.
+
+    Spark's parser stops at the end of the first value. The body is therefore read as the only
+    element of another array, so text after it makes it invalid.
+    """
+    whole = F.concat(F.lit("["), body if isinstance(body, Column) else F.col(body), F.lit("]"))
+    only = F.from_json(whole, "array<array<variant>>")
+    return F.when(F.size(only) == 1, F.get(only, 0))
 
 
 def has_key(item: Column, key: str) -> Column:
@@ -84,14 +90,18 @@ def catalog_counts(catalog_pages: DataFrame) -> DataFrame:
     """SKU-bearing items per (brand, page), per brand and overall, in one rollup.
 
     Items are counted inside each response with an array expression, so the rollup's
-    exchange carries one number per response.
+    exchange carries one number per response. The grand total is there for an empty catalog too.
     Columns: brand_id, page, n_skus.
     """
     ok = catalog_pages.filter(F.col("status") == 200)
     per_response = ok.select(
         "brand_id", "page",
         F.coalesce(F.size(F.filter(items_of("body"), lambda e: has_key(e, "sku"))), F.lit(0)).alias("n"))
-    return per_response.rollup("brand_id", "page").agg(F.sum("n").cast("bigint").alias("n_skus"))
+    # One row of no brand, which only the grand total keeps.
+    none = ok.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("brand_id"), F.lit(None).cast("int").alias("page"), F.lit(0).alias("n"))
+    counts = per_response.unionByName(none).rollup("brand_id", "page").agg(
+        F.sum("n").cast("bigint").alias("n_skus"), F.grouping_id().alias("level"))
+    return counts.filter(F.col("brand_id").isNotNull() | (F.col("level") == 3)).drop("level")
 
 
 def catalog_failed_pages(catalog_pages: DataFrame) -> DataFrame:
@@ -134,6 +144,21 @@ def catalog_count_mismatch(catalog_pages: DataFrame) -> DataFrame:
                             F.coalesce(F.col("declared") == F.col("items"), F.lit(False)).alias("matches"))
 
 
+def scan_outcome(scanned: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """What became of each page of a catalog scan: its response, and how many SKUs it listed.
+
+    ``scanned`` is a scan's table. A page that got no response, as after a transport error, has
+    neither id nor status. A brand whose first page plans no pages has that one row, without SKUs.
+    Columns: brand_id, page, response_id, status, n_skus.
+    """
+    ok = F.col("status").eqNullSafe(200)
+    planned = (F.col("page") > 1) | (page_count(parse_header_count("total_count"), page_size) > 0)
+    n_skus = F.size(F.filter(items_of("body"), lambda e: has_key(e, "sku")))
+    return scanned.select(
+        "brand_id", "page", F.when(F.col("status").isNotNull(), F.col("response_id")).alias("response_id"), "status",
+        F.when(ok & planned & (n_skus > 0), n_skus).otherwise(0).cast("bigint").alias("n_skus"))
+
+
 def for_brand(catalog_pages: DataFrame, brand_id) -> DataFrame:
     """The responses of one brand; on stored tables the filter reaches the Parquet scan."""
     return catalog_pages.filter(F.col("brand_id") == brand_id)

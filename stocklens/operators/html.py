@@ -118,7 +118,7 @@ class _TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        table_part = tag in _CELL or tag == "tr" or tag in _SECTION
+        table_part = tag in _CELL or tag in ("tr", "table") or tag in _SECTION
         for i in range(len(self.stack) - 1, 0, -1):
             current = self.stack[i].tag
             if current == tag:

@@ -28,7 +28,7 @@ from stocklens.operators.pages import pages_of_kind, parsed_captures
 from stocklens.operators.report import detail_facts
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
 from stocklens.session import ensure_checkpoint_dir, state_path
-from stocklens.sources.tables import read_table
+from stocklens.sources.tables import read_table, table_path
 
 _SHARED: dict[tuple, DataFrame] = {}
 # Jobs of one application may be started from several threads; a shared table is built once.
@@ -74,15 +74,19 @@ class Inputs:
         self.spark = spark
         self.folder = folder
         self.profile = profile
+        self._files: dict[str, str] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
-    def files_of(self, df: DataFrame) -> str:
-        """A fingerprint of the files a table is read from (path, size and time of change), so that
-        shared tables derived from it are rebuilt when files are added or replaced."""
-        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        return str(tuple(df.select(file.alias("file")).distinct().agg(F.count("*"), F.bit_xor("file")).first()))
+    def files_of(self, name: str) -> str:
+        """A fingerprint of the files of a table (path, size and time of change), so that shared tables
+        derived from it are rebuilt when files are added or replaced. Files are listed once per job, not read."""
+        if name not in self._files:
+            files = self.spark.read.format("binaryFile").load(table_path(self.folder, name))
+            file = F.xxhash64("path", "length", "modificationTime")
+            self._files[name] = str(tuple(files.select(file.alias("file")).agg(F.count("*"), F.bit_xor("file")).first()))
+        return self._files[name]
 
     @cached_property
     def captures(self) -> DataFrame:
@@ -109,7 +113,7 @@ class Inputs:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every capture with its page fields: all page kinds parsed in one pass, copies removed."""
-        return shared_parquet(self.spark, (self.folder, self.files_of(self.captures), "parsed", self.profile),
+        return shared_parquet(self.spark, (self.folder, self.files_of("captures"), "parsed", self.profile),
                               lambda: parsed_captures(self.captures, self.profile), partition_by=("kind",))
 
     @cached_property
@@ -134,7 +138,7 @@ class Inputs:
         Reports, listings and lookups all start from it, so its two aggregations run once
         per application instead of once per job.
         """
-        return shared_parquet(self.spark, (self.folder, self.files_of(self.captures), "chosen", 3),
+        return shared_parquet(self.spark, (self.folder, self.files_of("captures"), "chosen", 3),
                               lambda: chosen_attempts(self.captures, 3, with_fetched_at=True),
                               partition_by=("kind",))
 
@@ -146,13 +150,13 @@ class Inputs:
         The bundle-component lookup behind it is the widest join of the reports; sharing its
         result runs it once per application instead of once per report job.
         """
-        return shared_parquet(self.spark, (self.folder, self.files_of(self.captures), "detail_facts", self.profile),
+        return shared_parquet(self.spark, (self.folder, self.files_of("captures"), "detail_facts", self.profile),
                               lambda: detail_facts(self.details, self.components, self.profile))
 
     @cached_property
     def intake(self) -> DataFrame:
         """The ordered input codes, numbered once."""
-        return shared_table(self.spark, (self.folder, self.files_of(self.code_sheet), "intake"),
+        return shared_table(self.spark, (self.folder, self.files_of("code_sheet"), "intake"),
                             lambda: code_sheet_intake(self.code_sheet))
 
     def latest_run_id(self):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocklens.operators.report import COMPAT_COLUMNS
+from stocklens.sources.files import is_file, listed
 from stocklens.sources.workbook import write_workbooks
 
 CODE_HEADER = "stockCode"
@@ -37,11 +38,9 @@ def write_code_sheet(exported: DataFrame, folder: str, name: str) -> str | None:
 def current_file(folder: str, file_name: str) -> str | None:
     """The current copy of a workbook written by an export into ``folder``: the one in the
     newest export folder that holds ``file_name``, or None."""
-    if not os.path.isdir(folder):
-        return None
-    for export in sorted(os.listdir(folder), reverse=True):
+    for export in reversed(listed(folder)):
         candidate = os.path.join(folder, export, file_name)
-        if os.path.exists(candidate):
+        if is_file(candidate):
             return candidate
     return None
 

@@ -1,7 +1,7 @@
 """Spreadsheet workbooks (xlsx) in and out: the code sheets that drive runs, and the report files.
 
 Workbooks are zip archives of XML parts. Reading uses Spark's ``binaryFile`` source, so every
-workbook is one row handed to a Python task that unpacks its first sheet; writing uses a
+workbook is one row handed to a Python task that goes through its first sheet row by row; writing uses a
 Python data source whose tasks each write the workbooks of their partition. Only plain
 cells are handled: shared, inline and formula strings and numbers, which is what code
 sheets and reports contain. A sheet holds at most 1,048,576 rows, so larger outputs are
@@ -14,6 +14,8 @@ import io
 import os
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
@@ -26,9 +28,12 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 from stocklens.operators.joins import broadcast_if_small
 from stocklens.operators.ordering import with_positions
+from stocklens.sources.files import remove_file, write_file
 
 
 MAX_SHEET_ROWS = 1_048_576
+ROWS_AT_ONCE = 10_000
+CARRIAGE_RETURN = {"\r": "&#13;"}  # which XML readers turn into a line feed otherwise
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -67,23 +72,39 @@ def _cell_text(cell, shared: list[str]) -> str | None:
     return value.text
 
 
-def sheet_rows(data: bytes) -> list[tuple[int, list]]:
-    """The rows of a workbook's first sheet as (row number, cell texts), numbers kept as text."""
+def _elements(part, tag: str):
+    """The elements of one tag in an XML part, each forgotten once the next one is asked for."""
+    reader = ElementTree.iterparse(part, events=("start", "end"))
+    _, root = next(reader)
+    parents = [root]
+    for event, element in reader:
+        if event == "start":
+            parents.append(element)
+            continue
+        parents.pop()
+        if element.tag == tag:
+            yield element
+            parents[-1].remove(element)
+
+
+def sheet_rows(data: bytes) -> Iterator[tuple[int, list]]:
+    """The rows of a workbook's first sheet as (row number, cell texts), numbers kept as text.
+
+    Rows are read as they are asked for; only texts that the workbook keeps apart from its cells are held.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            for item in ElementTree.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si"):
-                shared.append("".join(t.text or "" for t in item.iter(f"{_MAIN}t")))
-        sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
-    out = []
-    for row in sheet.iter(f"{_MAIN}row"):
-        cells: dict[int, str | None] = {}
-        for pos, cell in enumerate(row.iter(f"{_MAIN}c")):
-            m = _CELL_REF.match(cell.get("r") or "")
-            cells[_column_index(m.group(1)) if m else pos] = _cell_text(cell, shared)
-        width = max(cells) + 1 if cells else 0
-        out.append((int(row.get("r")), [cells.get(i) for i in range(width)]))
-    return out
+            with zf.open("xl/sharedStrings.xml") as part:
+                shared = ["".join(t.text or "" for t in item.iter(f"{_MAIN}t")) for item in _elements(part, f"{_MAIN}si")]
+        with zf.open(_first_sheet_path(zf)) as part:
+            for number, row in enumerate(_elements(part, f"{_MAIN}row"), start=1):
+                cells: dict[int, str | None] = {}
+                for pos, cell in enumerate(row.iter(f"{_MAIN}c")):
+                    m = _CELL_REF.match(cell.get("r") or "")
+                    cells[_column_index(m.group(1)) if m else pos] = _cell_text(cell, shared)
+                width = max(cells) + 1 if cells else 0
+                yield int(row.get("r") or number), [cells.get(i) for i in range(width)]
 
 
 def _column_letters(i: int) -> str:
@@ -102,7 +123,7 @@ def _cell_xml(ref: str, value) -> str:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float)) and not (isinstance(value, float) and value != value):
         return f'<c r="{ref}"><v>{value!r}</v></c>'
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value), CARRIAGE_RETURN)}</t></is></c>'
 
 
 def workbook_bytes(header: list[str], rows) -> bytes:
@@ -156,14 +177,11 @@ CODE_ROWS = T.StructType([
 
 def _code_rows(batches):
     for files in batches:
-        out = []
         for path, content in zip(files["path"], files["content"]):
             name = os.path.basename(path)
-            for row_no, cells in sheet_rows(bytes(content)):
-                if row_no == 1:
-                    continue  # the header row
-                out.append((name, row_no, cells[0] if cells else None))
-        yield pd.DataFrame(out, columns=["source_file", "row_no", "stock_code"])
+            rows = ((name, row_no, cells[0] if cells else None) for row_no, cells in sheet_rows(content) if row_no > 1)  # row 1 is the header
+            while part := list(islice(rows, ROWS_AT_ONCE)):
+                yield pd.DataFrame(part, columns=["source_file", "row_no", "stock_code"])
 
 
 def read_code_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
@@ -196,16 +214,12 @@ class _WorkbookWriter(DataSourceWriter):
         return os.path.join(self.folder, f"{name}{numbered}{self.suffix}")
 
     def _flush(self, target: str, rows: list, written: list) -> None:
-        staging = f"{target}.{TaskContext.get().taskAttemptId()}.tmp"
-        with open(staging, "wb") as fh:
-            fh.write(workbook_bytes(self.columns, rows))
-        os.replace(staging, target)
+        write_file(target, workbook_bytes(self.columns, rows), TaskContext.get().taskAttemptId())
         written.append(target)
 
     def write(self, iterator):
         # Rows arrive sorted by workbook and part, so one part is buffered at a time; a part
         # never holds more rows than a sheet can.
-        os.makedirs(self.folder, exist_ok=True)
         written: list[str] = []
         current, rows = None, []
         task_name = f"part-{TaskContext.get().partitionId():05d}"
@@ -230,8 +244,7 @@ class _WorkbookWriter(DataSourceWriter):
     def abort(self, messages):
         for message in messages:
             for path in getattr(message, "paths", []):
-                if os.path.exists(path):
-                    os.remove(path)
+                remove_file(path)
 
 
 class _Written(WriterCommitMessage):
@@ -242,7 +255,7 @@ class _Written(WriterCommitMessage):
 class WorkbookDataSource(DataSource):
     """``df.write.format("stocklens_xlsx")``: one workbook per value of ``name_column``.
 
-    Options: ``path`` (a folder on a file system the executors mount), ``name_column``
+    Options: ``path`` (a folder or its URI, on a file system that the executors reach), ``name_column``
     (rows with the same value go to one workbook named after it), ``columns`` (the sheet's
     columns, comma-separated) and ``suffix``. Partition the frame by the name column first so that each
     workbook is written by one task. A task writes under a temporary name and renames, so a

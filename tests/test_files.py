@@ -20,7 +20,7 @@ from stocklens.plans import jobs
 
 def test_workbook_bytes_round_trip():
     rows = [["007", 12, None], [" 102.11.964 ", 2.5, "x & <y>"], [None, None, None]]
-    back = sheet_rows(workbook_bytes(["a", "b", "c"], rows))
+    back = list(sheet_rows(workbook_bytes(["a", "b", "c"], rows)))
     assert back[0] == (1, ["a", "b", "c"])
     assert back[1] == (2, ["007", "12"])
     assert back[2] == (3, [" 102.11.964 ", "2.5", "x & <y>"])
@@ -42,7 +42,7 @@ def test_reads_shared_strings_and_numbers_as_text():
         for name in base.namelist():
             zf.writestr(name, sheet if name.endswith("sheet1.xml") else base.read(name))
         zf.writestr("xl/sharedStrings.xml", shared)
-    assert sheet_rows(buf.getvalue()) == [(1, ["stockCode"]), (2, ["102.11.964"]), (3, ["10211964"]),
+    assert list(sheet_rows(buf.getvalue())) == [(1, ["stockCode"]), (2, ["102.11.964"]), (3, ["10211964"]),
                                           (5, [None, "102.11.964"])]
 
 
@@ -68,7 +68,7 @@ def test_code_sheet_export_keeps_old_sheet_when_empty(spark, data_dir, tmp_path)
     [export] = os.listdir(out)
     [name] = os.listdir(os.path.join(out, export))
     assert current_file(out, name) == os.path.join(out, export, name)
-    rows = sheet_rows(open(current_file(out, name), "rb").read())
+    rows = list(sheet_rows(open(current_file(out, name), "rb").read()))
     want = [r.sku for r in jobs.catalog_export(spark, folder).orderBy("page", "position").collect()]
     assert want and [r.sku for r in exported.orderBy("page", "position").collect()] == want
     assert rows[0] == (1, ["stockCode"]) and [c[0] if c else None for _, c in rows[1:]] == want
@@ -142,9 +142,26 @@ def test_large_workbooks_are_split_into_parts_by_several_tasks(spark, tmp_path):
     assert sorted(os.listdir(out)) == ["a-1.xlsx", "a-2.xlsx", "a-3.xlsx", "b.xlsx"]
     back = []
     for name in ["a-1.xlsx", "a-2.xlsx", "a-3.xlsx"]:
-        sheet = sheet_rows(open(os.path.join(out, name), "rb").read())
+        sheet = list(sheet_rows(open(os.path.join(out, name), "rb").read()))
         assert sheet[0] == (1, ["code"]) and len(sheet) <= 11
         back += [cells[0] for _, cells in sheet[1:]]
     assert back == [f"code {i}" for i in range(25)]
-    assert [c[0] for _, c in sheet_rows(open(os.path.join(out, "b.xlsx"), "rb").read())[1:]] == [
+    assert [c[0] for _, c in list(sheet_rows(open(os.path.join(out, "b.xlsx"), "rb").read()))[1:]] == [
         "other 0", "other 1", "other 2"]
+
+
+def test_a_uri_and_a_plain_path_name_the_same_file(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 0, "94130011")], "page int, position int, sku string")
+    plain, uri = str(tmp_path / "plain"), f"file:{tmp_path}/uri"
+    for folder in (plain, uri):
+        assert os.path.basename(write_code_sheet(rows, folder, "codes")) in os.listdir(tmp_path / os.path.basename(folder))
+        assert list(sheet_rows(open(current_file(folder, "codes.xlsx").removeprefix("file:"), "rb").read())) == [(1, ["stockCode"]), (2, ["94130011"])]
+    assert current_file(str(tmp_path / "none"), "codes.xlsx") is None
+
+
+def test_a_large_workbook_gives_every_code_once_in_order(spark, tmp_path):
+    codes = [f"{i:08d}" for i in range(300_000)]
+    (tmp_path / "large.xlsx").write_bytes(workbook_bytes(["stockCode"], ([code] for code in codes)))
+    rows = code_sheet_intake(read_code_workbooks(spark, str(tmp_path))).toPandas().sort_values("input_pos")
+    assert rows["stock_code"].tolist() == codes
+    assert rows["row_no"].tolist() == list(range(2, 300_002))

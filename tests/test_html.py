@@ -63,6 +63,15 @@ def test_rows_evaluate_sub_fields_per_match():
     assert extract_values(markup, fields) == {"rows": [{"q": "1", "f": "A"}, {"q": "2", "f": None}]}
 
 
+def test_tables_close_over_open_cells():
+    """The last cell is left open; what follows the table isn't part of it."""
+    markup = '<table><tr><td class="q">12</table>Footer text<p class="q">after</p>'
+    assert texts(markup, ".q") == ["12", "after"]
+    inner = '<table><tr><td class="q">a<table><tr><td>b</table>c</td><td class="q">d</table><i class="q">e</i>'
+    assert texts(inner, ".q") == ["abc", "d", "e"]
+    assert texts('<table><tr><td class="q">12</div></p> pieces</td></tr></table>', ".q") == ["12 pieces"]
+
+
 def test_broken_markup_never_raises():
     for markup in ["", "<", "<<<>>>", "<div", "</td></tr>text", "<a href='x>broken</a>", "&#xZZ;"]:
         parse_html(markup)
