@@ -48,6 +48,10 @@ def is_json_number(item: Column, key: str) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
+def is_json_integer(item: Column, key: str) -> Column:
+    return F.schema_of_variant(F.variant_get(item, f"$.{key}", "variant")) == F.lit("BIGINT")
+
+
 def page_count(total: Column, page_size: int = PAGE_SIZE) -> Column:
     """``ceil(n / page_size)`` for a positive count, else 0."""
     return F.when(total > 0, F.ceil(total / F.lit(page_size))).otherwise(F.lit(0)).cast("int")

@@ -159,3 +159,19 @@ def sheet_catalog_reconciliation(code_sheet: DataFrame, catalog_codes: DataFrame
     both = sheet.unionByName(shop).filter(F.col("code").isNotNull() & (F.col("code") != ""))
     grouped = both.groupBy("code").agg(F.bool_or("s").alias("in_sheet"), F.bool_or("c").alias("in_catalog"))
     return grouped.filter(F.col("in_sheet") != F.col("in_catalog"))
+
+
+def repaired_codes(code_sheet: DataFrame) -> DataFrame:
+    """Every code in the dotted form that the supplier's search expects, if it can be brought into it.
+
+    Full-width digits and dots become plain ones and white space goes. Eight digits, plain or dotted 3.2.3, with or
+    without the ``.0`` that spreadsheets leave, then make a code. ``result`` is ``kept``, ``repaired`` or ``rejected``,
+    with a null code. Repairing a repaired code changes nothing.
+    Columns: row_id, source_file, row_no, stock_code, code, result.
+    """
+    plain = F.regexp_replace(F.translate("stock_code", "０１２３４５６７８９．", "0123456789."), r"(?U)\s", "")
+    form = r"^([0-9]{3})(\.?)([0-9]{2})\2([0-9]{3})(\.0)?$"
+    code = F.when(plain.rlike(form), F.regexp_replace(plain, form, r"$1.$3.$4"))
+    rows = code_sheet.filter(F.col("stock_code").isNotNull()).withColumn("code", code)
+    result = F.when(F.col("code").isNull(), "rejected").when(F.col("code") == F.col("stock_code"), "kept").otherwise("repaired")
+    return rows.select("row_id", "source_file", "row_no", "stock_code", "code", result.alias("result"))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from stocklens.functions import normalize_sku
 from stocklens.operators.captures import distinct_captures
+from stocklens.operators.extract import component_stock, search_existence, search_min_qty
+from stocklens.operators.stock import stock_columns
+from stocklens.profile import DEFAULT_PROFILE, SiteProfile
 
 KINDS = ("detail", "search", "component")
 
@@ -198,3 +201,34 @@ def search_failure_streaks(code_sheet: DataFrame, chosen: DataFrame) -> DataFram
         F.max(order).getField("run_id").alias("last_failed_run"),
         F.first("last_ok").getField("run_id").alias("last_ok_run"))
     return streaks.select("stock_code", "n_failed_runs", "last_failed_run", "last_ok_run")
+
+
+def page_layout_drift(captures: DataFrame, details: DataFrame, searches: DataFrame, components: DataFrame,
+                      profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """How often the page elements behind the report were found in each run, beside the run before.
+
+    A share that falls from one run to the next tells that the supplier changed its pages. Elements: ``prices``
+    (three on a product page), ``stock`` (a status on a single product's page), ``components`` (on a bundle's page),
+    ``min_qty`` (on the search page of a code that exists) and ``component_stock`` (an amount on a component page).
+    Columns: run_id, element, n_pages, n_found, share, previous_share.
+    """
+    def element(name: str, counts: Column, found: Column) -> Column:
+        return F.when(counts, F.struct(F.lit(name).alias("element"), F.coalesce(found, F.lit(False)).alias("found")))
+
+    bundle = F.coalesce(F.col("page.is_bundle"), F.lit(False))
+    on_details = details.select("run_id", F.explode(F.array_compact(F.array(
+        element("prices", F.lit(True), F.size("page.prices") >= 3),
+        element("stock", ~bundle, stock_columns(profile)[0] != profile.no_stock_info),
+        element("components", bundle, F.exists("page.bom_cells", lambda cell: cell["link"].isNotNull()))))).alias("e"))
+    exists = search_existence(searches, profile).filter("exists").select("capture_id")
+    on_searches = search_min_qty(searches).join(exists, "capture_id").select(
+        "run_id", element("min_qty", F.lit(True), F.col("min_qty_text").isNotNull()).alias("e"))
+    on_components = component_stock(components.filter(F.col("status") == 200), profile).select(
+        "run_id", element("component_stock", F.lit(True), F.col("stock") > 0).alias("e"))
+    pages = on_details.unionByName(on_searches).unionByName(on_components)
+    counts = pages.groupBy("run_id", F.col("e.element").alias("element")).agg(
+        F.count("*").alias("n_pages"), F.count_if("e.found").alias("n_found"))
+    started = captures.groupBy("run_id").agg(F.min("fetched_at").alias("started"))
+    shares = counts.join(started, "run_id").withColumn("share", F.col("n_found") / F.col("n_pages"))
+    before = F.lag("share").over(Window.partitionBy("element").orderBy("started", "run_id"))
+    return shares.select("run_id", "element", "n_pages", "n_found", "share", before.alias("previous_share"))

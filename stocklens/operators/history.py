@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocklens.functions import clean_text, normalize_sku
 from stocklens.operators.captures import newest_per
-from stocklens.operators.catalog import is_json_number, is_json_string, items_of, text_value
+from stocklens.operators.catalog import is_json_integer, is_json_number, is_json_string, items_of, text_value
 
 
 def price_history(prices: DataFrame) -> DataFrame:
@@ -170,3 +170,59 @@ def brand_stock_summary(catalog_pages: DataFrame, current: DataFrame) -> DataFra
         F.count_if(amount > 0).alias("n_in_stock"),
         F.count_if(amount == 0).alias("n_out_of_stock"),
         F.count_if(amount.isNull()).alias("n_unknown"))
+
+
+def shop_product_history(catalog_pages: DataFrame) -> DataFrame:
+    """Every version of each shop product, with the time from which and until which it was valid.
+
+    Products are sighted in successful catalog responses, known by an integer ``id``. Of several sightings
+    at one moment the last response's first one counts. Sightings without a change extend a version; a product
+    that returns to earlier values gets a new one, and the last version stays open. A value
+    that is missing or of another JSON type is null. The window holds one product's sightings, one for each scan.
+    Columns: product_id, valid_from, valid_to, sku, name, price, stock, status.
+    """
+    items = catalog_pages.filter(F.col("status") == 200).select(
+        "response_id", "fetched_at", F.posexplode(items_of("body")).alias("position", "item"))
+    item = F.col("item")
+
+    def number(key: str, kind: str) -> Column:
+        return F.when(is_json_number(item, key), F.try_variant_get(item, f"$.{key}", kind))
+
+    seen = items.filter(is_json_integer(item, "id")).select(
+        F.try_variant_get(item, "$.id", "bigint").alias("product_id"), "fetched_at",
+        F.struct("response_id", -F.col("position")).alias("order"),
+        F.struct(
+            F.when(is_json_string(item, "sku"), text_value(item, "sku")).alias("sku"),
+            F.when(is_json_string(item, "name"), text_value(item, "name")).alias("name"),
+            number("price1", "double").alias("price"), number("stockAmount", "double").alias("stock"),
+            F.when(is_json_integer(item, "status"), F.try_variant_get(item, "$.status", "bigint")).alias("status")).alias("values"))
+    seen = seen.groupBy("product_id", "fetched_at").agg(F.max_by("values", "order").alias("values"))
+    in_time = Window.partitionBy("product_id").orderBy("fetched_at")
+    versions = seen.withColumn("changed", ~F.col("values").eqNullSafe(F.lag("values").over(in_time))).filter("changed")
+    return versions.select("product_id", F.col("fetched_at").alias("valid_from"),
+                           F.lead("fetched_at").over(in_time).alias("valid_to"), "values.*")
+
+
+DIFF_FIELDS = ["outcome", "stock_status", "stock_amount", "net_price", "sale_price", "retail_price", "min_order_value"]
+
+
+def report_run_diff(report: DataFrame, fetched: DataFrame) -> DataFrame:
+    """What changed in each input code's report row since the run before that reported it, one row per field.
+
+    ``report`` is a product report; codes listed several times count once. ``fetched`` (capture_id, fetched_at)
+    tells when a product page was fetched, which orders a code's runs. Rows without a usable page have their
+    outcome only. Nulls equal each other, and values are given as text.
+    Columns: stock_code, run_id, field, previous_run_id, old_value, new_value.
+    """
+    usable = F.col("outcome").isin("ok", "bad_price", "bad_min_qty")
+    values = [F.when(usable | F.lit(name == "outcome"), F.col(name)).cast("string") for name in DIFF_FIELDS]
+    rows = report.select("stock_code", "run_id", "detail_capture_id", F.array(*values).alias("values")).distinct()
+    rows = rows.join(fetched, F.col("detail_capture_id") == F.col("capture_id"))
+    before = F.lag(F.struct("run_id", "values")).over(Window.partitionBy("stock_code").orderBy("fetched_at", "run_id"))
+    pairs = rows.withColumn("before", before).filter("before is not null")
+    names = F.array(*map(F.lit, DIFF_FIELDS))
+    fields = pairs.select("stock_code", "run_id", F.col("before.run_id").alias("previous_run_id"),
+                          F.explode(F.arrays_zip(names.alias("field"), F.col("before.values").alias("old"), F.col("values").alias("new"))).alias("f"))
+    return fields.filter(~F.col("f.old").eqNullSafe(F.col("f.new"))).select(
+        "stock_code", "run_id", F.col("f.field").alias("field"), "previous_run_id",
+        F.col("f.old").alias("old_value"), F.col("f.new").alias("new_value"))

@@ -205,7 +205,10 @@ def _ancestors_match(el: Element, chain: tuple[Compound, ...]) -> bool:
 
 
 def select(scope: Element, chain: tuple[Compound, ...]):
-    """Elements below ``scope`` matching the selector, in document order."""
+    """Elements below ``scope`` matching the selector, in document order; ``scope`` itself for an empty one."""
+    if not chain:
+        yield scope
+        return
     last = chain[-1]
     for el in scope.descendants():
         if last.matches(el) and _ancestors_match(el, chain):
@@ -223,7 +226,7 @@ class Field:
     ``how`` is ``text`` (text of the first match, null if none), ``texts`` (texts of all
     matches), ``exists``, ``count``, ``attr`` (attribute ``attr`` of the first match, null if
     there is no match or no such attribute) or ``rows`` (one struct of ``fields`` per match,
-    each sub-field evaluated below that match).
+    each sub-field evaluated below that match, or on the match itself with an empty selector).
     """
 
     name: str

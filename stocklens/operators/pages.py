@@ -29,6 +29,7 @@ def detail_fields(profile: SiteProfile = DEFAULT_PROFILE) -> tuple[Field, ...]:
         Field("is_bundle", "exists", profile.bundle_marker_selector),
         Field("bom_cells", "rows", profile.bom_cell_selector, fields=(
             Field("link", "text", profile.bom_link_selector),
+            Field("text", "text", ""),
         )),
     )
 

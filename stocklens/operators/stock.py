@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocklens.functions import clean_text
+from stocklens.functions import clean_text, normalize_sku
 from stocklens.operators.captures import newest_per
 from stocklens.operators.extract import bom_edges, bundle_flags, component_stock, stock_row_array
 from stocklens.operators.joins import spread_lookup_join
@@ -113,6 +113,34 @@ def bundle_bottlenecks(details: DataFrame, components: DataFrame,
                           F.col("b.pos").alias("pos"), F.col("b.stock").alias("stock"))
 
 
+def bundle_capacity(details: DataFrame, components: DataFrame,
+                    profile: SiteProfile = DEFAULT_PROFILE, buckets: int = 8) -> DataFrame:
+    """How many complete bundles the component stock suffices for, for each captured bundle page.
+
+    A bundle page states the units of a component as in ``3 x 941.30.011``; one if it states none
+    or zero. Units of a component that the page lists several times add up. Components of unknown
+    stock don't limit the capacity, and ``n_unknown`` counts them. The component that sets it is
+    ``component_sku``, of several the one listed first. Bundles without known components have no capacity.
+    Columns: capture_id, run_id, sku, capacity, component_sku, n_unknown.
+    """
+    bundles = bundle_flags(details).filter("is_bundle").drop("is_bundle")
+    cells = details.filter("page.is_bundle").select(
+        "capture_id", "run_id", F.posexplode("page.bom_cells").alias("pos", "cell")).filter("cell.link is not null")
+    stated = F.regexp_extract(F.regexp_replace("cell.text", r"(?U)\s", ""), "^([0-9]+)[xX]", 1).try_cast("bigint")
+    needs = cells.groupBy("capture_id", "run_id", normalize_sku(clean_text(F.col("cell.link"))).alias("component_sku")).agg(
+        F.sum(F.when(stated > 0, stated).otherwise(1)).alias("units"), F.min("pos").alias("pos"))
+    latest = latest_component_stock(components, profile).select(
+        F.col("run_id").alias("c_run_id"), F.col("sku").alias("c_sku"), "stock")
+    known = spread_lookup_join(needs, latest, ["run_id", "component_sku"], ["c_run_id", "c_sku"],
+                               spread_by=["capture_id"], buckets=buckets)
+    limit = F.struct(F.expr("stock div units").alias("capacity"), "pos", "component_sku")
+    limits = known.groupBy("capture_id").agg(
+        F.min(F.when(F.col("stock").isNotNull(), limit)).alias("limit"), F.count_if(F.col("stock").isNull()).alias("n_unknown"))
+    return bundles.join(limits, "capture_id", "left").select(
+        "capture_id", "run_id", "sku", "limit.capacity", "limit.component_sku",
+        F.coalesce("n_unknown", F.lit(0)).cast("bigint").alias("n_unknown"))
+
+
 def current_stock(details: DataFrame, components: DataFrame,
                   profile: SiteProfile = DEFAULT_PROFILE, buckets: int = 8) -> DataFrame:
     """Each SKU's stock from its newest successful product page; bundles from their components.

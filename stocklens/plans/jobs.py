@@ -27,7 +27,7 @@ from stocklens.operators.html import Field, extract_fields
 from stocklens.operators.pages import spread_for_parsing
 from stocklens.plans.inputs import Inputs
 from stocklens.session import state_path
-from stocklens.sources.sinks import export_report, read_report_export, write_checked, write_code_sheet
+from stocklens.sources.sinks import export_report, new_batch_id, read_report_export, write_checked, write_code_sheet
 from stocklens.sources.workbook import read_code_workbooks
 from stocklens.streaming.hourly import read_hourly_table, refresh_hourly_health
 from stocklens.streaming.latest import read_latest_table, refresh_latest_captures
@@ -145,6 +145,12 @@ def bundle_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
     return stock.bundle_bottlenecks(i.details, i.components)
 
 
+def bundle_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many complete bundles the component stock suffices for."""
+    i = Inputs(spark, folder)
+    return stock.bundle_capacity(i.details, i.components)
+
+
 def current_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Each SKU's stock from its newest successful product page."""
     i = Inputs(spark, folder)
@@ -224,6 +230,20 @@ def code_format_audit(spark: SparkSession, folder: str, out_dir: str | None = No
     return codes.code_format_audit(sheet)
 
 
+def code_sheet_repair(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Input codes brought into the form that the supplier's search expects.
+
+    Writes the repaired sheet, in input order, to ``<out_dir>/repaired`` (by default below the session's checkpoint
+    folder) and the rows that can't be repaired to ``<out_dir>/rejected``, each call to new folders.
+    """
+    rows = codes.repaired_codes(Inputs(spark, folder).code_sheet)
+    out, batch = _out_dir(spark, "code_sheet_repair", folder, out_dir), f"batch={new_batch_id()}"
+    repaired = rows.filter(F.col("code").isNotNull()).select("row_id", "source_file", "row_no", F.col("code").alias("stock_code"))
+    repaired.orderBy(*codes.INPUT_ORDER).write.parquet(os.path.join(out, "repaired", batch))
+    rows.filter(F.col("code").isNull()).drop("code", "result").write.parquet(os.path.join(out, "rejected", batch))
+    return rows.select("row_id", "stock_code", "code", "result")
+
+
 def sheet_catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Codes only in the code sheet or only in the shop catalog."""
     i = Inputs(spark, folder)
@@ -313,6 +333,13 @@ def single_product_lookup(spark: SparkSession, folder: str, stock_code: str | No
                                      chosen=i.chosen, facts=i.detail_facts)
 
 
+def report_run_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in each input code's report row from run to run."""
+    i = Inputs(spark, folder)
+    fetched = i.chosen.filter(F.col("kind") == "detail").select("capture_id", "fetched_at")
+    return history.report_run_diff(_report(i), fetched)
+
+
 # --- history --------------------------------------------------------------------------------
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,6 +390,11 @@ def shop_supplier_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     return history.shop_supplier_price_gap(i.catalog_pages, ex.detail_prices(i.details))
 
 
+def shop_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each shop product and the time it was valid."""
+    return history.shop_product_history(Inputs(spark, folder).catalog_pages)
+
+
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of sale prices per run."""
     return health.approx_price_quantiles(history.price_history(ex.detail_prices(Inputs(spark, folder).details)))
@@ -428,6 +460,12 @@ def capture_validation(spark: SparkSession, folder: str, out_dir: str | None = N
     return health.capture_validation(captures)
 
 
+def page_layout_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of pages per run on which each element that the report needs was found."""
+    i = Inputs(spark, folder)
+    return health.page_layout_drift(i.captures, i.details, i.searches, i.components)
+
+
 def component_fetch_waste(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated component fetches per run."""
     return health.component_fetch_waste(Inputs(spark, folder).captures)

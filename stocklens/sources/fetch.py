@@ -13,11 +13,15 @@ transport error of either starts the next attempt after a back-off of 1, 2, 4 ..
 search page answered with an HTTP error ends the code's fetch. After the product page of a
 bundle succeeds, each listed component page is requested once, without retry; a component
 listed by several bundles in the same task is requested only once.
+
+``fetch_in_rounds`` fetches a whole run instead and asks for each page once in all tasks together.
 """
 
 from __future__ import annotations
 
+import os
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -26,18 +30,29 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from stocklens.functions import normalize_sku
+from stocklens.operators.codes import component_requests, fetch_requests
+from stocklens.operators.extract import bom_edges
 from stocklens.operators.html import extract_values
-from stocklens.operators.pages import detail_fields
+from stocklens.operators.pages import detail_fields, parsed_pages
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
 from stocklens.schemas import CAPTURES
 
 
 
+ROWS_HELD = 100  # capture rows, with their bodies, that a task keeps before it hands them on
+
+
 @dataclass(frozen=True)
 class Response:
-    status: int
+    """``capture_id`` is set when the response was captured before, as in a replay; so are a null status and its ``error``."""
+
+    status: int | None
     body: str | None
+    capture_id: int | None = None
+    error: str | None = None
 
 
 Transport = Callable[[str, str, dict], Response]
@@ -70,16 +85,23 @@ class _Fetcher:
         self.last_request = time.monotonic()
         try:
             response = self.transport(kind, url, context)
-            status, body, error = response.status, response.body, None
         except Exception as exc:  # a failed request is recorded, never raised
-            status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+            response = Response(None, None, error=f"{type(exc).__name__}: {exc}")
         at = self.clock()
         self.seq += 1
-        row = (_capture_id(self.run_id, kind, key, fetch_no, attempt, self.seq), self.run_id, kind, key, url,
-               attempt, status, error, body, at, at)
+        capture_id = response.capture_id
+        if capture_id is None:
+            capture_id = _capture_id(self.run_id, kind, key, fetch_no, attempt, self.seq)
+        row = (capture_id, self.run_id, kind, key, url, attempt, response.status, response.error, response.body, at, at)
         self.rows.append(row)
         return row
 
+    def taken(self) -> pd.DataFrame:
+        """The capture rows since the last call."""
+        rows, self.rows = self.rows, []
+        out = pd.DataFrame(rows, columns=CAPTURES.fieldNames())
+        return out.astype({"capture_id": "int64", "run_id": "int64", "attempt": "int32", "status": "Int32"})
+
     def fetch_code(self, code: str, context: dict, fetch_no: int) -> None:
         p = self.profile
         sku = code.replace(".", "")
@@ -132,9 +154,7 @@ def fetch_products(codes: DataFrame, transport_factory: Callable[[], Transport],
                 context = dict(zip(columns, values))
                 if context.get("stock_code") is not None:
                     fetcher.fetch_code(context["stock_code"], context, context.get("row_id", n))
-            out = pd.DataFrame(fetcher.rows, columns=CAPTURES.fieldNames())
-            yield out.astype({"capture_id": "int64", "run_id": "int64", "attempt": "int32", "status": "Int32"})
-            fetcher.rows = []
+            yield fetcher.taken()
 
     return codes.repartition(partitions).mapInPandas(run, CAPTURES).select(
         *[F.col(f.name).cast(f.dataType) for f in CAPTURES.fields])
@@ -152,3 +172,67 @@ def fetch_and_store(codes: DataFrame, transport_factory: Callable[[], Transport]
     fetched.write.mode("append").partitionBy("run_id").parquet(table)
     stored = codes.sparkSession.read.schema(CAPTURES).parquet(table)
     return stored.filter(F.col("run_id") == run_id)
+
+
+def fetch_pages(requests: DataFrame, transport_factory: Callable[[], Transport], run_id: int,
+                profile: SiteProfile = DEFAULT_PROFILE, partitions: int = 8, max_attempts: int = 1,
+                min_interval: float = 0.0, sleep: Callable[[float], None] = time.sleep,
+                clock: Callable[[], datetime] = _now) -> DataFrame:
+    """Answer every row of ``requests`` (kind, key, url, and columns for the transport) as capture rows.
+
+    A page is requested until it comes with status 200, at most ``max_attempts`` times. Tasks hand
+    rows on as they go, so none holds many page bodies.
+    """
+    columns = requests.columns
+
+    def run(batches):
+        fetcher = _Fetcher(transport_factory(), run_id, profile, max_attempts, min_interval, sleep, clock)
+        for batch in batches:
+            for values in batch.itertuples(index=False):
+                request = dict(zip(columns, values))
+                for attempt in range(1, max_attempts + 1):
+                    if attempt > 1:
+                        sleep(float(2 ** (attempt - 2)))
+                    if fetcher.request(request["kind"], request["key"], request["url"], attempt, request, 0)[6] == 200:
+                        break
+                if len(fetcher.rows) >= ROWS_HELD:
+                    yield fetcher.taken()
+            yield fetcher.taken()
+
+    return requests.repartition(partitions, "kind", "key").mapInPandas(run, CAPTURES)
+
+
+def fetch_in_rounds(code_sheet: DataFrame, fetch: Callable[[DataFrame, int], DataFrame], table: str,
+                    profile: SiteProfile = DEFAULT_PROFILE, max_attempts: int = 3) -> DataFrame:
+    """Fetch a whole run, each page of it once: products and searches first, then the components of their bundles.
+
+    ``fetch(requests, max_attempts)`` makes requests, as :func:`fetch_pages` does. Between the rounds the bundle pages are
+    read for their components, and each different component joins the queue once, however many bundles share it.
+    Searches are made for codes whose product page came. Every attempt becomes a row of the captures table ``table``,
+    written before anything reads it; failed pages stay there and stop nothing. Returns the table, with ``round``.
+    """
+    spark = code_sheet.sparkSession
+
+    def answered(requests: DataFrame, number: int, attempts: int = 1) -> DataFrame:
+        path = os.path.join(table, f"round={number}", f"fetch={uuid.uuid4().hex}")
+        fetch(requests.select("kind", "key", "url"), attempts).write.parquet(path)
+        return spark.read.schema(CAPTURES).parquet(path).filter(F.col("status") == 200)
+
+    requests = fetch_requests(code_sheet, profile)
+    details = answered(requests.filter(F.col("kind") == "detail"), 1, max_attempts)
+    came = details.select(F.col("key").alias("sku")).distinct()
+    answered(requests.filter(F.col("kind") == "search").join(came, normalize_sku("key") == F.col("sku"), "left_semi"), 1)
+    bundles = parsed_pages(details, "detail", profile).filter("page.is_bundle")
+    answered(component_requests(bom_edges(bundles), profile), 2)
+    rounds = StructType([*CAPTURES.fields, StructField("round", IntegerType()), StructField("fetch", StringType())])
+    return spark.read.schema(rounds).option("basePath", table).parquet(table).drop("fetch")
+
+
+def page_outcomes(fetched: DataFrame) -> DataFrame:
+    """Each page that a run requested, with its number of attempts and the capture and status of the last one.
+
+    Columns: kind, key, round, attempts, capture_id, status, error.
+    """
+    last = F.max_by(F.struct("capture_id", "status", "error"), "attempt").alias("last")
+    pages = fetched.groupBy("kind", "key", "round").agg(F.count("*").cast("int").alias("attempts"), last)
+    return pages.select("kind", "key", "round", "attempts", "last.*")
