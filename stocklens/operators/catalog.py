@@ -180,10 +180,11 @@ def catalog_export(catalog_pages: DataFrame, brand_id: int, page_size: int = PAG
     pages without a successful response, contribute nothing. SKUs are kept as given.
     Columns: page, position, sku.
     """
-    kept = kept_pages(for_brand(catalog_pages, brand_id), ["total_count", "body"])
+    # Bodies are reduced to their SKUs first, so that the choice of responses shuffles those only.
+    listed = F.transform(items_of("body"), lambda e, i: F.struct(i.alias("position"), has_key(e, "sku").alias("has_sku"), text_value(e, "sku").alias("sku")))
+    pages = for_brand(catalog_pages, brand_id).withColumn("items", F.filter(listed, lambda e: e["has_sku"]))
+    kept = kept_pages(pages, ["total_count", "items"])
     n_pages = kept.groupBy("brand_id").agg(F.max(F.when(
         F.col("page") == 1, page_count(parse_header_count("total_count"), page_size))).alias("n_pages"))
     planned = kept.join(n_pages, "brand_id").filter(F.col("page") <= F.col("n_pages"))
-    items = planned.select("page", F.posexplode(items_of("body")).alias("position", "item"))
-    return items.filter(has_key(F.col("item"), "sku")).select(
-        "page", F.col("position").cast("int").alias("position"), text_value(F.col("item"), "sku").alias("sku"))
+    return planned.select("page", F.explode("items").alias("item")).select("page", "item.position", "item.sku")

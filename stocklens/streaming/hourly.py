@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocklens.streaming.source import batch_writer, job_dirs, read_batches, run_available, use_rocksdb_state
+from stocklens.streaming.source import batch_writer, job_dirs, merge_batches, read_batches, run_available, use_rocksdb_state
 
 
 HOURLY_SCHEMA = T.StructType([
@@ -39,15 +39,19 @@ def hourly_updates(captures: DataFrame, copy_horizon: str | None = None) -> Data
         F.count_if(F.col("status").isNull() | (F.col("status") != 200)).alias("n_failed"))
 
 
+def newest_counts(batches: DataFrame) -> DataFrame:
+    newest = batches.groupBy("window_start", "kind").agg(
+        F.max_by(F.struct("n_attempts", "n_ok", "n_failed"), "batch_id").alias("c"))
+    return newest.select("window_start", "kind", F.col("c.n_attempts").alias("n_attempts"),
+                         F.col("c.n_ok").alias("n_ok"), F.col("c.n_failed").alias("n_failed"))
+
+
 def read_hourly_table(spark: SparkSession, table: str) -> DataFrame:
     """Current counts per (window_start, kind). Columns: window_start, kind, n_attempts, n_ok, n_failed."""
     batches = read_batches(spark, table)
     if batches is None:
         return spark.createDataFrame([], HOURLY_SCHEMA)
-    newest = batches.groupBy("window_start", "kind").agg(
-        F.max_by(F.struct("n_attempts", "n_ok", "n_failed"), "batch_id").alias("c"))
-    return newest.select("window_start", "kind", F.col("c.n_attempts").alias("n_attempts"),
-                         F.col("c.n_ok").alias("n_ok"), F.col("c.n_failed").alias("n_failed"))
+    return newest_counts(batches)
 
 
 def refresh_hourly_health(spark: SparkSession, stream: DataFrame, state_dir: str | None = None,
@@ -57,4 +61,5 @@ def refresh_hourly_health(spark: SparkSession, stream: DataFrame, state_dir: str
     checkpoint, table = job_dirs(spark, "hourly_fetch_health", state_dir, source)
     updates = hourly_updates(stream, copy_horizon)
     run_available(updates.writeStream.outputMode("update").foreachBatch(batch_writer(table)), checkpoint)
+    merge_batches(spark, table, newest_counts)
     return table

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocklens.streaming.source import batch_writer, job_dirs, read_batches, run_available, use_rocksdb_state
+from stocklens.streaming.source import batch_writer, job_dirs, merge_batches, read_batches, run_available, use_rocksdb_state
 
 
 
@@ -40,6 +40,10 @@ def newest_per_key_updates(captures: DataFrame) -> DataFrame:
         F.max(F.when(F.col("status") == 200, _newest_ok())).alias("o"))
 
 
+def newest_versions(batches: DataFrame) -> DataFrame:
+    return batches.groupBy("kind", "key").agg(F.max("n").alias("n"), F.max("o").alias("o"))
+
+
 def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
     """The current table: for each key, the maximum over all upserted versions.
 
@@ -48,8 +52,7 @@ def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
     batches = read_batches(spark, table)
     if batches is None:
         return spark.createDataFrame([], LATEST_SCHEMA)
-    merged = batches.groupBy("kind", "key").agg(F.max("n").alias("n"), F.max("o").alias("o"))
-    return merged.select(
+    return newest_versions(batches).select(
         "kind", "key", F.col("n.capture_id").alias("capture_id"), F.col("n.run_id").alias("run_id"),
         F.col("n.status").alias("status"), F.col("n.fetched_at").alias("fetched_at"),
         F.col("o.capture_id").alias("last_ok_capture_id"), F.col("o.fetched_at").alias("last_ok_at"))
@@ -65,4 +68,5 @@ def refresh_latest_captures(spark: SparkSession, stream: DataFrame, state_dir: s
     checkpoint, table = job_dirs(spark, "latest_captures", state_dir, source)
     updates = newest_per_key_updates(stream.select("kind", "key", "fetched_at", "capture_id", "run_id", "status"))
     run_available(updates.writeStream.outputMode("update").foreachBatch(batch_writer(table)), checkpoint)
+    merge_batches(spark, table, newest_versions)
     return table

@@ -8,14 +8,13 @@ A component page that arrives late therefore updates its bundles, and a late or
 capture is treated by the same rules as in the batch report: copies collapse by capture_id
 and attempts are chosen by attempt number and fetch time, not arrival. Replaying a batch
 writes new folders and deletes nothing; readers treat a batch's writes as copies and
-take each run's newest report version, so a stop and restart gives the same report.
+take each run's newest whole report version, so a stop and restart gives the same report.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +25,7 @@ from stocklens.operators.report import product_report
 from stocklens.profile import DEFAULT_PROFILE, SiteProfile
 from stocklens.schemas import CAPTURES
 from stocklens.session import ensure_checkpoint_dir
-from stocklens.streaming.source import attempt_folder, job_dirs, run_available
+from stocklens.streaming.source import attempt_folder, job_dirs, log, logged, run_available
 
 
 # Up to so many runs are named in the filter itself, which spares reading the other runs' files.
@@ -70,9 +69,10 @@ def report_refresher(spark: SparkSession, intake: DataFrame, store: str, report_
         stored = read_store(spark, store, facts.schema, touched)
         report = product_report(intake, stored, pages_of_kind(stored, "detail"), pages_of_kind(stored, "search"),
                                 pages_of_kind(stored, "component", successful_only=False), profile=profile)
-        # A new version of the touched runs; readers take each run's newest version.
+        # A new version of the touched runs. Readers take each run's newest one in the log.
         version = f"{batch_id:012d}-{os.path.basename(folder).split('=', 1)[1]}"
         report.write.partitionBy("run_id").parquet(os.path.join(report_table, f"version={version}"))
+        log(touched.select("run_id", F.lit(version).alias("version")), report_table)
 
     return apply
 
@@ -105,12 +105,15 @@ def read_report(spark: SparkSession, report_table: str, profile: SiteProfile = D
 
     Empty, with the report's columns, before the first micro-batch.
     """
-    try:
-        rows = spark.read.parquet(report_table)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
+    versions = logged(spark, report_table, "run_id long, version string")
+    newest = versions.groupBy("run_id").agg(F.max("version").alias("version"))
+    if newest.isEmpty():
         return spark.createDataFrame([], report_schema(spark, profile))
-    newest = rows.groupBy("run_id").agg(F.max("version").alias("version"))
-    report = rows.join(newest, ["run_id", "version"], "left_semi").drop("version")
-    return report.withColumn("run_id", F.col("run_id").cast("bigint"))
+    schema = T.StructType([*report_schema(spark, profile).fields, T.StructField("version", T.StringType())])
+    rows = spark.read.schema(schema).option("basePath", report_table).parquet(report_table)
+    current = [f"{row.version}/{row.run_id}" for row in newest.limit(NAMED_RUNS + 1).collect()]
+    if len(current) <= NAMED_RUNS:  # only these folders are read
+        rows = rows.where(F.concat_ws("/", "version", "run_id").isin(current))
+    else:
+        rows = rows.join(newest, ["run_id", "version"], "left_semi")
+    return rows.drop("version")

@@ -5,6 +5,10 @@ micro-batch's output under ``<table>/batch_id=<n>``, replacing that folder if th
 again after a failure, so a restart neither loses nor re-applies a batch. Readers combine the
 batch folders with an order-independent reduction (a maximum per key, or the newest batch per
 key), which is why the result does not depend on arrival order or replays.
+
+Once some batches have come, their reduction is written as a snapshot, in the form of a batch. Readers then take the
+newest snapshot and the batches after it, so that reading doesn't slow down as batches add up. A snapshot or report
+version counts once the log beside its table names it, which happens after it was written whole.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +49,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 # Version of the streaming jobs' state and table layout. A change of layout takes a new
 # version, so a job never resumes from state written in another layout.
-STATE_LAYOUT = "s3"
+STATE_LAYOUT = "s4"
+MERGE_EVERY = 16  # batches
 
 
 def job_dirs(spark: SparkSession, job: str, state_dir: str | None, source: str = "") -> tuple[str, str]:
@@ -79,17 +85,56 @@ def batch_writer(table: str, partition_by: list[str] | None = None):
     return write
 
 
+def logged(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The log beside a table: what was written to it whole. Empty before the first entry."""
+    try:
+        return spark.read.schema(schema).parquet(f"{table}-log")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def log(entries: DataFrame, table: str) -> None:
+    entries.write.mode("append").parquet(f"{table}-log")
+
+
+SNAPSHOTS = "upto long, path string"
+
+
 def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
-    """All batch folders of a streaming table, with their ``batch_id`` and ``write_id`` columns.
+    """The newest snapshot of a streaming table and the batches after it, with ``batch_id`` and ``write_id`` columns.
 
     None when the stream has not written a batch yet (its source had no files).
     """
     try:
-        return spark.read.option("basePath", table).parquet(os.path.join(table, "batch_id=*"))
+        batches = spark.read.option("basePath", table).parquet(os.path.join(table, "batch_id=*"))
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+    newest = logged(spark, table, SNAPSHOTS).orderBy(F.desc("upto")).first()
+    if newest is None:
+        return batches
+    snapshot = spark.read.parquet(newest.path)
+    return batches.where(F.col("batch_id") > newest.upto).unionByName(snapshot, allowMissingColumns=True)
+
+
+def merge_batches(spark: SparkSession, table: str, reduced: Callable[[DataFrame], DataFrame]) -> None:
+    """Write a snapshot if ``MERGE_EVERY`` batches have come since the last one.
+
+    To be called between runs of the stream, when no batch up to the newest can be written again.
+    ``reduced`` turns batches into one with the same meaning.
+    """
+    batches = read_batches(spark, table)
+    if batches is None:
+        return
+    count, upto = batches.where("write_id is not null").agg(F.count_distinct("batch_id"), F.max("batch_id")).first()
+    if count < MERGE_EVERY:
+        return
+    path = os.path.join(f"{table}-snapshots", uuid.uuid4().hex)
+    reduced(batches).withColumn("batch_id", F.lit(upto)).write.parquet(path)
+    log(spark.createDataFrame([(upto, path)], SNAPSHOTS), table)
 
 
 def run_available(query_builder, checkpoint: str) -> None:

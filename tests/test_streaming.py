@@ -14,6 +14,7 @@ from stocklens.operators.captures import latest_captures
 from stocklens.plans import jobs
 from stocklens.schemas import CAPTURES, CODE_SHEET
 from stocklens.sources.tables import read_table
+from stocklens.streaming import source
 from stocklens.streaming.hourly import read_hourly_table, refresh_hourly_health
 from stocklens.streaming.latest import read_latest_table, refresh_latest_captures
 from stocklens.streaming.refresh import read_report, read_store, refresh_report
@@ -112,3 +113,29 @@ def test_refresh_reads_only_the_runs_it_was_asked_for(spark, tmp_path):
     assert [tuple(row) for row in read.select("capture_id", "run_id").collect()] == [("b", 2)]
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "run_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_batches_merge_into_snapshots(spark, data_dir, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(source, "MERGE_EVERY", 2)
+    folder = os.path.join(data_dir, "sf0.001")
+    for start in (0, 3, 5):  # three batches, two, and one that stays beside the snapshot
+        _land(folder, landing, range(start, min(start + 3, 6) if start != 3 else 5), 6)
+        stream = capture_stream(spark, landing, max_files_per_trigger=1)
+        latest = refresh_latest_captures(spark, stream, str(tmp_path / "latest"))
+        hourly = refresh_hourly_health(spark, stream, str(tmp_path / "hourly"))
+    for table in (latest, hourly):
+        left = source.read_batches(spark, table).where("write_id is not null").select("batch_id").distinct()
+        assert [row.batch_id for row in left.collect()] == [5]
+    want = latest_captures(read_table(spark, folder, "captures"))
+    assert _rows(read_latest_table(spark, latest)) == _rows(want.select(*read_latest_table(spark, latest).columns))
+    counted = read_hourly_table(spark, hourly).agg({"n_attempts": "sum"}).first()[0]
+    assert counted == read_table(spark, folder, "captures").select("capture_id").distinct().count()
+
+
+def test_a_half_written_report_version_is_ignored(spark, data_dir, landing, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    _land(folder, landing, range(0, 1), 1)
+    table = refresh_report(spark, capture_stream(spark, landing), read_table(spark, folder, "code_sheet"), str(tmp_path / "state"))
+    whole = _rows(read_report(spark, table))
+    spark.read.parquet(table).limit(1).drop("version").write.partitionBy("run_id").parquet(f"{table}/version=999999999999-x")
+    assert whole and _rows(read_report(spark, table)) == whole
