@@ -1,6 +1,6 @@
 """Exact duplicates by naming: equal texts get equal integers, with no trust in a hash.
 
-A text is cut into blocks of a fixed number of bytes. All different blocks are sorted, and a
+A text is cut into blocks of a fixed number of bytes. All different blocks are dealt to partitions and sorted there, and a
 block's place in that order is its name. Neighbouring names are then paired and the different
 pairs named in the same way, which halves each text's length, until one name per text is left.
 Two texts end with the same name at the same level exactly when they are equal.
