@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocklens.llm.repeated_lines import text_parts
+
 TURN = re.compile(r"<turn ([^>]*)>\n(.*?)</turn>\n", re.DOTALL)
 TURN_END = b"</turn>\n"
-ROWS_AT_ONCE = 4000
 
 
 def formatted_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
@@ -44,11 +45,14 @@ def formatted_chats(turns: DataFrame, learn_from: str = "assistant") -> DataFram
 
 
 def _whole_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted rows in tables that end where a conversation ends, with the rows at which conversations start."""
+    """Sorted rows in tables that end where a conversation ends, with the rows at which conversations start.
+
+    Batches are cut by the bytes of their texts, so that a table holds little more than its longest conversation.
+    """
     held: list[pa.Table] = []
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = pa.Table.from_batches([batch.slice(at, ROWS_AT_ONCE)])
+        for rows in text_parts(batch):
+            part = pa.Table.from_batches([rows])
             if held:
                 part = pa.concat_tables([held[-1].slice(held[-1].num_rows - 1), part])
             starts = _changes(part.column("conv_id"))

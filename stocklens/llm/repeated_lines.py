@@ -165,7 +165,7 @@ def _fetched(rows: DataFrame, lines: DataFrame, counts, least: float) -> DataFra
 
 def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``PART_BYTES`` of text each; a longer text is a slice of its own."""
-    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 
-from stocklens.llm.chat import formatted_chats, read_chats
+from stocklens.llm.chat import _whole_conversations, formatted_chats, read_chats
 from stocklens.llm.common import connected
 from stocklens.llm.embeddings import similar_vectors
 
@@ -26,6 +27,13 @@ def test_chats_read_back_as_they_were(spark):
     assert formatted_chats(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).isEmpty()
 
 
+def test_conversations_are_put_together_in_parts_of_bounded_size():
+    turns = pa.record_batch([pa.array([i // 3 for i in range(600)]), pa.array(["user"] * 600), pa.array([None, *["x" * 40_000] * 599])], ["conv_id", "role", "text"])
+    parts = [(table.num_rows, len(starts)) for table, starts in _whole_conversations(iter([turns]))]
+    assert sum(rows for rows, _ in parts) == 600 and sum(chats for _, chats in parts) == 200
+    assert max(rows for rows, _ in parts) < 40
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     draw = np.random.default_rng(4)
     centres = draw.normal(size=(6, 16))
