@@ -1,12 +1,15 @@
 """From raw documents to token ids for training, stage by stage.
 
-Each stage reads what the one before it wrote, so a stopped run can go on from the last whole stage.
+Each stage reads what the one before it wrote. A run that is given the folder of a stopped one goes on after its last
+whole stage. Documents without any letter, null and empty ones included, leave in the first stage; each later stage also takes
+them, and tables without rows. Repeated rows count as documents of their own, except where their ids decide.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,11 +64,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder``; each result is stored in the cluster's shared folder."""
+def run(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``folder``; each result is stored in ``work``.
+
+    Without ``work``, a new folder below the cluster's shared one is taken. Stages that an earlier run finished there aren't
+    repeated, so keep one such folder for each state of the documents.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    work = state_path(spark, f"corpus-{uuid.uuid4().hex}")
+    work = work or state_path(spark, f"corpus-{uuid.uuid4().hex}")
     for place, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{work}/{place}")
-        docs = spark.read.parquet(f"{work}/{place}")
+        finished = f"{work}/{place}-finished"
+        name = _named(spark, finished)
+        if name is None:
+            name = f"{place}-{uuid.uuid4().hex}"
+            stage(spark, docs, folder).write.parquet(f"{work}/{name}")
+            spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(finished)
+        docs = spark.read.parquet(f"{work}/{name}")
     return docs
+
+
+def _named(spark: SparkSession, finished: str) -> str | None:
+    """The stored result that a finished stage left word of, if it did."""
+    try:
+        row = spark.read.schema("name string").parquet(finished).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row and row["name"]
