@@ -83,7 +83,7 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of documents that share four fifths of their words with an earlier line."""
+    """Lines of documents that share four fifths of their words with another line: their classes, and which of them go."""
     return repeated_lines(_table(spark, folder, "documents"), min_similarity=0.8)
 
 
