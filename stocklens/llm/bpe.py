@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-ROWS_AT_ONCE = 1000
-KEPT_PARTS = 300_000
+from stocklens.llm.repeated_lines import text_parts
+
+KEPT_BYTES = 32 << 20
+ENTRY_BYTES = 150  # what Python adds to a kept part and its ids
 NO_RANK = 1 << 40
 
 # Text that normalisation only lower-cases and whose byte symbols follow from a table: printable ASCII,
@@ -55,13 +57,15 @@ class BytePairs:
         self.pairs, self.ranks, self.results = (np.array(column) for column in zip(*merges, strict=True))
         self.parts: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.kept = 0  # bytes in both
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers."""
         cut = [(text or "").encode().split() for text in texts]
-        for kept in (self.parts, self.words):
-            if len(kept) > KEPT_PARTS:
-                kept.clear()
+        if self.kept > KEPT_BYTES:
+            self.parts.clear()
+            self.words.clear()
+            self.kept = 0
         new = set().union(*cut).difference(self.parts)
         self._remember({chunk: self._split(chunk.decode()) for chunk in new})
         parts = self.parts
@@ -88,8 +92,11 @@ class BytePairs:
         words = self.words
         new = list({word for found in chunks.values() for word in found if isinstance(word, str)}.difference(words))
         words.update(zip(new, self._merged(new), strict=True))
+        self.kept += sum(len(word) + len(words[word]) + ENTRY_BYTES for word in new)
         for chunk, found in chunks.items():
-            self.parts[chunk] = b"".join([words[x] if isinstance(x, str) else x.to_bytes(4, "little") for x in found])
+            ids = b"".join([words[x] if isinstance(x, str) else x.to_bytes(4, "little") for x in found])
+            self.parts[chunk] = ids
+            self.kept += len(chunk) + len(ids) + ENTRY_BYTES
 
     def _merged(self, words: list[str]) -> list[bytes]:
         """Ids of each word. In every round, each fragment merges all places of its lowest-ranked pair."""
@@ -145,8 +152,7 @@ def encoded_texts(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id",
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(definition.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
+            for part in text_parts(batch):
                 ids = pairs.encode(part.column("text").to_pylist())
                 decoded = pa.array(map(pairs.decode, ids), pa.string(), size=len(ids))
                 yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
