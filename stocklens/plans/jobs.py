@@ -20,6 +20,7 @@ from stocklens.operators import codes
 from stocklens.operators import extract as ex
 from stocklens.operators import health
 from stocklens.operators import history
+from stocklens.operators import replenish
 from stocklens.operators import report as rep
 from stocklens.operators import runs
 from stocklens.operators import stock
@@ -390,6 +391,19 @@ def shop_supplier_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     return history.shop_supplier_price_gap(i.catalog_pages, ex.detail_prices(i.details))
 
 
+def shop_stock_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock corrections for the shop: listed codes whose stock differs from the supplier's now."""
+    i = Inputs(spark, folder)
+    return replenish.shop_stock_feed(i.catalog_pages, stock.current_stock_from_facts(i.details, i.detail_facts))
+
+
+def restock_order(spark: SparkSession, folder: str, target: int = replenish.DEFAULT_TARGET) -> DataFrame:
+    """The order to the supplier that refills products of which the shop holds fewer than ``target``."""
+    i = Inputs(spark, folder)
+    current = stock.current_stock_from_facts(i.details, i.detail_facts)
+    return replenish.restock_order(i.catalog_pages, current, ex.detail_prices(i.details), i.searches, target)
+
+
 def shop_product_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each shop product and the time it was valid."""
     return history.shop_product_history(Inputs(spark, folder).catalog_pages)
