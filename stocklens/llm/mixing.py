@@ -30,13 +30,16 @@ def mixed(
     doc_id: str = "doc_id",
     source: str = "source",
     text: str = "text",
+    max_repeats: float = 100.0,
 ) -> DataFrame:
     """``docs`` with each row repeated as often as drawn, in random order, with its own columns.
 
     ``weights`` (``source``, ``weight``) sets the shares of the mix; a source that it doesn't name has
     weight zero and leaves. Without it a source's weight is its size to the power ``exponent``. The mix has
-    about ``epochs`` times the bytes of ``docs``. Rows that repeat both id and text are drawn alike. Sources
-    without any text can't fill a share: their rows stay once each, as do all rows if no text has bytes.
+    about ``epochs`` times the bytes of ``docs``. A source too small for its share is repeated ``max_repeats`` times
+    on average and stays below the share, so that a few short texts can't flood the mix. Rows that repeat both id
+    and text are drawn alike. Sources without any text can't fill a share: their rows stay once each, as do all rows if no
+    text has bytes.
     """
     sizes = source_sizes(docs, source, text)
     if weights is None:
@@ -49,6 +52,7 @@ def mixed(
     total = everything.where(sized).agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
     if total["weight"]:
         rate = F.col("weight") / F.lit(total["weight"]) * F.lit(total["size"] * epochs) / F.col("size")
+        rate = F.least(rate, F.lit(float(max_repeats)))
     else:
         rate = F.lit(None).cast("double")
     rates = everything.select("source", F.when(sized, rate).alias("rate"))
