@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from stocklens.llm.repeated_lines import text_parts
 
-KEPT_BYTES = 32 << 20
+KEPT_BYTES = 96 << 20
 ENTRY_BYTES = 150  # what Python adds to a kept part and its ids
 NO_RANK = 1 << 40
 
