@@ -25,7 +25,7 @@ from stocklens.operators import report as rep
 from stocklens.operators import runs
 from stocklens.operators import stock
 from stocklens.operators.html import Field, extract_fields
-from stocklens.operators.pages import spread_for_parsing
+from stocklens.operators.pages import parsed_pages, spread_for_parsing
 from stocklens.plans.inputs import Inputs
 from stocklens.session import state_path
 from stocklens.sources.sinks import export_report, new_batch_id, read_report_export, write_checked, write_code_sheet
@@ -195,10 +195,12 @@ def resume_requests(spark: SparkSession, folder: str, run_id: int | None = None,
     i = Inputs(spark, folder)
     run = F.lit(run_id) if run_id is not None else i.report_runs.select(
         F.max_by("run_id", F.struct("started_at", "run_id"))).scalar()
-    bundles = i.details.filter(F.col("page.is_bundle") & (F.col("run_id") == run))
+    captures = i.captures.filter(F.col("run_id") == run)
+    # Other runs' pages and other kinds of pages play no part, so they aren't parsed.
+    bundles = parsed_pages(captures, "detail", i.profile).filter("page.is_bundle")
     components = codes.component_requests(ex.bom_edges(bundles), base=base).select("kind", "key", "url")
     requests = codes.fetch_requests(i.code_sheet, base=base).unionByName(components)
-    return codes.resume_requests(requests, i.captures.filter(F.col("run_id") == run))
+    return codes.resume_requests(requests, captures)
 
 
 def due_for_refresh(spark: SparkSession, folder: str, as_of: datetime | Column | None = None,
