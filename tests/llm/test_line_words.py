@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stocklens.llm.repeated_lines import line_words
+from stocklens.llm.repeated_lines import _counter, _word_counts, line_words
 
 
 @given(st.lists(st.text("ab é\n\t \u0085 　ã語", max_size=12)))
@@ -23,3 +24,13 @@ def test_words_of_lines(texts):
 @pytest.mark.parametrize("texts", [[], [""], ["\n"]])
 def test_texts_without_words(texts):
     assert not any(map(len, line_words(pa.array(texts, pa.string()))))
+
+
+def test_words_are_counted_over_all_partitions(spark):
+    texts = ["rare"] + ["often twice twice"] * 300 + ["", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").repartition(5)
+    counter = _counter(line_words(pa.array(["rare often twice"]))[3])
+    levels = _word_counts(rows)
+    assert levels[counter].tolist() == [int(4 * np.log2(n)) for n in (1, 300, 600)]
+    assert np.count_nonzero(levels) == 2
+    assert not _word_counts(rows.limit(0)).any()
