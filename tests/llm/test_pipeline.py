@@ -43,3 +43,9 @@ def test_stages_take_odd_rows(spark):
     empty = docs.limit(0)
     for stage in (corpus_pipeline.known_language, corpus_pipeline.no_repeated_lines, corpus_pipeline.no_near_duplicates, corpus_pipeline.mixed_sources):
         assert stage(spark, empty, "").isEmpty()
+
+
+def test_the_language_of_a_text_is_judged_once(spark):
+    rows = spark.createDataFrame([(1, "one text", "en", "a", 8), (2, "ein Text", "de", "a", 8)], SCHEMA)
+    plan = corpus_pipeline.known_language(spark, rows, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
